@@ -25,8 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
-    which a cluster points at shared storage. Jobs never fall back to a
-    machine-local folder.
+    which a cluster points at shared storage. Only a local-mode session, whose
+    disk is the whole cluster's, falls back to a fresh folder of its own.
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf:
@@ -36,6 +36,13 @@ def shared_dir(spark: SparkSession) -> str:
             conf = None
     if not conf:
         conf = spark.sparkContext.getCheckpointDir()
+    if not conf and spark.sparkContext.master.startswith("local"):
+        # In local mode the machine's own disk is the whole cluster's storage.
+        import tempfile
+
+        conf = tempfile.mkdtemp(prefix="headway-")
+        spark.sparkContext.setCheckpointDir(conf)
+        conf = spark.sparkContext.getCheckpointDir() or conf
     if not conf:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage shared by the cluster"
@@ -81,3 +88,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) on the (possibly remote) file system."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
