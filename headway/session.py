@@ -58,13 +58,14 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The bound is checked by counting at most ``max_rows + 1`` rows, so the
-    check stays cheap when the side is large. Returns the (possibly hinted)
-    frame and whether it will be broadcast.
+    The frame is persisted first, so the counting job and the join that
+    follows share one computation of it. Returns the (possibly hinted) frame
+    and whether it will be broadcast; a larger frame is left to a shuffle join.
     """
     from pyspark.sql import functions as F
 
-    n = df.limit(max_rows + 1).count()
+    df = df.persist()
+    n = df.count()
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
@@ -94,3 +95,16 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) on the (possibly remote) file system."""
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A landed table written as one large row group is read by a single task,
+    which would then do all the per-row parsing alone. Large inputs already
+    span many splits, so this adds no shuffle for them.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

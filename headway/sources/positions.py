@@ -28,12 +28,17 @@ DECODED_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "broker_ts",
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
-    """Adds the decoded key, the parsed payload and whether the value is a JSON object."""
+    """Adds the message text, the parsed payload and whether the value is a JSON object.
+
+    The payload is produced by a one-row generator. Later filters on decoded
+    fields then refer to its output instead of being rewritten into copies of
+    the JSON parse, so every message is parsed once, however many conditions
+    test it.
+    """
     text = utf8_text(F.col("msg_value"))
-    return (messages
-            .withColumn("_text", text)
-            .withColumn("_payload", parse_ping_payload(F.col("_text")))
-            .withColumn("_is_object", is_json_object(F.col("_text"), F.col("_payload"))))
+    parsed = messages.select(
+        "*", F.inline(F.array(F.struct(text.alias("_text"), parse_ping_payload(text).alias("_payload")))))
+    return parsed.withColumn("_is_object", is_json_object(F.col("_text"), F.col("_payload")))
 
 
 def decode_positions(messages: DataFrame) -> DataFrame:

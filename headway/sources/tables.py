@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.session import spread
+
 STOP_RESPONSES = "stop_responses"
 LINE_RESPONSES = "line_responses"
 DEPARTURE_RESPONSES = "departure_responses"
@@ -12,4 +14,5 @@ DELAY_DOCS = "delay_docs"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One landed table, spread over the cluster's cores when its files give fewer splits."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
