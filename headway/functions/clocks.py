@@ -43,9 +43,19 @@ def event_second(ts: Column) -> Column:
     return F.date_trunc("second", ts)
 
 
-def deviation_seconds(event_ts: Column, planned_ts: Column) -> Column:
-    """Absolute gap in seconds between an observed and a planned time; early counts as late."""
-    return F.abs(epoch_seconds(event_ts) - epoch_seconds(planned_ts))
+def deviation_seconds(event_ts: Column, planned_ts: Column, float32_ping_epoch: bool = False) -> Column:
+    """Absolute gap in whole seconds between an observed and a planned time; early counts as late.
+
+    ``float32_ping_epoch=True`` rounds the observed epoch to a 32-bit float first
+    (128-second steps at current dates), reproducing delays stored by
+    deployments that kept the ping time in single precision.
+    """
+    observed = epoch_seconds(event_ts)
+    if float32_ping_epoch:
+        # abs() keeps the value in single precision; a bare cast pair would be simplified away.
+        observed = F.abs(observed.cast("float")).cast("double")
+        return F.abs(observed - epoch_seconds(planned_ts).cast("double")).cast("bigint")
+    return F.abs(observed - epoch_seconds(planned_ts))
 
 
 def iso_utc_text(ts: Column) -> Column:

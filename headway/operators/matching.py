@@ -62,7 +62,7 @@ def prepare_calls(calls: DataFrame, tolerance: float = STOP_TOLERANCE_DEG,
 
 
 def match_stop_proximity(pings: DataFrame, keyed_calls: DataFrame,
-                         tolerance: float = STOP_TOLERANCE_DEG) -> DataFrame:
+                         tolerance: float = STOP_TOLERANCE_DEG, float32_ping_epoch: bool = False) -> DataFrame:
     """Every (ping, call) pair of one vehicle within the stop box, with the time gap.
 
     ``pings`` are usable pings (mode, vehicle_id, lat, lon, event_ts);
@@ -73,7 +73,8 @@ def match_stop_proximity(pings: DataFrame, keyed_calls: DataFrame,
     return (joined
             .where(within_box(F.col("lat"), F.col("lon"), F.col("stop_lat"), F.col("stop_lon"), tolerance))
             .select("mode", "vehicle_id", "stop_name", "stop_id", "line", "event_ts", "planned_ts",
-                    deviation_seconds(F.col("event_ts"), F.col("planned_ts")).alias("deviation_s")))
+                    deviation_seconds(F.col("event_ts"), F.col("planned_ts"), float32_ping_epoch)
+                    .alias("deviation_s")))
 
 
 def prepare_planned_calls(calls: DataFrame, broadcast_max_rows: int = BROADCAST_CALLS_MAX_ROWS,

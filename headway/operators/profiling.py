@@ -45,3 +45,13 @@ def ping_arrival_lag(decoded: DataFrame, local_offset_s: int = LOCAL_UTC_OFFSET_
                 F.count_if(F.col("lag_s") > 60).alias("late_60"),
                 F.count_if(F.col("lag_s") < 0).alias("ahead"),
                 F.max("lag_s").alias("max_lag_s")))
+
+
+def partition_sizes(df: DataFrame) -> DataFrame:
+    """Rows in each partition of ``df`` as planned (empty partitions report 0), to spot skew."""
+    spark = df.sparkSession
+    n = df.rdd.getNumPartitions()
+    counts = df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+    return (spark.range(n).select(F.col("id").cast("int").alias("partition"))
+            .join(counts, "partition", "left")
+            .select("partition", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))

@@ -113,3 +113,11 @@ def stop_lines_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines at stops whose key contains the given fragments."""
     common.session(spark)
     return tt.stop_lines_matching(stops_with_lines(spark, data_dir), LOOKUP_GROUP_PART, LOOKUP_POST_PART)
+
+
+def partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per partition of the stop-line join, to inspect how evenly the join spreads."""
+    from headway.operators.profiling import partition_sizes as sizes
+
+    common.session(spark)
+    return sizes(stops_with_lines(spark, data_dir))

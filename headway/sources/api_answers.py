@@ -8,6 +8,7 @@ nothing is fetched twice to build them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -82,25 +83,14 @@ FETCHED_SCHEMA = T.StructType([
 ])
 
 
-def http_get(url: str, timeout_s: float = 30.0) -> tuple[int, str]:
-    """GET ``url``; returns ``(status, body)``. HTTP errors return their status and body."""
-    import urllib.error
-    import urllib.request
-
-    try:
-        with urllib.request.urlopen(url, timeout=timeout_s) as answer:
-            return getattr(answer, "status", 200) or 200, answer.read().decode("utf-8", "replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", "replace")
-
-
 def fetch_responses(requests: DataFrame, url_col: str = "url", id_col: str = "request_id",
                     fetch: Callable[[str], tuple[int, str]] | None = None,
                     attempts: int = 3, partitions: int | None = None) -> DataFrame:
     """Fetch every request's URL on the executors and return one landed answer per request.
 
     ``requests`` holds one row per request with a unique ``id_col`` (a long)
-    and the URL. Requests are spread over ``partitions`` tasks, which also
+    and the URL. ``fetch(url) -> (status, body)`` defaults to an HTTP GET with
+    a 30-second time-out. Requests are spread over ``partitions`` tasks, which also
     bounds the number of concurrent calls. A failed call is retried up to
     ``attempts`` times; the last status and body are kept, and a call that
     never answers is landed with status 0 and the error text, so every
@@ -108,7 +98,18 @@ def fetch_responses(requests: DataFrame, url_col: str = "url", id_col: str = "re
     tables from that copy: task retries may repeat a call, so it must be a
     plain GET.
     """
-    fetch = fetch or http_get
+    if fetch is None:
+        def fetch(url: str, timeout_s: float = 30.0) -> tuple[int, str]:
+            """GET the URL; HTTP errors return their own status and body."""
+            import urllib.error
+            import urllib.request
+
+            try:
+                with urllib.request.urlopen(url, timeout=timeout_s) as answer:
+                    return getattr(answer, "status", 200) or 200, answer.read().decode("utf-8", "replace")
+            except urllib.error.HTTPError as err:
+                return err.code, err.read().decode("utf-8", "replace")
+
     spread = requests.select(F.col(id_col).cast("long").alias("response_id"), F.col(url_col).alias("url"))
     if partitions:
         spread = spread.repartition(partitions)
@@ -134,3 +135,51 @@ def fetch_responses(requests: DataFrame, url_col: str = "url", id_col: str = "re
             yield pd.DataFrame(out, columns=["response_id", "url", "fetched_at", "http_status", "body", "error"])
 
     return spread.mapInPandas(call_all, FETCHED_SCHEMA)
+
+
+def fill_url(template: str) -> "F.Column":
+    """URL column from a template whose ``{column}`` fields take URL-encoded row values.
+
+    Endpoints, resource ids and keys are the caller's: e.g.
+    ``"https://host/api/action/dbtimetable_get/?id=RES&busstopId={stop_group}&busstopNr={stop_post}&apikey=KEY"``.
+    """
+    parts = []
+    pos = 0
+    for m in re.finditer(r"\{([A-Za-z_][A-Za-z0-9_]*)\}", template):
+        if m.start() > pos:
+            parts.append(F.lit(template[pos:m.start()]))
+        parts.append(F.url_encode(F.col(m.group(1))))
+        pos = m.end()
+    if pos < len(template):
+        parts.append(F.lit(template[pos:]))
+    return F.concat(*parts)
+
+
+def line_requests(stops: DataFrame, template: str) -> DataFrame:
+    """One lines-per-stop request per distinct catalogue post."""
+    return (stops.select("stop_group", "stop_post").where(F.col("stop_group").isNotNull() & F.col("stop_post").isNotNull())
+            .distinct()
+            .withColumn("url", fill_url(template))
+            .withColumn("request_id", F.xxhash64("stop_group", "stop_post")))
+
+
+def departure_requests(stop_lines: DataFrame, template: str) -> DataFrame:
+    """One departures request per distinct post and line label."""
+    return (stop_lines.select("stop_group", "stop_post", "line_label")
+            .where(F.col("stop_group").isNotNull() & F.col("stop_post").isNotNull() & F.col("line_label").isNotNull())
+            .distinct()
+            .withColumn("url", fill_url(template))
+            .withColumn("request_id", F.xxhash64("stop_group", "stop_post", "line_label")))
+
+
+def land_responses(requests: DataFrame, fetched: DataFrame, request: Sequence[str], path: str) -> DataFrame:
+    """Join fetched answers back to their request columns and land them once at ``path``.
+
+    The landed table has the layout the parsers read: request columns,
+    ``response_id``, ``fetched_at``, ``http_status`` and ``body``.
+    """
+    landed = (fetched.join(requests.select(F.col("request_id").alias("response_id"), *request), "response_id")
+              .select("response_id", *request, "fetched_at", "http_status",
+                      F.coalesce(F.col("body"), F.col("error"), F.lit("")).alias("body")))
+    landed.write.mode("errorifexists").parquet(path)
+    return landed.sparkSession.read.parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headway.sources.positions import MESSAGE_SCHEMA
 
 # Arrival time covered by one landed slice of a replay.
-DEFAULT_SLICE_SECONDS = 6 * 3600
+DEFAULT_SLICE_SECONDS = 12 * 3600
 
 
 class ArrivalReplay:

@@ -32,6 +32,8 @@ def test_deviation_is_absolute_and_exact_seconds(spark):
                                 (dt.datetime(2021, 6, 6, 18, 0, 0), dt.datetime(2021, 6, 6, 18, 2, 0))],
                                "e timestamp, p timestamp")
     assert [r[0] for r in df.select(deviation_seconds(F.col("e"), F.col("p"))).collect()] == [18362, 120]
+    rounded = df.select(deviation_seconds(F.col("e"), F.col("p"), float32_ping_epoch=True)).first()[0]
+    assert rounded == 18408
 
 
 def test_haversine_known_distances_and_symmetry(spark):
