@@ -73,30 +73,30 @@ def rejected_answers(answers: DataFrame, source: str, request: Sequence[str]) ->
             ))
 
 
-FETCHED_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()),
-    T.StructField("url", T.StringType()),
+# Fields a fetch adds to each request row.
+FETCHED_FIELDS = [
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("http_status", T.IntegerType()),
     T.StructField("body", T.StringType()),
     T.StructField("error", T.StringType()),
-])
+]
 
 
 def fetch_responses(requests: DataFrame, url_col: str = "url", id_col: str = "request_id",
                     fetch: Callable[[str], tuple[int, str]] | None = None,
                     attempts: int = 3, partitions: int | None = None) -> DataFrame:
-    """Fetch every request's URL on the executors and return one landed answer per request.
-
-    ``requests`` holds one row per request with a unique ``id_col`` (a long)
-    and the URL. ``fetch(url) -> (status, body)`` defaults to an HTTP GET with
-    a 30-second time-out. Requests are spread over ``partitions`` tasks, which also
-    bounds the number of concurrent calls. A failed call is retried up to
-    ``attempts`` times; the last status and body are kept, and a call that
-    never answers is landed with status 0 and the error text, so every
-    request yields exactly one row. Write the result once and build the parsed
-    tables from that copy: task retries may repeat a call, so it must be a
-    plain GET.
+    """Fetch every request's URL on the executors; one answer row per request.
+
+    ``requests`` holds one row per request with a unique ``id_col`` (a long,
+    kept as ``response_id``), the URL and any request columns, which are
+    carried through unchanged. ``fetch(url) -> (status, body)`` defaults to an
+    HTTP GET with a 30-second time-out. Requests are spread over
+    ``partitions`` tasks, which also bounds the number of concurrent calls. A
+    failed call is retried up to ``attempts`` times; the last status and body
+    are kept, and a call that never answers gets status 0 and the error text.
+    Land the result once (:func:`land_responses`) and build the parsed tables
+    from that copy: calls are not repeatable, so nothing downstream should
+    recompute them.
     """
     if fetch is None:
         def fetch(url: str, timeout_s: float = 30.0) -> tuple[int, str]:
@@ -110,18 +110,18 @@ def fetch_responses(requests: DataFrame, url_col: str = "url", id_col: str = "re
             except urllib.error.HTTPError as err:
                 return err.code, err.read().decode("utf-8", "replace")
 
-    spread = requests.select(F.col(id_col).cast("long").alias("response_id"), F.col(url_col).alias("url"))
+    spread_out = requests.withColumnRenamed(id_col, "response_id").withColumn(
+        "response_id", F.col("response_id").cast("long"))
     if partitions:
-        spread = spread.repartition(partitions)
+        spread_out = spread_out.repartition(partitions)
+    schema = T.StructType(spread_out.schema.fields + FETCHED_FIELDS)
 
     def call_all(batches):
         import datetime
 
-        import pandas as pd
-
         for batch in batches:
-            out = []
-            for rid, url in zip(batch["response_id"], batch["url"]):
+            answers = []
+            for url in batch[url_col]:
                 status, body, error = 0, None, None
                 for _ in range(max(1, attempts)):
                     try:
@@ -131,10 +131,14 @@ def fetch_responses(requests: DataFrame, url_col: str = "url", id_col: str = "re
                             break
                     except Exception as exc:
                         status, body, error = 0, None, f"{type(exc).__name__}: {exc}"
-                out.append((rid, url, datetime.datetime.now(datetime.timezone.utc), status, body, error))
-            yield pd.DataFrame(out, columns=["response_id", "url", "fetched_at", "http_status", "body", "error"])
+                answers.append((datetime.datetime.now(datetime.timezone.utc), status, body, error))
+            batch["fetched_at"] = [a[0] for a in answers]
+            batch["http_status"] = [a[1] for a in answers]
+            batch["body"] = [a[2] for a in answers]
+            batch["error"] = [a[3] for a in answers]
+            yield batch
 
-    return spread.mapInPandas(call_all, FETCHED_SCHEMA)
+    return spread_out.mapInPandas(call_all, schema)
 
 
 def fill_url(template: str) -> "F.Column":
@@ -172,14 +176,11 @@ def departure_requests(stop_lines: DataFrame, template: str) -> DataFrame:
             .withColumn("request_id", F.xxhash64("stop_group", "stop_post", "line_label")))
 
 
-def land_responses(requests: DataFrame, fetched: DataFrame, request: Sequence[str], path: str) -> DataFrame:
-    """Join fetched answers back to their request columns and land them once at ``path``.
-
-    The landed table has the layout the parsers read: request columns,
-    ``response_id``, ``fetched_at``, ``http_status`` and ``body``.
-    """
-    landed = (fetched.join(requests.select(F.col("request_id").alias("response_id"), *request), "response_id")
-              .select("response_id", *request, "fetched_at", "http_status",
-                      F.coalesce(F.col("body"), F.col("error"), F.lit("")).alias("body")))
-    landed.write.mode("errorifexists").parquet(path)
-    return landed.sparkSession.read.parquet(path)
+def land_responses(fetched: DataFrame, request: Sequence[str], path: str) -> DataFrame:
+    """Land fetched answers once at ``path`` in the layout the parsers read: request
+    columns, ``response_id``, ``fetched_at``, ``http_status`` and ``body`` (the error
+    text when there was no answer). Written straight from the fetch, without a shuffle."""
+    (fetched.select("response_id", *request, "fetched_at", "http_status",
+                    F.coalesce(F.col("body"), F.col("error"), F.lit("")).alias("body"))
+     .write.mode("errorifexists").parquet(path))
+    return fetched.sparkSession.read.parquet(path)

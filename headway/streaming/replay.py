@@ -11,13 +11,13 @@ Each run restarts the queries from their checkpoints.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from headway.session import path_exists
 from headway.sources.positions import MESSAGE_SCHEMA
 
 # Arrival time covered by one landed slice of a replay.
@@ -25,30 +25,38 @@ DEFAULT_SLICE_SECONDS = 12 * 3600
 
 
 class ArrivalReplay:
-    """Lands a message table into ``folder`` one arrival-time slice at a time."""
+    """Lands a message table into ``folder`` one arrival-time slice at a time.
+
+    The table is staged once beside ``folder``, partitioned by slice number, so
+    landing a slice reads only that slice's files.
+    """
 
     def __init__(self, messages: DataFrame, folder: str, slice_seconds: int = DEFAULT_SLICE_SECONDS):
-        self.messages = messages.select(*MESSAGE_SCHEMA.fieldNames())
+        self.spark = messages.sparkSession
         self.folder = folder
+        self.staging = f"{folder.rstrip('/')}-staging"
         self.slice_seconds = slice_seconds
-        bounds = self.messages.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
-        self.start = bounds["lo"]
-        self.end = bounds["hi"]
+        if path_exists(self.spark, f"{self.staging}/_SUCCESS"):
+            # A restarted application replays the copy staged by its first run.
+            staged = self.spark.read.parquet(self.staging)
+            self.slices = staged.agg(F.max("replay_slice")).first()[0]
+            self.slices = 0 if self.slices is None else int(self.slices) + 1
+            return
+        messages = messages.select(*MESSAGE_SCHEMA.fieldNames())
+        micros = F.unix_micros("broker_ts")
+        lo, hi = messages.agg(F.min(micros), F.max(micros)).first()
+        self.slices = 0 if lo is None else int((hi - lo) // (slice_seconds * 1_000_000)) + 1
+        slice_no = F.floor((micros - F.lit(lo or 0)) / F.lit(slice_seconds * 1_000_000))
+        (messages.withColumn("replay_slice", slice_no)
+         .write.mode("errorifexists").partitionBy("replay_slice").parquet(self.staging))
 
     def __len__(self) -> int:
-        if self.start is None:
-            return 0
-        span = (self.end - self.start).total_seconds()
-        return int(span // self.slice_seconds) + 1
-
-    def bounds(self, i: int) -> tuple[dt.datetime, dt.datetime]:
-        lo = self.start + dt.timedelta(seconds=i * self.slice_seconds)
-        return lo, lo + dt.timedelta(seconds=self.slice_seconds)
+        return self.slices
 
     def land(self, i: int) -> None:
-        """Append slice ``i`` (messages with ``lo <= broker_ts < hi``) to the input folder."""
-        lo, hi = self.bounds(i)
-        (self.messages.where((F.col("broker_ts") >= F.lit(lo)) & (F.col("broker_ts") < F.lit(hi)))
+        """Append slice ``i`` of the staged table to the input folder."""
+        staged = self.spark.read.parquet(self.staging)
+        (staged.where(F.col("replay_slice") == i).select(*MESSAGE_SCHEMA.fieldNames())
          .write.mode("append").parquet(self.folder))
 
     def run(self, start_queries: Callable[[], list[StreamingQuery]], slices: range | None = None) -> None:
