@@ -82,9 +82,9 @@ def merge_delay_history(records: DataFrame, ids_unique: bool = False) -> DataFra
     Pass ``ids_unique=True`` when the input cannot repeat a doc id (a landed
     collection with unique ids) to skip the de-duplicating shuffle.
     """
-    spark = records.sparkSession
     once = records if ids_unique else records.dropDuplicates(["doc_id"])
-    return merge_records(spark.createDataFrame([], HISTORY_SCHEMA), once)
+    return (once.groupBy(*DELAY_KEY)
+            .agg(F.min("delay_s").alias("delay_s"), F.count(F.lit(1)).alias("docs")))
 
 
 _VERSION = re.compile(r"^v(\d+)$")
