@@ -12,15 +12,25 @@ from headway.operators.reports import top_k
 LOCAL_UTC_OFFSET_S = 3600
 
 
-def count_by_key(messages: DataFrame) -> DataFrame:
-    """Messages per vehicle key (null keys form one group); partial counts merge per task."""
-    return (messages.groupBy(utf8_text(F.col("msg_key")).alias("vehicle_id"))
-            .agg(F.count(F.lit(1)).alias("messages")))
+def count_by_key(df: DataFrame, key, name: str = "key", count_name: str = "count") -> DataFrame:
+    """Rows per key (a column or column name); missing keys form one group.
 
+    Counts are combined in each task before the shuffle, so a key holding a
+    large share of the rows moves one partial count per task.
+    """
+    key_col = F.col(key) if isinstance(key, str) else key
+    return df.groupBy(key_col.alias(name)).agg(F.count(F.lit(1)).alias(count_name))
 
-def top_keys(counts: DataFrame, k: int = 5) -> DataFrame:
-    order = [F.col("messages").desc(), F.col("vehicle_id").asc_nulls_first()]
-    return top_k(counts, order, k).select(F.col("rank").cast("int").alias("rank"), "vehicle_id", "messages")
+
+def top_keys(counts: DataFrame, k: int = 5, name: str = "key", count_name: str = "count") -> DataFrame:
+    """The ``k`` largest groups of :func:`count_by_key`, ties by key (missing key first)."""
+    order = [F.col(count_name).desc(), F.col(name).asc_nulls_first()]
+    return top_k(counts, order, k).select(F.col("rank").cast("int").alias("rank"), name, count_name)
+
+
+def messages_per_vehicle(messages: DataFrame) -> DataFrame:
+    """Messages per vehicle key of the position topic, keys compared as exact text."""
+    return count_by_key(messages, utf8_text(F.col("msg_key")), "vehicle_id", "messages")
 
 
 def word_counts(messages: DataFrame) -> DataFrame:

@@ -39,13 +39,14 @@ def ping_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per vehicle key."""
     common.session(spark)
-    return profiling.count_by_key(common.messages(spark, data_dir))
+    return profiling.messages_per_vehicle(common.messages(spark, data_dir))
 
 
 def top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest vehicle keys."""
     common.session(spark)
-    return profiling.top_keys(profiling.count_by_key(common.messages(spark, data_dir)), 5)
+    counts = profiling.messages_per_vehicle(common.messages(spark, data_dir))
+    return profiling.top_keys(counts, 5, "vehicle_id", "messages")
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

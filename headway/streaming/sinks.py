@@ -67,10 +67,20 @@ def read_live_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def snapshot_writer(df: DataFrame, path: str) -> DataStreamWriter:
-    """Writer that overwrites the table at ``path`` with the whole aggregate on every trigger."""
+def snapshot_writer(df: DataFrame, path: str | None = None, fmt: str = "parquet",
+                    options: dict[str, str] | None = None) -> DataStreamWriter:
+    """Writer that overwrites a table with the whole aggregate on every trigger.
+
+    The table is a folder (``path``) by default; any batch format can be named
+    instead, such as a Cassandra table through its connector's format and
+    ``keyspace``/``table`` options.
+    """
     def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        writer = batch.write.mode("overwrite").format(fmt).options(**(options or {}))
+        if path is not None:
+            writer.save(path)
+        else:
+            writer.save()
 
     return df.writeStream.outputMode("complete").foreachBatch(overwrite)
 
