@@ -35,23 +35,19 @@ def publish_delays(delays: DataFrame, topic_dir: str) -> None:
 
 
 def vehicle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay job: saves the timetable by mode, reads each mode's calls back by column
-    name, matches the feed, saves the delays by mode and publishes them per mode.
+    """The delay job: saves the timetable by mode, reads it back by column name, anchors
+    it to the feed's service days, matches the feed, and saves the delays and their
+    keyed JSON messages in one folder per mode (bus and tram outputs stay apart).
 
-    Returns the saved delays.
+    Both modes go through one match: the mode is part of the join key, so
+    a ping only meets calls of its own topic's mode. Returns the saved delays.
     """
     common.session(spark)
     out = job_dir(spark, "vehicle-delays")
     tt.write_timetable(common.timetable(spark, data_dir), f"{out}/timetable")
-    pings = common.pings(spark, data_dir)
-    per_mode = []
-    for mode in ("tram", "bus"):
-        calls = tt.anchor_calls(tt.read_timetable(spark, f"{out}/timetable", mode), common.FEED_SERVICE_DATES)
-        keyed = matching.prepare_calls(calls)
-        mode_pings = pings.where(F.col("mode") == mode)
-        per_mode.append(dl.delay_per_ping(matching.match_stop_proximity(mode_pings, keyed)))
-    delays = per_mode[0].unionByName(per_mode[1])
-    delays.write.mode("errorifexists").partitionBy("mode").parquet(f"{out}/delays")
+    calls = tt.anchor_calls(tt.read_timetable(spark, f"{out}/timetable"), common.FEED_SERVICE_DATES)
+    matches = matching.match_stop_proximity(common.pings(spark, data_dir), matching.prepare_calls(calls))
+    dl.delay_per_ping(matches).write.mode("errorifexists").partitionBy("mode").parquet(f"{out}/delays")
     saved = spark.read.parquet(f"{out}/delays").select(*dl.DELAY_KEY, "delay_s")
     publish_delays(saved, f"{out}/delay_topic")
     return saved

@@ -28,16 +28,17 @@ def test_clock_seconds_accepts_any_hour_digits(spark):
 
 
 def test_deviation_is_absolute_and_exact_seconds(spark):
-    df = spark.createDataFrame([(dt.datetime(2021, 6, 6, 23, 40, 2), dt.datetime(2021, 6, 6, 18, 34, 0)),
-                                (dt.datetime(2021, 6, 6, 18, 0, 0), dt.datetime(2021, 6, 6, 18, 2, 0))],
+    df = spark.createDataFrame([(dt.datetime(2026, 2, 27, 10, 15, 7), dt.datetime(2026, 2, 27, 5, 2, 0)),
+                                (dt.datetime(2026, 2, 27, 18, 0, 0), dt.datetime(2026, 2, 27, 18, 2, 0))],
                                "e timestamp, p timestamp")
-    assert [r[0] for r in df.select(deviation_seconds(F.col("e"), F.col("p"))).collect()] == [18362, 120]
+    assert [r[0] for r in df.select(deviation_seconds(F.col("e"), F.col("p"))).collect()] == [18787, 120]
+    # A single-precision epoch moves in 128-second steps at these dates.
     rounded = df.select(deviation_seconds(F.col("e"), F.col("p"), float32_ping_epoch=True)).first()[0]
-    assert rounded == 18408
+    assert rounded == 18744
 
 
 def test_haversine_known_distances_and_symmetry(spark):
-    df = spark.createDataFrame([(52.28995, 21.02957, 52.28990, 21.02957), (0.0, 0.0, 0.0, 1.0),
+    df = spark.createDataFrame([(52.11005, 21.30001, 52.11000, 21.30001), (0.0, 0.0, 0.0, 1.0),
                                 (52.2, 21.0, 52.2, 21.0)], "a double, b double, c double, d double")
     fwd = [r[0] for r in df.select(haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     back = [r[0] for r in df.select(haversine_m(F.col("c"), F.col("d"), F.col("a"), F.col("b"))).collect()]
@@ -75,7 +76,7 @@ def test_iso_timestamps_with_and_without_milliseconds(spark):
 
 
 def test_hour_of_written_time_in_utc_session(spark):
-    df = spark.createDataFrame([("2021-06-06T23:40:02.000Z",)], "t string")
+    df = spark.createDataFrame([("2026-02-14T23:05:09.000Z",)], "t string")
     assert df.select(F.hour(parse_iso_utc(F.col("t")))).first()[0] == 23
 
 

@@ -17,9 +17,9 @@ def imported(spark):
     stops = tt.stop_catalogue(hm.stop_answers(spark))
     stop_lines = tt.lines_per_stop(hm.line_answers(spark))
     departures = tt.departures_per_line(hm.departure_answers(spark))
-    j1 = tt.join_stop_lines(stops, stop_lines)
-    j2 = tt.join_departures(j1, departures)
-    return stops, stop_lines, departures, j1, j2
+    stops_lines = tt.join_stop_lines(stops, stop_lines)
+    joined = tt.join_departures(stops_lines, departures)
+    return stops, stop_lines, departures, stops_lines, joined
 
 
 @pytest.fixture(scope="module")

@@ -8,15 +8,15 @@ from headway.sources.delay_store import decode_delay_docs, merge_delay_history,
 # Delay documents made up for the test: a replay of the same content under a new id,
 # a string line, a null delay and a hand-entered record without line and time.
 DOCS = [
-    ("a1", "tram", '{"vVehicleID":"24/8","busStopName":"Gocławek","busStopID":"2014/03","line":24,'
-                   '"timestamp":"2021-06-06T23:40:02.000Z","delay":18408}'),
-    ("a2", "tram", '{"vVehicleID":"24/8","busStopName":"Gocławek","busStopID":"2014/03","line":24,'
-                   '"timestamp":"2021-06-06T23:40:02.000Z","delay":18000}'),
-    ("a3", "tram", '{"vVehicleID":"24/8","busStopName":"Gocławek","busStopID":"2014/03","line":"24",'
-                   '"timestamp":"2021-06-06T23:40:03Z","delay":5}'),
-    ("a4", "tram", '{"vVehicleID":"24/8","busStopName":"Gocławek","busStopID":"2014/03","line":24,'
-                   '"timestamp":"2021-06-06T23:40:04.000Z","delay":null}'),
-    ("a5", "tram", '{"vVehicleID":"999","busStopName":"Testowy","busStopID":"9999/99","delay":123456}'),
+    ("a1", "tram", '{"vVehicleID":"31/5","busStopName":"Łąkowa Zachód","busStopID":"3107/02","line":31,'
+                   '"timestamp":"2026-02-14T06:12:42.000Z","delay":412}'),
+    ("a2", "tram", '{"vVehicleID":"31/5","busStopName":"Łąkowa Zachód","busStopID":"3107/02","line":31,'
+                   '"timestamp":"2026-02-14T06:12:42.000Z","delay":398}'),
+    ("a3", "tram", '{"vVehicleID":"31/5","busStopName":"Łąkowa Zachód","busStopID":"3107/02","line":"31",'
+                   '"timestamp":"2026-02-14T06:12:43Z","delay":5}'),
+    ("a4", "tram", '{"vVehicleID":"31/5","busStopName":"Łąkowa Zachód","busStopID":"3107/02","line":31,'
+                   '"timestamp":"2026-02-14T06:12:44.000Z","delay":null}'),
+    ("a5", "tram", '{"vVehicleID":"x","busStopName":"Ręczny wpis","busStopID":"0000/00","delay":77}'),
     ("a6", "bus", 'not json'),
 ]
 
@@ -32,9 +32,9 @@ def table(df):
 
 def test_decode_reads_only_integer_lines_and_numeric_delays(spark):
     rows = {r.doc_id: r for r in records(spark, DOCS).collect()}
-    assert rows["a1"].line == 24 and rows["a1"].delay_s == 18408.0
-    assert rows["a1"].event_ts == dt.datetime(2021, 6, 6, 23, 40, 2)
-    assert rows["a3"].line is None and rows["a3"].event_ts == dt.datetime(2021, 6, 6, 23, 40, 3)
+    assert rows["a1"].line == 31 and rows["a1"].delay_s == 412.0
+    assert rows["a1"].event_ts == dt.datetime(2026, 2, 14, 6, 12, 42)
+    assert rows["a3"].line is None and rows["a3"].event_ts == dt.datetime(2026, 2, 14, 6, 12, 43)
     assert rows["a4"].delay_s is None
     assert rows["a5"].line is None and rows["a5"].event_ts is None
     assert rows["a6"].vehicle_id is None
@@ -42,8 +42,8 @@ def test_decode_reads_only_integer_lines_and_numeric_delays(spark):
 
 def test_replays_merge_into_one_key(spark):
     merged = {(r.event_ts, r.line): (r.delay_s, r.docs) for r in merge_delay_history(records(spark, DOCS)).collect()}
-    assert merged[(dt.datetime(2021, 6, 6, 23, 40, 2), 24)] == (18000.0, 2)
-    assert merged[(dt.datetime(2021, 6, 6, 23, 40, 4), 24)] == (None, 1)
+    assert merged[(dt.datetime(2026, 2, 14, 6, 12, 42), 31)] == (398.0, 2)
+    assert merged[(dt.datetime(2026, 2, 14, 6, 12, 44), 31)] == (None, 1)
 
 
 def test_merge_is_idempotent_and_order_free(spark):
