@@ -28,6 +28,10 @@ from headway.session import bounded_broadcast
 
 # Largest number of (replicated) calls sent to every task instead of shuffled.
 BROADCAST_CALLS_MAX_ROWS = 2_000_000
+# When calls are shuffled instead, each join key is split over this many salt
+# buckets: pings pick one bucket from their own values, calls are copied into
+# every bucket, so one vehicle waiting at one stop spreads over that many tasks.
+SHUFFLE_SALT_BUCKETS = 16
 
 PROXIMITY_KEY = ["mode", "vehicle_id", "cell_lat", "cell_lon"]
 MATCH_COLUMNS = ["mode", "vehicle_id", "stop_name", "stop_id", "line", "event_ts", "planned_ts", "deviation_s"]
@@ -48,28 +52,35 @@ def pings_by_cell(pings: DataFrame, tolerance: float = STOP_TOLERANCE_DEG) -> Da
 
 def prepare_calls(calls: DataFrame, tolerance: float = STOP_TOLERANCE_DEG,
                   broadcast_max_rows: int = BROADCAST_CALLS_MAX_ROWS,
-                  decide: bool = True) -> DataFrame:
-    """Calls keyed by cell, hinted for broadcast when provably small.
-
-    ``decide=False`` skips the size check and leaves the strategy to the
-    planner (used when the caller already knows the side is large).
-    """
+                  salt_buckets: int = SHUFFLE_SALT_BUCKETS) -> DataFrame:
+    """Calls keyed by cell: broadcast when a count proves them small, otherwise copied
+    into ``salt_buckets`` salt buckets for a skew-proof shuffle join."""
     keyed = calls_by_cell(calls.select("mode", "vehicle_id", "stop_name", "stop_id", "line",
                                        "stop_lat", "stop_lon", "planned_ts"), tolerance)
-    if decide:
-        keyed, _ = bounded_broadcast(keyed, broadcast_max_rows)
-    return keyed
+    keyed, broadcast = bounded_broadcast(keyed, broadcast_max_rows)
+    if broadcast or salt_buckets <= 1:
+        return keyed
+    return keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
 
 
 def match_stop_proximity(pings: DataFrame, keyed_calls: DataFrame,
-                         tolerance: float = STOP_TOLERANCE_DEG, float32_ping_epoch: bool = False) -> DataFrame:
+                         tolerance: float = STOP_TOLERANCE_DEG, float32_ping_epoch: bool = False,
+                         salt_buckets: int = SHUFFLE_SALT_BUCKETS) -> DataFrame:
     """Every (ping, call) pair of one vehicle within the stop box, with the time gap.
 
     ``pings`` are usable pings (mode, vehicle_id, lat, lon, event_ts);
-    ``keyed_calls`` come from :func:`prepare_calls`. Repeated pings or calls
-    give repeated pairs.
+    ``keyed_calls`` come from :func:`prepare_calls` (with the same
+    ``salt_buckets``). Repeated pings or calls give repeated pairs.
     """
-    joined = pings_by_cell(pings, tolerance).join(keyed_calls, PROXIMITY_KEY, "inner")
+    keyed_pings = pings_by_cell(pings, tolerance)
+    key = PROXIMITY_KEY
+    if "salt" in keyed_calls.columns:
+        # Calls were copied into every bucket; each ping joins one bucket chosen
+        # from its own values, so a hot key spreads over all buckets.
+        keyed_pings = keyed_pings.withColumn(
+            "salt", F.pmod(F.xxhash64("event_ts", "lat", "lon"), F.lit(salt_buckets)).cast("int"))
+        key = PROXIMITY_KEY + ["salt"]
+    joined = keyed_pings.join(keyed_calls, key, "inner")
     return (joined
             .where(within_box(F.col("lat"), F.col("lon"), F.col("stop_lat"), F.col("stop_lon"), tolerance))
             .select("mode", "vehicle_id", "stop_name", "stop_id", "line", "event_ts", "planned_ts",
@@ -77,13 +88,15 @@ def match_stop_proximity(pings: DataFrame, keyed_calls: DataFrame,
                     .alias("deviation_s")))
 
 
-def prepare_planned_calls(calls: DataFrame, broadcast_max_rows: int = BROADCAST_CALLS_MAX_ROWS,
-                          decide: bool = True) -> DataFrame:
-    """Calls keyed by vehicle and planned second, hinted for broadcast when provably small."""
+def prepare_planned_calls(calls: DataFrame, broadcast_max_rows: int = BROADCAST_CALLS_MAX_ROWS) -> DataFrame:
+    """Calls keyed by vehicle and planned second, hinted for broadcast when provably small.
+
+    A shuffle join on this key needs no salt: the planned second spreads one
+    vehicle's pings over many keys.
+    """
     keyed = calls.select("mode", "vehicle_id", "stop_name", "stop_id", "line", "stop_lat", "stop_lon",
                          F.col("planned_ts"))
-    if decide:
-        keyed, _ = bounded_broadcast(keyed, broadcast_max_rows)
+    keyed, _ = bounded_broadcast(keyed, broadcast_max_rows)
     return keyed
 
 

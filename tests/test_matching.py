@@ -54,6 +54,23 @@ def test_proximity_plan_is_an_equi_join_without_python(spark):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+@settings(max_examples=4, deadline=None)
+@given(st.integers(min_value=0, max_value=10_000))
+def test_salted_shuffle_join_equals_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    base = dt.datetime(2026, 2, 27, 8, 0, 0)
+    stops = [(52.2 + rnd.randint(0, 40) * 0.00003, 21.0 + rnd.randint(0, 40) * 0.00003) for _ in range(5)]
+    calls = [("tram", "1/1", "S", f"{i}/01", 1, la, lo, base + dt.timedelta(minutes=i)) for i, (la, lo) in enumerate(stops)]
+    # One vehicle sending most of the pings from one stop, as a hot key.
+    pings = [("tram", "1/1", stops[0][0] + rnd.choice([0, 0.00002, 0.00006]), stops[0][1],
+              base + dt.timedelta(seconds=i)) for i in range(80)]
+    keyed = matching.prepare_calls(spark.createDataFrame(calls, CALLS), broadcast_max_rows=1, salt_buckets=4)
+    assert "salt" in keyed.columns
+    got = matching.match_stop_proximity(spark.createDataFrame(pings, PINGS), keyed, salt_buckets=4)
+    rows = sorted((r.vehicle_id, r.stop_id, r.event_ts, r.planned_ts) for r in got.collect())
+    assert rows == brute_force(pings, calls)
+
+
 def test_large_call_side_is_not_broadcast(spark):
     calls = spark.range(50).select(F.lit("tram").alias("mode"), F.lit("1/1").alias("vehicle_id"),
                                    F.lit("S").alias("stop_name"), F.lit("1/01").alias("stop_id"),
