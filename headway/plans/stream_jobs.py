@@ -16,6 +16,7 @@ from headway.functions.clocks import parse_iso_utc
 from headway.functions.payload import DELAY_WIRE_SCHEMA
 from headway.operators import delays as dl
 from headway.operators import matching
+from headway.operators import timetable as tt
 from headway.plans import common
 from headway.plans.delay_jobs import compute_vehicle_delays, publish_delays
 from headway.session import job_dir, make_dirs, path_exists
@@ -38,6 +39,15 @@ def _keyed_calls(spark: SparkSession, data_dir: str, mode: str | None = None) ->
     return matching.prepare_calls(calls.cache())
 
 
+def _saved_mode_calls(spark: SparkSession, data_dir: str, out: str, mode: str) -> DataFrame:
+    """One mode's calls from the timetable saved under ``out`` (saved on first use),
+    read by column name and anchored to the feed's service days."""
+    if not path_exists(spark, f"{out}/timetable/_SUCCESS"):
+        tt.write_timetable(common.timetable(spark, data_dir), f"{out}/timetable")
+    calls = tt.anchor_calls(tt.read_timetable(spark, f"{out}/timetable", mode), common.FEED_SERVICE_DATES)
+    return matching.prepare_calls(calls.cache())
+
+
 def _replay(spark: SparkSession, data_dir: str, out: str, slice_seconds: int) -> tuple[ArrivalReplay, DataFrame]:
     replay = ArrivalReplay(common.messages(spark, data_dir), f"{out}/input", slice_seconds)
     make_dirs(spark, f"{out}/input")
@@ -61,7 +71,7 @@ def run_delay_streams(spark: SparkSession, data_dir: str, out: str, slices: rang
                       slice_seconds: int = DEFAULT_SLICE_SECONDS) -> ArrivalReplay:
     """Run the delay stream of each mode over (part of) the replay; one checkpoint per mode."""
     replay, stream = _replay(spark, data_dir, out, slice_seconds)
-    keyed = {mode: _keyed_calls(spark, data_dir, mode) for mode in MODES}
+    keyed = {mode: _saved_mode_calls(spark, data_dir, out, mode) for mode in MODES}
 
     def start():
         started = []

@@ -49,26 +49,38 @@ def stop_line_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.import_inputs(spark, data_dir)[3]
 
 
-def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timetable import: clean planned calls saved by mode, with the rejects beside them.
+def import_timetable(spark: SparkSession, data_dir: str, out: str) -> None:
+    """The whole import, saved under ``out``: the parsed answer tables with the
+    quarantined answers beside them, and the timetable by mode with its rejects."""
+    stop_answers, line_answers, departure_answers = common.answers(spark, data_dir)
+    stops, stop_lines, departures, joined = common.import_inputs(spark, data_dir)
+    stops.write.mode("errorifexists").parquet(f"{out}/stop_catalogue")
+    stop_lines.write.mode("errorifexists").parquet(f"{out}/lines_per_stop")
+    departures.write.mode("errorifexists").parquet(f"{out}/departures_per_line")
+    tt.bad_responses(stop_answers, line_answers, departure_answers) \
+        .write.mode("errorifexists").parquet(f"{out}/bad_responses")
+    saved = tt.join_departures(
+        tt.join_stop_lines(spark.read.parquet(f"{out}/stop_catalogue"), spark.read.parquet(f"{out}/lines_per_stop")),
+        spark.read.parquet(f"{out}/departures_per_line"))
+    tt.write_timetable(tt.build_timetable(saved), f"{out}/timetable")
+    tt.timetable_rejects(saved).write.mode("errorifexists").parquet(f"{out}/timetable_rejects")
+
 
-    Returns the saved timetable read back by column name.
-    """
+def build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable import; returns the saved timetable read back by column name."""
     common.session(spark)
-    _, _, _, joined = common.import_inputs(spark, data_dir)
-    out = job_dir(spark, "timetable")
-    tt.write_timetable(tt.build_timetable(joined), f"{out}/timetable")
-    tt.timetable_rejects(joined).write.mode("errorifexists").parquet(f"{out}/timetable_rejects")
+    out = job_dir(spark, "timetable-import")
+    import_timetable(spark, data_dir, out)
     return tt.read_timetable(spark, f"{out}/timetable")
 
 
 def timetable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Joined rows the import drops, each with the rule that dropped it, saved as a quarantine table."""
+    """Joined rows the import drops, each with the rule that dropped it; the import saves
+    them as a quarantine table beside the timetable."""
     common.session(spark)
-    _, _, _, joined = common.import_inputs(spark, data_dir)
-    out = job_dir(spark, "timetable-rejects")
-    tt.timetable_rejects(joined).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    out = job_dir(spark, "timetable-import")
+    import_timetable(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/timetable_rejects")
 
 
 def import_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +96,12 @@ def anchored_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable API answers with reason and retry outcome, saved beside the parsed tables."""
+    """Unusable API answers with reason and retry outcome; the import saves them
+    beside the parsed answer tables."""
     common.session(spark)
-    out = job_dir(spark, "bad-responses")
-    tt.bad_responses(*common.answers(spark, data_dir)).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    out = job_dir(spark, "timetable-import")
+    import_timetable(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/bad_responses")
 
 
 def conflicting_stop_versions(spark: SparkSession, data_dir: str) -> DataFrame:
