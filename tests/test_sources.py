@@ -2,7 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from headway.operators import profiling
 from headway.operators import timetable as tt

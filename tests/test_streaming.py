@@ -139,3 +139,41 @@ def test_live_table_is_queryable_while_running(spark):
     final = spark.sql("SELECT vehicle_id, delay_s FROM best_live_test").collect()
     assert [(r.vehicle_id, r.delay_s) for r in final] == [("1/1", 0)]
     assert seen == [0, 1, 1]
+
+
+def test_delay_stream_meets_the_exactness_rule(spark, data_root):
+    """Over the landed feed: every delay group at or below the final watermark of its mode
+    is emitted once with its batch value, except groups a late ping touched."""
+    from pyspark.sql import Window
+
+    from headway.plans import common
+    from headway.plans.delay_jobs import compute_vehicle_delays
+    from headway.plans.stream_jobs import stream_vehicle_delays
+    from headway.sources.positions import decode_positions
+
+    data_dir = f"{data_root}/sf0.01"
+    common.session(spark)
+    decoded = decode_positions(common.messages(spark, data_dir)).where(
+        "vehicle_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND event_ts IS NOT NULL")
+    pings = decoded.select(F.col("topic").alias("mode"), "vehicle_id", "lat", "lon",
+                           F.date_trunc("second", "event_ts").alias("event_ts"),
+                           "broker_ts", "kafka_partition", "kafka_offset")
+    keyed = matching.prepare_calls(common.calls(spark, data_dir))
+    matched = (matching.pings_by_cell(pings).join(keyed, matching.PROXIMITY_KEY)
+               .where("abs(stop_lat - lat) < 0.00005 AND abs(stop_lon - lon) < 0.00005"))
+    arrival = Window.partitionBy("mode").orderBy("broker_ts", "kafka_partition", "kafka_offset") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    matched = matched.withColumn("newest_before", F.max("event_ts").over(arrival))
+    key = list(dl.DELAY_KEY)
+    touched = (matched.where(F.col("event_ts") < F.col("newest_before") - F.expr("INTERVAL 60 SECONDS"))
+               .select(*key).distinct())
+    final_wm = matched.groupBy("mode").agg((F.max("event_ts") - F.expr("INTERVAL 60 SECONDS")).alias("wm"))
+    expected = compute_vehicle_delays(spark, data_dir).join(final_wm, "mode").where("event_ts <= wm").drop("wm")
+    exact = expected.join(touched, key, "left_anti")
+
+    got = stream_vehicle_delays(spark, data_dir).cache()
+    assert got.count() == got.select(*key).distinct().count()
+    assert exact.join(got, key, "left_anti").count() == 0
+    assert exact.alias("e").join(got.alias("g"), key).where("e.delay_s <> g.delay_s").count() == 0
+    assert got.join(expected, key, "left_anti").count() == 0
+    assert expected.alias("e").join(got.alias("g"), key).where("g.delay_s < e.delay_s").count() == 0
