@@ -150,13 +150,13 @@ def import_stage_counts(stops: DataFrame, stop_lines: DataFrame, departures: Dat
         F.count_if(kept & (F.col("mode") == "tram")).alias("tram"),
         F.count_if(kept & (F.col("mode") == "bus")).alias("bus"),
     )
-    sizes = (stops.agg(F.count(F.lit(1)).alias("catalogue"))
-             .crossJoin(stop_lines.agg(F.count(F.lit(1)).alias("stop_lines")))
-             .crossJoin(departures.agg(F.count(F.lit(1)).alias("departures")))
-             .crossJoin(joined_counts))
-    stages = ["catalogue", "stop_lines", "departures", "joined", "filtered", "timetable", "tram", "bus"]
-    pairs = ", ".join(f"'{s}', cast({s} as bigint)" for s in stages)
-    return sizes.selectExpr(f"stack({len(stages)}, {pairs}) as (stage, row_count)")
+    joined_stages = ["joined", "filtered", "timetable", "tram", "bus"]
+    pairs = ", ".join(f"'{s}', cast({s} as bigint)" for s in joined_stages)
+    stage_rows = joined_counts.selectExpr(f"stack({len(joined_stages)}, {pairs}) as (stage, row_count)")
+    for stage, df in (("departures", departures), ("stop_lines", stop_lines), ("catalogue", stops)):
+        stage_rows = df.agg(F.count(F.lit(1)).alias("row_count")) \
+            .select(F.lit(stage).alias("stage"), "row_count").unionByName(stage_rows)
+    return stage_rows
 
 
 def write_timetable(timetable: DataFrame, path: str) -> None:
