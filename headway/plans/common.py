@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import timetable as tt
-from headway.session import prepare
+from headway.session import job_dir, prepare
 from headway.sources import tables
 from headway.sources.positions import decode_positions, usable_pings
 
@@ -61,3 +61,15 @@ def delay_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_vehicles(decoded_positions: DataFrame) -> DataFrame:
     return decoded_positions.where(F.col("vehicle_id").isNotNull()).select("vehicle_id").distinct()
+
+
+def decoded_once(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Decoded positions saved once as a columnar table, for jobs that read them twice.
+
+    Parsing the JSON payload is the costliest step over the largest table;
+    two consumers of one decode would otherwise each parse every message.
+    """
+    path = f"{job_dir(spark, job)}/decoded_positions"
+    decoded(spark, data_dir).select("topic", "vehicle_id", "lat", "lon", "event_ts") \
+        .write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -10,11 +10,13 @@ from headway.operators import matching, reports
 from headway.operators import timetable as tt
 from headway.plans import common
 from headway.session import job_dir
+from headway.sources.positions import usable_pings
 
 
-def proximity_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def proximity_matches(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None) -> DataFrame:
     calls = matching.prepare_calls(common.calls(spark, data_dir))
-    return matching.match_stop_proximity(common.pings(spark, data_dir), calls)
+    pings = usable_pings(decoded) if decoded is not None else common.pings(spark, data_dir)
+    return matching.match_stop_proximity(pings, calls)
 
 
 def stop_proximity_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +78,9 @@ def distance_at_planned_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def unvisited_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timetabled stops where a reporting vehicle was never matched."""
     common.session(spark)
-    return dl.unvisited_stops(common.timetable(spark, data_dir),
-                              common.reporting_vehicles(common.decoded(spark, data_dir)),
-                              proximity_matches(spark, data_dir))
+    decoded = common.decoded_once(spark, data_dir, "unvisited-stops")
+    return dl.unvisited_stops(common.timetable(spark, data_dir), common.reporting_vehicles(decoded),
+                              proximity_matches(spark, data_dir, decoded))
 
 
 def punctual_stops_from_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +101,6 @@ def punctual_stops_from_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle and day: messages, matched seconds, stops and mean delay."""
     common.session(spark)
-    return dl.vehicle_daily_summary(common.decoded(spark, data_dir), compute_vehicle_delays(spark, data_dir))
+    decoded = common.decoded_once(spark, data_dir, "vehicle-daily-summary")
+    delays = dl.delay_per_ping(proximity_matches(spark, data_dir, decoded))
+    return dl.vehicle_daily_summary(decoded, delays)

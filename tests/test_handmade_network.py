@@ -105,3 +105,14 @@ def test_planned_instants(spark, timetable):
     calls = tt.anchor_calls(timetable, [hm.SERVICE_DATE])
     got = sorted(r.planned_ts for r in calls.collect())
     assert got[-2:] == [dt.datetime(2024, 3, 1, 0, 10), dt.datetime(2024, 3, 1, 1, 5)]
+
+
+def test_unvisited_stops_of_reporting_vehicles(spark, timetable):
+    decoded = decode_positions(hm.messages(spark))
+    # Leave out every ping sent near Beta: 7/2 still reports elsewhere, 100/1 no longer reports.
+    elsewhere = decoded.where(F.col("lat") < 52.205)
+    calls = tt.anchor_calls(timetable, [hm.SERVICE_DATE])
+    matches = matching.match_stop_proximity(usable_pings(elsewhere), matching.prepare_calls(calls))
+    reporting = elsewhere.where(F.col("vehicle_id").isNotNull()).select("vehicle_id").distinct()
+    got = [tuple(r) for r in dl.unvisited_stops(timetable, reporting, matches).collect()]
+    assert got == [("tram", "7/2", "1002/01", "Beta")]
