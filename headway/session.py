@@ -104,7 +104,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     which would then do all the per-row parsing alone. Large inputs already
     span many splits, so this adds no shuffle for them.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as planned.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
