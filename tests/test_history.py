@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from headway.sources.delay_store import decode_delay_docs, merge_delay_history, merge_into_history, read_history
 
 # Delay documents made up for the test: a replay of the same content under a new id,
@@ -57,3 +59,23 @@ def test_merge_is_idempotent_and_order_free(spark):
     b, _, vb = read_history(spark, split)
     assert (va, vb) == (1, 3)
     assert table(a) == table(b) == table(merge_delay_history(records(spark, DOCS)))
+
+
+def test_partial_records_are_stored_but_absent_from_reports(spark):
+    from headway.operators.reports import plausible_delays
+    from headway.sources.delay_store import append_delays, read_delays
+
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    full = spark.createDataFrame(
+        [("tram", "31/5", "Łąkowa Zachód", "3107/02", 31, dt.datetime(2026, 2, 14, 6, 12, 42), 398.0)],
+        "collection_name string, vehicle_id string, stop_name string, stop_id string, line bigint, "
+        "event_ts timestamp, delay_s double")
+    # A hand-entered record made up for the test: no line and no time.
+    partial = spark.createDataFrame([("tram", "x", "Ręczny wpis", "0000/00", 77.0)],
+                                    "collection_name string, vehicle_id string, stop_name string, stop_id string, "
+                                    "delay_s double")
+    append_delays(full, store)
+    append_delays(partial, store)
+    stored = read_delays(spark, store, "tram").withColumn("docs", F.lit(1))
+    assert stored.count() == 2
+    assert [r.vehicle_id for r in plausible_delays(stored).collect()] == ["31/5"]
