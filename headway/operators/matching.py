@@ -58,9 +58,16 @@ def prepare_calls(calls: DataFrame, tolerance: float = STOP_TOLERANCE_DEG,
     keyed = calls_by_cell(calls.select("mode", "vehicle_id", "stop_name", "stop_id", "line",
                                        "stop_lat", "stop_lon", "planned_ts"), tolerance)
     keyed, broadcast = bounded_broadcast(keyed, broadcast_max_rows)
-    if broadcast or salt_buckets <= 1:
+    if broadcast:
         return keyed
-    return keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    keyed.unpersist()
+    key = list(PROXIMITY_KEY)
+    if salt_buckets > 1:
+        keyed = keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        key.append("salt")
+    # Partitioned on the join key once and kept: every join (and every micro-batch
+    # of a stream) reuses this layout and shuffles only the pings.
+    return keyed.repartition(*key).persist()
 
 
 def match_stop_proximity(pings: DataFrame, keyed_calls: DataFrame,
