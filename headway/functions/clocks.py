@@ -21,8 +21,8 @@ def is_well_formed_clock(clock: Column) -> Column:
 def clock_seconds(clock: Column) -> Column:
     """Seconds after midnight of an ``H:MM:SS`` clock; null when malformed."""
     hours = F.regexp_extract(clock, CLOCK_PATTERN, 1).try_cast("bigint")
-    minutes = F.regexp_extract(clock, CLOCK_PATTERN, 2).cast("bigint")
-    seconds = F.regexp_extract(clock, CLOCK_PATTERN, 3).cast("bigint")
+    minutes = F.regexp_extract(clock, CLOCK_PATTERN, 2).try_cast("bigint")
+    seconds = F.regexp_extract(clock, CLOCK_PATTERN, 3).try_cast("bigint")
     total = F.try_add(F.try_multiply(hours, F.lit(3600)), minutes * 60 + seconds)
     return F.when(is_well_formed_clock(clock), total)
 
