@@ -8,7 +8,6 @@ content again under a new id, so readers merge on the delay key.
 
 from __future__ import annotations
 
-import re
 import time
 from functools import reduce
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.functions.clocks import parse_iso_utc
-from headway.session import list_names, path_exists
+from headway.session import job_dir, path_exists
 
 # Members of a stored document; ``line`` is read only when it is a JSON integer
 # and ``delay`` only when it is a JSON number.
@@ -43,7 +42,6 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("delay_s", T.DoubleType()),
     T.StructField("docs", T.LongType()),
 ])
-LEDGER_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType())])
 
 
 def decode_delay_docs(docs: DataFrame) -> DataFrame:
@@ -87,46 +85,67 @@ def merge_delay_history(records: DataFrame, ids_unique: bool = False) -> DataFra
             .agg(F.min("delay_s").alias("delay_s"), F.count(F.lit(1)).alias("docs")))
 
 
-_VERSION = re.compile(r"^v(\d+)$")
+# Layout of the history table: per event day, one row per delay key
+# (kind "key") and one row per merged document id (kind "doc").
+TABLE_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [
+    T.StructField("doc_id", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("day", T.DateType()),
+])
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The delay history stored at ``path``: one row per delay key."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return (spark.read.schema(TABLE_SCHEMA).parquet(path).where(F.col("kind") == "key")
+            .select(*HISTORY_SCHEMA.fieldNames()))
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    found = []
-    for name in list_names(spark, path):
-        m = _VERSION.match(name)
-        if m and path_exists(spark, f"{path}/{name}/history/_SUCCESS") \
-                and path_exists(spark, f"{path}/{name}/ledger/_SUCCESS"):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def _on_days(table: DataFrame, days: list) -> DataFrame:
+    known = [d for d in days if d is not None]
+    cond = F.col("day").isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col("day").isNull()
+    return table.where(cond)
 
 
-def read_history(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, int]:
-    """The newest complete snapshot of a history table: rows, merged doc ids and version."""
-    versions = _versions(spark, path)
-    if not versions:
-        return (spark.createDataFrame([], HISTORY_SCHEMA), spark.createDataFrame([], LEDGER_SCHEMA), 0)
-    v = versions[-1]
-    base = f"{path}/v{v:06d}"
-    return (spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history"),
-            spark.read.schema(LEDGER_SCHEMA).parquet(f"{base}/ledger"), v)
+def _doc_rows(docs: DataFrame) -> DataFrame:
+    """Ledger rows: a merged doc id and its day, other fields empty."""
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA.fields]
+    return docs.select(*empty, "doc_id", F.lit("doc").alias("kind"), "day")
 
 
 def merge_into_history(spark: SparkSession, path: str, records: DataFrame) -> DataFrame:
     """Merge a batch of delay records into the history table at ``path``.
 
-    New keys are inserted and existing keys updated. Doc ids already merged
-    are skipped, so merging the same records again, in another order or in
-    several batches, gives the same table. Each merge writes a new snapshot
-    beside the previous ones; readers take the newest complete snapshot.
+    New keys are inserted and existing keys updated; documents merged before
+    (by doc id) are skipped, so merging the same records again, in another
+    order or in several batches, gives the same table. Only the event days the
+    batch touches are read and rewritten (dynamic partition overwrite). Each
+    day holds its keys and its merged doc ids together, so a merge interrupted
+    part-way is completed by running it again.
     """
-    history, ledger, version = read_history(spark, path)
-    fresh = (records.dropDuplicates(["doc_id"])
-             .join(ledger, "doc_id", "left_anti"))
-    merged = merge_records(history, fresh)
-    base = f"{path}/v{version + 1:06d}"
-    merged.write.mode("errorifexists").parquet(f"{base}/history")
-    ledger.unionByName(fresh.select("doc_id")).write.mode("errorifexists").parquet(f"{base}/ledger")
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/history")
+    day = F.to_date("event_ts")
+    fresh = records.dropDuplicates(["doc_id"]).withColumn("day", day)
+    days = [r["day"] for r in fresh.select("day").distinct().collect()]
+    if path_exists(spark, path):
+        current = _on_days(spark.read.schema(TABLE_SCHEMA).parquet(path), days)
+    else:
+        current = spark.createDataFrame([], TABLE_SCHEMA)
+    merged_ids = current.where(F.col("kind") == "doc").select("doc_id")
+    new_docs = fresh.join(merged_ids, "doc_id", "left_anti")
+    keys = merge_records(current.where(F.col("kind") == "key").select(*HISTORY_SCHEMA.fieldNames()),
+                         new_docs.select(*HISTORY_SCHEMA.fieldNames()[:-1], "doc_id"))
+    key_rows = keys.withColumn("doc_id", F.lit(None).cast("string")).withColumn("kind", F.lit("key")) \
+        .withColumn("day", day)
+    doc_rows = _doc_rows(current.where(F.col("kind") == "doc")).unionByName(_doc_rows(new_docs))
+    staging = job_dir(spark, "history-merge")
+    key_rows.select(*TABLE_SCHEMA.fieldNames()).unionByName(doc_rows) \
+        .write.mode("errorifexists").partitionBy("day").parquet(staging)
+    (spark.read.schema(TABLE_SCHEMA).parquet(staging)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return read_history(spark, path)
 
 
 def append_delays(records: DataFrame, path: str) -> None:

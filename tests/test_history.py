@@ -49,16 +49,29 @@ def test_replays_merge_into_one_key(spark):
 
 
 def test_merge_is_idempotent_and_order_free(spark):
-    once = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    once = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
     merge_into_history(spark, once, records(spark, DOCS))
-    split = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    split = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
     merge_into_history(spark, split, records(spark, DOCS[3:]))
     merge_into_history(spark, split, records(spark, DOCS[:4]))
     merge_into_history(spark, split, records(spark, DOCS))
-    a, _, va = read_history(spark, once)
-    b, _, vb = read_history(spark, split)
-    assert (va, vb) == (1, 3)
-    assert table(a) == table(b) == table(merge_delay_history(records(spark, DOCS)))
+    assert table(read_history(spark, once)) == table(read_history(spark, split)) \
+        == table(merge_delay_history(records(spark, DOCS)))
+
+
+def test_merge_rewrites_only_touched_days(spark):
+    import os
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
+    merge_into_history(spark, path, records(spark, DOCS))
+    before = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("day=")}
+    later = [("b1", "tram", '{"vVehicleID":"31/5","busStopName":"Łąkowa Zachód","busStopID":"3107/02","line":31,'
+                            '"timestamp":"2026-02-15T07:00:00.000Z","delay":12}')]
+    merge_into_history(spark, path, records(spark, later))
+    after = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("day=")}
+    assert set(after) == set(before) | {"day=2026-02-15"}
+    for d in before:
+        assert after[d] == before[d]
 
 
 def test_partial_records_are_stored_but_absent_from_reports(spark):
