@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.functions.clocks import anchor_clock, clock_seconds, is_well_formed_clock
-from headway.functions.ids import BUS_LINE_FROM, composite_id
+from headway.functions.ids import BUS_LINE_FROM, composite_id, mode_of_line
 from headway.sources.api_answers import (
     DEPARTURE_REQUEST, LINE_REQUEST, STOP_REQUEST, flatten, rejected_answers,
 )
@@ -107,7 +107,7 @@ def with_timetable_columns(joined: DataFrame, bus_from: int = BUS_LINE_FROM) ->
             .withColumn("stop_lon", F.col("stop_lon_text").try_cast("double"))
             .withColumn("vehicle_id", composite_id(F.col("line_label"), F.col("brigade")))
             .withColumn("stop_id", composite_id(F.col("stop_group"), F.col("stop_post")))
-            .withColumn("mode", F.when(F.col("line") >= bus_from, F.lit("bus")).otherwise(F.lit("tram"))))
+            .withColumn("mode", mode_of_line(F.col("line"), bus_from)))
 
 
 def _complete() -> F.Column:

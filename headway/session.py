@@ -83,14 +83,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under a folder; empty when it does not exist."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) on the (possibly remote) file system."""
     fs, p = _fs(spark, path)

@@ -9,7 +9,6 @@ content again under a new id, so readers merge on the delay key.
 from __future__ import annotations
 
 import time
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,7 +191,3 @@ def read_delays(spark: SparkSession, path: str, mode: str | None = None) -> Data
     if mode is not None:
         stored = stored.where(F.col("collection_name") == mode)
     return (stored.groupBy(*DELAY_KEY).agg(F.min("delay_s").alias("delay_s")))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
