@@ -116,3 +116,28 @@ def test_unvisited_stops_of_reporting_vehicles(spark, timetable):
     reporting = elsewhere.where(F.col("vehicle_id").isNotNull()).select("vehicle_id").distinct()
     got = [tuple(r) for r in dl.unvisited_stops(timetable, reporting, matches).collect()]
     assert got == [("tram", "7/2", "1002/01", "Beta")]
+
+
+def test_delays_are_non_negative_and_unchanged_by_repeated_messages(spark, timetable):
+    calls = matching.prepare_calls(tt.anchor_calls(timetable, [hm.SERVICE_DATE]))
+    once = hm.messages(spark)
+    twice = once.unionByName(once)
+    rows = {}
+    for label, msgs in (("once", once), ("twice", twice)):
+        delays = dl.delay_per_ping(matching.match_stop_proximity(usable_pings(decode_positions(msgs)), calls))
+        rows[label] = sorted(tuple(r) for r in delays.collect())
+    assert rows["once"] == rows["twice"]
+    assert all(r[-1] >= 0 for r in rows["once"])
+
+
+def test_published_messages_round_trip(spark, matches):
+    from headway.functions.clocks import parse_iso_utc
+    from headway.functions.payload import DELAY_WIRE_SCHEMA
+
+    delays = dl.delay_per_ping(matches)
+    v = F.from_json("msg_value", DELAY_WIRE_SCHEMA)
+    back = dl.encode_delay_messages(delays).select(
+        "mode", v["vVehicleID"].alias("vehicle_id"), v["busStopName"].alias("stop_name"),
+        v["busStopID"].alias("stop_id"), v["line"].alias("line"), parse_iso_utc(v["timestamp"]).alias("event_ts"),
+        v["delay"].cast("bigint").alias("delay_s"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in delays.collect())
