@@ -22,11 +22,16 @@ PLAUSIBLE_COLUMNS = ["mode", "vehicle_id", "stop_name", "stop_id", "line", "even
 
 
 def plausible_delays(history: DataFrame, max_delay: float = OUTLIER_DELAY_S,
-                     bus_from: int = BUS_LINE_FROM) -> DataFrame:
+                     bus_from: int = BUS_LINE_FROM, strict_bus_bound: bool = False) -> DataFrame:
     """Records of each mode's own collection with a plausible line and delay; a missing
-    line or delay fails, and records filed in the other mode's collection are left out."""
+    line or delay fails, and records filed in the other mode's collection are left out.
+
+    ``strict_bus_bound=True`` keeps only lines above ``bus_from`` for buses, as
+    older stored queries did, so line ``bus_from`` itself belongs to neither mode.
+    """
+    bus_line = (F.col("line") > bus_from) if strict_bus_bound else (F.col("line") >= bus_from)
     mode = (F.when((F.col("collection_name") == "tram") & (F.col("line") < bus_from), F.lit("tram"))
-            .when((F.col("collection_name") == "bus") & (F.col("line") >= bus_from), F.lit("bus")))
+            .when((F.col("collection_name") == "bus") & bus_line, F.lit("bus")))
     return (history.withColumn("mode", mode)
             .where(F.col("mode").isNotNull() & (F.col("delay_s") < max_delay))
             .select(*PLAUSIBLE_COLUMNS))

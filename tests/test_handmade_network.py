@@ -88,9 +88,13 @@ def test_reports(history):
     assert worst == [22200.0, 150.0, 120.0, 90.0, 60.0, 30.0]
 
 
-def test_strict_report_bounds_leave_line_100_out(history):
-    plausible = reports.plausible_delays(history, bus_from=101)
+def test_strict_report_bounds_leave_line_100_out(spark, history):
+    plausible = reports.plausible_delays(history, strict_bus_bound=True)
     assert plausible.where("mode = 'bus'").count() == 0
+    # A line-100 record filed as a tram stays out too.
+    filed_as_tram = history.where("line = 100").withColumn("collection_name", F.lit("tram"))
+    assert reports.plausible_delays(filed_as_tram, strict_bus_bound=True).count() == 0
+    assert reports.plausible_delays(history).where("mode = 'bus'").count() == 1
 
 
 def test_distance_at_planned_time(spark, timetable):
