@@ -12,9 +12,11 @@ Planned time: a ping pairs with the calls of its vehicle planned for the
 same second, wherever the vehicle is.
 
 The calls side is bounded by the size of the network, not by the feed, and
-is broadcast when a row count proves it small enough; otherwise both sides
-are shuffled on the join key and adaptive execution splits hot keys (a
-flooding vehicle waiting at one stop).
+is broadcast when a row count proves it small enough. Otherwise the join key
+gains a salt: each ping picks one bucket from its message identity (re-sent
+positions are new messages, so a vehicle flooding the feed from one stop
+spreads over every bucket), the calls are copied into all buckets and kept
+partitioned on the salted key, so only the pings are shuffled.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ BROADCAST_CALLS_MAX_ROWS = 2_000_000
 SHUFFLE_SALT_BUCKETS = 16
 
 PROXIMITY_KEY = ["mode", "vehicle_id", "cell_lat", "cell_lon"]
+# Columns that tell one landed message from another.
+MESSAGE_IDENTITY = ("kafka_partition", "kafka_offset")
 MATCH_COLUMNS = ["mode", "vehicle_id", "stop_name", "stop_id", "line", "event_ts", "planned_ts", "deviation_s"]
 
 
@@ -82,10 +86,11 @@ def match_stop_proximity(pings: DataFrame, keyed_calls: DataFrame,
     keyed_pings = pings_by_cell(pings, tolerance)
     key = PROXIMITY_KEY
     if "salt" in keyed_calls.columns:
-        # Calls were copied into every bucket; each ping joins one bucket chosen
-        # from its own values, so a hot key spreads over all buckets.
+        # Calls were copied into every bucket; each ping joins the one bucket its
+        # message identity picks (broker coordinates when known).
+        identity = [c for c in MESSAGE_IDENTITY if c in pings.columns] + ["event_ts", "lat", "lon"]
         keyed_pings = keyed_pings.withColumn(
-            "salt", F.pmod(F.xxhash64("event_ts", "lat", "lon"), F.lit(salt_buckets)).cast("int"))
+            "salt", F.pmod(F.xxhash64(*identity), F.lit(salt_buckets)).cast("int"))
         key = PROXIMITY_KEY + ["salt"]
     joined = keyed_pings.join(keyed_calls, key, "inner")
     return (joined

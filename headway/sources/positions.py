@@ -75,11 +75,13 @@ def malformed_positions(messages: DataFrame) -> DataFrame:
 
 
 def usable_pings(decoded: DataFrame) -> DataFrame:
-    """Pings that can be matched: vehicle, position and time all present. The topic is the mode."""
+    """Pings that can be matched: vehicle, position and time all present. The topic is
+    the mode; broker coordinates are kept when known, to tell re-sent positions apart."""
+    identity = [c for c in ("kafka_partition", "kafka_offset") if c in decoded.columns]
     return (decoded
             .where(F.col("vehicle_id").isNotNull() & F.col("lat").isNotNull()
                    & F.col("lon").isNotNull() & F.col("event_ts").isNotNull())
-            .select(F.col("topic").alias("mode"), "vehicle_id", "lat", "lon", "event_ts"))
+            .select(F.col("topic").alias("mode"), "vehicle_id", "lat", "lon", "event_ts", *identity))
 
 
 def read_position_stream(spark: SparkSession, source: str = "kafka", path: str | None = None,

@@ -71,6 +71,21 @@ def test_salted_shuffle_join_equals_brute_force(spark, seed):
     assert rows == brute_force(pings, calls)
 
 
+def test_salt_spreads_resent_positions(spark):
+    base = dt.datetime(2026, 2, 27, 8, 0, 0)
+    calls = [("tram", "1/1", "S", "1/01", 1, 52.2, 21.0, base)]
+    # The same position re-sent under 64 broker offsets, as a waiting vehicle does.
+    pings = spark.createDataFrame([("tram", "1/1", 52.2, 21.0, base, 0, i) for i in range(64)],
+                                  PINGS + ", kafka_partition int, kafka_offset long")
+    keyed = matching.prepare_calls(spark.createDataFrame(calls, CALLS), broadcast_max_rows=0, salt_buckets=8)
+    got = matching.match_stop_proximity(pings, keyed, salt_buckets=8)
+    assert got.count() == 64
+    salts = (matching.pings_by_cell(pings)
+             .select(F.pmod(F.xxhash64(*matching.MESSAGE_IDENTITY, "event_ts", "lat", "lon"), F.lit(8)).alias("s"))
+             .distinct().count())
+    assert salts >= 6
+
+
 def test_large_call_side_is_not_broadcast(spark):
     calls = spark.range(50).select(F.lit("tram").alias("mode"), F.lit("1/1").alias("vehicle_id"),
                                    F.lit("S").alias("stop_name"), F.lit("1/01").alias("stop_id"),
