@@ -24,7 +24,7 @@ from headway.sources.delay_store import STORED_SCHEMA, read_delays
 from headway.sources.positions import read_position_stream
 from headway.streaming import jobs
 from headway.streaming.replay import DEFAULT_SLICE_SECONDS, ArrivalReplay
-from headway.streaming.sinks import live_table, read_live_batches, snapshot_writer, store_writer, to_delay_topic
+from headway.streaming.sinks import live_table, read_live_batches, snapshot_writer, store_writer
 
 MODES = ("tram", "bus")
 TOPIC_MESSAGE_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
@@ -39,15 +39,6 @@ def _keyed_calls(spark: SparkSession, data_dir: str, mode: str | None = None) ->
     return matching.prepare_calls(calls.cache())
 
 
-def _saved_mode_calls(spark: SparkSession, data_dir: str, out: str, mode: str) -> DataFrame:
-    """One mode's calls from the timetable saved under ``out`` (saved on first use),
-    read by column name and anchored to the feed's service days."""
-    if not path_exists(spark, f"{out}/timetable/_SUCCESS"):
-        tt.write_timetable(common.timetable(spark, data_dir), f"{out}/timetable")
-    calls = tt.anchor_calls(tt.read_timetable(spark, f"{out}/timetable", mode), common.FEED_SERVICE_DATES)
-    return matching.prepare_calls(calls.cache())
-
-
 def _replay(spark: SparkSession, data_dir: str, out: str, slice_seconds: int) -> tuple[ArrivalReplay, DataFrame]:
     replay = ArrivalReplay(common.messages(spark, data_dir), f"{out}/input", slice_seconds)
     make_dirs(spark, f"{out}/input")
@@ -69,18 +60,19 @@ def decode_delay_topic(spark: SparkSession, topic_dir: str, mode: str) -> DataFr
 
 def run_delay_streams(spark: SparkSession, data_dir: str, out: str, slices: range | None = None,
                       slice_seconds: int = DEFAULT_SLICE_SECONDS) -> ArrivalReplay:
-    """Run the delay stream of each mode over (part of) the replay; one checkpoint per mode."""
-    replay, stream = _replay(spark, data_dir, out, slice_seconds)
-    keyed = {mode: _saved_mode_calls(spark, data_dir, out, mode) for mode in MODES}
+    """Run the delay job of each mode over (part of) the replay: the timetable is saved
+    once under ``out``, each mode reads its own part, and each has its own checkpoint."""
+    replay, _ = _replay(spark, data_dir, out, slice_seconds)
+    timetable = f"{out}/timetable"
+    if not path_exists(spark, f"{timetable}/_SUCCESS"):
+        tt.write_timetable(common.timetable(spark, data_dir), timetable)
+    keyed = {mode: jobs.mode_calls(spark, timetable, common.FEED_SERVICE_DATES, mode) for mode in MODES}
 
     def start():
-        started = []
-        for mode in MODES:
-            delays = jobs.final_delays(jobs.matched_pings(stream, keyed[mode], mode))
-            started.append(to_delay_topic(dl.encode_delay_messages(delays), path=f"{out}/delay_topic/{mode}")
-                           .option("checkpointLocation", f"{out}/checkpoints/{mode}")
-                           .trigger(availableNow=True).start())
-        return started
+        return jobs.start_delay_streams(
+            spark, timetable, common.FEED_SERVICE_DATES, f"{out}/checkpoints",
+            source="parquet", source_path=f"{out}/input", sink="files", sink_root=f"{out}/delay_topic",
+            modes=MODES, keyed_calls=keyed)
 
     replay.run(start, slices)
     return replay

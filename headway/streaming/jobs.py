@@ -66,3 +66,58 @@ def distances(messages: DataFrame, keyed_planned_calls: DataFrame) -> DataFrame:
 def token_counts(messages: DataFrame) -> DataFrame:
     """Running token counts of the raw message text, for complete output mode."""
     return profiling.word_counts(messages)
+
+
+def mode_calls(spark, timetable_path: str, service_dates, mode: str):
+    """One mode's calls read by column name from a saved timetable, anchored to the
+    service dates and prepared for the proximity match (kept in memory)."""
+    from headway.operators import timetable as tt
+
+    calls = tt.anchor_calls(tt.read_timetable(spark, timetable_path, mode), service_dates)
+    return matching.prepare_calls(calls.cache())
+
+
+# Delay topic of each mode on a broker.
+DELAY_TOPICS = {"tram": "tramDelay", "bus": "busDelay"}
+
+
+def start_delay_streams(spark, timetable_path: str, service_dates, checkpoint_root: str,
+                        source: str = "kafka", source_path: str | None = None,
+                        source_options: dict[str, str] | None = None,
+                        sink: str = "kafka", sink_root: str | None = None,
+                        sink_options: dict[str, str] | None = None,
+                        modes=("tram", "bus"), lateness: str = DEFAULT_LATENESS,
+                        available_now: bool = True, trigger_interval: str = "10 seconds",
+                        keyed_calls: dict | None = None) -> list:
+    """Start the delay job as one streaming query per mode and return the queries.
+
+    Each mode reads its own calls from the saved timetable (by column name),
+    anchored to ``service_dates`` and kept in memory, matches the pings of its
+    own topic, drops pings more than ``lateness`` behind the newest matched
+    one, and publishes each final delay once as a keyed JSON message: to the
+    mode's broker topic (``DELAY_TOPICS``) or to ``sink_root/<mode>``. Every
+    mode has its own checkpoint under ``checkpoint_root``. With
+    ``available_now`` the queries drain the backlog in bounded micro-batches
+    (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger`` in ``source_options``)
+    and stop; otherwise they run on a ``trigger_interval`` clock. Calls already
+    prepared with :func:`mode_calls` can be passed in ``keyed_calls`` (by mode).
+    """
+    from headway.sources.positions import read_position_stream
+    from headway.streaming.sinks import to_delay_topic
+
+    messages = read_position_stream(spark, source, source_path, source_options)
+    started = []
+    for mode in modes:
+        keyed = (keyed_calls or {}).get(mode)
+        if keyed is None:
+            keyed = mode_calls(spark, timetable_path, service_dates, mode)
+        delays = final_delays(matched_pings(messages, keyed, mode), lateness)
+        options = dict(sink_options or {})
+        if sink == "kafka":
+            options.setdefault("topic", DELAY_TOPICS.get(mode, f"{mode}Delay"))
+        path = f"{sink_root}/{mode}" if sink_root else None
+        writer = (to_delay_topic(dl.encode_delay_messages(delays), sink, path, options)
+                  .option("checkpointLocation", f"{checkpoint_root}/{mode}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
+        started.append(writer.start())
+    return started

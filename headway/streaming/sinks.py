@@ -17,13 +17,15 @@ def to_delay_topic(messages: DataFrame, sink: str = "files", path: str | None =
     """Writer that publishes keyed messages (``msg_key``, ``msg_value``).
 
     ``sink="kafka"`` writes to a broker topic (give ``kafka.bootstrap.servers``
-    and ``topic``); otherwise messages land as JSON lines under ``path``
-    through the exactly-once file sink, so a re-run micro-batch adds nothing.
+    and ``topic``); ``"files"`` (JSON lines) or another file format lands them
+    under ``path`` through the exactly-once file sink, so a re-run micro-batch
+    adds nothing.
     """
     out = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
     if sink == "kafka":
         return out.writeStream.format("kafka").options(**(options or {}))
-    return out.writeStream.format("json").option("path", path)
+    fmt = "json" if sink == "files" else sink
+    return out.writeStream.format(fmt).options(**(options or {})).option("path", path)
 
 
 def live_table(spark: SparkSession, df: DataFrame, name: str, path: str, output_mode: str,
