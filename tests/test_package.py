@@ -26,3 +26,11 @@ def test_no_module_reaches_outside_the_package():
                 names = [node.module or ""]
             for name in names:
                 assert not name.startswith(("_checks", "__spark_entry__", "tests")), (path, name)
+
+
+def test_command_line_lists_the_jobs():
+    from headway.__main__ import jobs
+
+    names = set(jobs())
+    assert {"punctual_stops_from_pings", "build_timetable", "stream_vehicle_delays", "avg_delay_by_hour"} <= names
+    assert not names & {"history", "plausible", "proximity_matches", "run_delay_streams"}
