@@ -36,85 +36,102 @@ def merge_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plausible_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mode's plausible records of the merged history: own collection, line in range, delay under the outlier cut."""
     common.session(spark)
     return plausible(spark, data_dir)
 
 
 def delays_on_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored delays of one tram line, without the time; no outlier cut."""
     common.session(spark)
     return rp.delays_on_line(history(spark, data_dir), REPORT_LINE)
 
 
 def worst_delays_on_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest stored delays of one tram line, ranked."""
     common.session(spark)
     return rp.worst_delays_on_line(history(spark, data_dir), REPORT_LINE, 10)
 
 
 def avg_delay_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the visits' best delays per stop name and mode, with the number of visits."""
     common.session(spark)
     return rp.avg_delay_by_stop(plausible(spark, data_dir))
 
 
 def most_punctual_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stop names per mode with the lowest mean best delay, ranked."""
     common.session(spark)
     return rp.most_punctual_stops(rp.avg_delay_by_stop(plausible(spark, data_dir)), 10)
 
 
 def rank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each mode ranked worst first by mean stored delay."""
     common.session(spark)
     return rp.rank_lines(plausible(spark, data_dir))
 
 
 def avg_delay_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean stored delay per exact second and mode, as an ordered timeline."""
     common.session(spark)
     return rp.avg_delay_by_instant(plausible(spark, data_dir))
 
 
 def delays_with_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausible records with the hour of day of each."""
     common.session(spark)
     return rp.delays_with_hour(plausible(spark, data_dir))
 
 
 def avg_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean best delay per hour of day and mode; different days share an hour."""
     common.session(spark)
     return rp.avg_delay_by_hour(plausible(spark, data_dir))
 
 
 def avg_of_instant_minima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the smallest delay at each stored second, one figure per mode."""
     common.session(spark)
     return rp.avg_of_instant_minima(plausible(spark, data_dir))
 
 
 def avg_delay_by_stop_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean best delay per stop post (group and post) and mode, so posts sharing a name are told apart."""
     common.session(spark)
     return rp.avg_delay_by_stop_post(plausible(spark, data_dir))
 
 
 def line_hour_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean best delay per line and hour of day."""
     common.session(spark)
     return rp.line_hour_punctuality(plausible(spark, data_dir))
 
 
 def delays_by_stop_and_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean best delay per stop name and line."""
     common.session(spark)
     return rp.delays_by_stop_and_line(plausible(spark, data_dir))
 
 
 def daily_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, mean delay and distinct vehicles per mode and calendar day."""
     common.session(spark)
     return rp.daily_delay_trend(plausible(spark, data_dir))
 
 
 def outlier_delays_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the outlier tail the reports cut off, per collection and line."""
     common.session(spark)
     return rp.outlier_delays_by_line(history(spark, data_dir))
 
 
 def approx_delay_quantiles_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact record counts and approximate median and 90th percentile of delay per line."""
     common.session(spark)
     return rp.approx_delay_quantiles_by_line(plausible(spark, data_dir))
 
 
 def approx_vehicles_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct vehicles recorded at each stop name."""
     common.session(spark)
     return rp.approx_vehicles_per_stop(plausible(spark, data_dir))
