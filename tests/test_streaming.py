@@ -177,3 +177,27 @@ def test_delay_stream_meets_the_exactness_rule(spark, data_root):
     assert exact.alias("e").join(got.alias("g"), key).where("e.delay_s <> g.delay_s").count() == 0
     assert got.join(expected, key, "left_anti").count() == 0
     assert expected.alias("e").join(got.alias("g"), key).where("g.delay_s < e.delay_s").count() == 0
+
+
+def test_delay_streams_run_continuously_from_a_saved_timetable(spark):
+    from headway.operators import timetable as tt
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    timetable = spark.createDataFrame([(1, "S", 52.2, 21.0, "00:00:00", "1/1", "1/01", "tram")],
+                                      "line bigint, stop_name string, stop_lat double, stop_lon double, "
+                                      "clock string, vehicle_id string, stop_id string, mode string")
+    tt.write_timetable(timetable, f"{out}/timetable")
+    spark.createDataFrame(ping_rows([[0, 30, 200]]), MESSAGES).write.parquet(f"{out}/input")
+    queries = jobs.start_delay_streams(
+        spark, f"{out}/timetable", ["2026-02-27"], f"{out}/checkpoints", source="parquet",
+        source_path=f"{out}/input", sink="files", sink_root=f"{out}/topic", modes=("tram",),
+        available_now=False, trigger_interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    rows = decode_delay_topic(spark, f"{out}/topic/tram", "tram").collect()
+    # The watermark (200 - 60) has released the groups at 0 and 30 seconds.
+    assert sorted((int((r.event_ts - MIDNIGHT).total_seconds()), r.delay_s) for r in rows) == [(0, 0), (30, 30)]
