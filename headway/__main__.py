@@ -10,6 +10,7 @@ name of a job function in ``headway.plans`` (for example
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from headway.plans import delay_jobs, history_jobs, position_jobs, stream_jobs, timetable_jobs
@@ -37,12 +38,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="where to save the result (default: print it)")
     parser.add_argument("--format", default="parquet", help="output format when saving")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not saving")
+    parser.add_argument("--service-date", action="append", dest="service_dates",
+                        help="service day (YYYY-MM-DD) to anchor the timetable to; repeatable")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"headway-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    job = registry[args.job]
+    kwargs = {}
+    if args.service_dates:
+        if "service_dates" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not take service dates")
+        kwargs["service_dates"] = args.service_dates
+    result = job(spark, args.data_dir, **kwargs)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:

@@ -13,20 +13,21 @@ from headway.session import job_dir
 from headway.sources.positions import usable_pings
 
 
-def proximity_matches(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None) -> DataFrame:
-    calls = matching.prepare_calls(common.calls(spark, data_dir))
+def proximity_matches(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None,
+                      service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    calls = matching.prepare_calls(common.calls(spark, data_dir, service_dates))
     pings = usable_pings(decoded) if decoded is not None else common.pings(spark, data_dir)
     return matching.match_stop_proximity(pings, calls)
 
 
-def stop_proximity_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_proximity_matches(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """Every ping paired with every call of its vehicle at a stop within the box."""
     common.session(spark)
-    return proximity_matches(spark, data_dir).select(*matching.MATCH_COLUMNS)
+    return proximity_matches(spark, data_dir, service_dates=service_dates).select(*matching.MATCH_COLUMNS)
 
 
-def compute_vehicle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dl.delay_per_ping(proximity_matches(spark, data_dir))
+def compute_vehicle_delays(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    return dl.delay_per_ping(proximity_matches(spark, data_dir, service_dates=service_dates))
 
 
 def publish_delays(delays: DataFrame, topic_dir: str) -> None:
@@ -36,7 +37,7 @@ def publish_delays(delays: DataFrame, topic_dir: str) -> None:
      .write.mode("errorifexists").partitionBy("mode").json(topic_dir))
 
 
-def vehicle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_delays(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """The delay job: saves the timetable by mode, reads it back by column name, anchors
     it to the feed's service days, matches the feed, and saves the delays and their
     keyed JSON messages in one folder per mode (bus and tram outputs stay apart).
@@ -47,7 +48,7 @@ def vehicle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     common.session(spark)
     out = job_dir(spark, "vehicle-delays")
     tt.write_timetable(common.timetable(spark, data_dir), f"{out}/timetable")
-    calls = tt.anchor_calls(tt.read_timetable(spark, f"{out}/timetable"), common.FEED_SERVICE_DATES)
+    calls = tt.anchor_calls(tt.read_timetable(spark, f"{out}/timetable"), service_dates)
     matches = matching.match_stop_proximity(common.pings(spark, data_dir), matching.prepare_calls(calls))
     dl.delay_per_ping(matches).write.mode("errorifexists").partitionBy("mode").parquet(f"{out}/delays")
     saved = spark.read.parquet(f"{out}/delays").select(*dl.DELAY_KEY, "delay_s")
@@ -55,41 +56,41 @@ def vehicle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved
 
 
-def encode_delay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_delay_messages(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """Delay rows as keyed JSON messages in the store's wire format."""
     common.session(spark)
-    return dl.encode_delay_messages(compute_vehicle_delays(spark, data_dir))
+    return dl.encode_delay_messages(compute_vehicle_delays(spark, data_dir, service_dates))
 
 
-def best_delay_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_delay_per_stop(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """Best visit per vehicle, stop and line over the whole feed."""
     common.session(spark)
-    return dl.best_delay_per_stop(proximity_matches(spark, data_dir))
+    return dl.best_delay_per_stop(proximity_matches(spark, data_dir, service_dates=service_dates))
 
 
-def distance_at_planned_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_at_planned_time(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """Metres between each vehicle and its stop at the planned second of a call."""
     common.session(spark)
-    keyed = matching.prepare_planned_calls(common.calls(spark, data_dir))
+    keyed = matching.prepare_planned_calls(common.calls(spark, data_dir, service_dates))
     pairs = matching.match_planned_time(common.pings(spark, data_dir), keyed)
     return dl.with_distance(pairs).select(*dl.DISTANCE_COLUMNS)
 
 
-def unvisited_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def unvisited_stops(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """Timetabled stops where a reporting vehicle was never matched."""
     common.session(spark)
     decoded = common.decoded_once(spark, data_dir, "unvisited-stops")
     return dl.unvisited_stops(common.timetable(spark, data_dir), common.reporting_vehicles(decoded),
-                              proximity_matches(spark, data_dir, decoded))
+                              proximity_matches(spark, data_dir, decoded, service_dates))
 
 
-def punctual_stops_from_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+def punctual_stops_from_pings(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """The ten most punctual stops per mode, straight from the feed and the timetable answers."""
     common.session(spark)
     # A visit's smallest per-second delay under the cut equals its smallest
     # matched gap under the cut, so the per-second stage (and its shuffle)
     # is skipped: each visit's minimum is taken straight from the matches.
-    matches = proximity_matches(spark, data_dir)
+    matches = proximity_matches(spark, data_dir, service_dates=service_dates)
     plausible = (matches.where((F.col("deviation_s") < reports.OUTLIER_DELAY_S)
                                & (((F.col("mode") == "tram") & (F.col("line") < 100))
                                   | ((F.col("mode") == "bus") & (F.col("line") >= 100))))
@@ -98,9 +99,9 @@ def punctual_stops_from_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.most_punctual_stops(by_stop, 10)
 
 
-def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_daily_summary(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """Per vehicle and day: messages, matched seconds, stops and mean delay."""
     common.session(spark)
     decoded = common.decoded_once(spark, data_dir, "vehicle-daily-summary")
-    delays = dl.delay_per_ping(proximity_matches(spark, data_dir, decoded))
+    delays = dl.delay_per_ping(proximity_matches(spark, data_dir, decoded, service_dates))
     return dl.vehicle_daily_summary(decoded, delays)

@@ -89,10 +89,10 @@ def import_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tt.import_stage_counts(*common.import_inputs(spark, data_dir))
 
 
-def anchored_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timetable put on each service day of the position feed."""
+def anchored_calls(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    """The timetable put on each service day (by default the days the landed feed covers)."""
     common.session(spark)
-    return common.calls(spark, data_dir)
+    return common.calls(spark, data_dir, service_dates)
 
 
 def bad_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,3 +34,12 @@ def test_command_line_lists_the_jobs():
     names = set(jobs())
     assert {"punctual_stops_from_pings", "build_timetable", "stream_vehicle_delays", "avg_delay_by_hour"} <= names
     assert not names & {"history", "plausible", "proximity_matches", "run_delay_streams"}
+
+
+def test_jobs_take_their_service_days(spark, data_root):
+    from headway.plans import timetable_jobs
+
+    both = timetable_jobs.anchored_calls(spark, f"{data_root}/sf0.001")
+    one = timetable_jobs.anchored_calls(spark, f"{data_root}/sf0.001", service_dates=["2026-02-27"])
+    assert both.count() == 2 * one.count()
+    assert {str(r.service_date) for r in one.select("service_date").distinct().collect()} == {"2026-02-27"}
