@@ -1,6 +1,7 @@
 """Run one job from the command line and save (or show) its result.
 
     python -m headway JOB DATA_DIR [--out PATH] [--format parquet] [--show N]
+                                   [--service-date YYYY-MM-DD ...]
 
 Under spark-submit, pass this module's file as the application. JOB is the
 name of a job function in ``headway.plans`` (for example
