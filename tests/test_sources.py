@@ -49,3 +49,13 @@ def test_count_and_top_keys_group_missing_keys(spark):
     assert {r.key: r["count"] for r in counts.collect()} == {"a": 1, "b": 2, None: 2, "c": 1}
     top = [(r["rank"], r.key) for r in profiling.top_keys(counts, 3).collect()]
     assert top == [(1, None), (2, "b"), (3, "a")]
+
+
+def test_spread_only_splits_scans_with_too_few_partitions(spark):
+    from headway.session import spread
+
+    wide = spark.range(0, 1000, numPartitions=16)
+    assert spread(wide, 8) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_out = spread(narrow, 8)
+    assert spread_out.rdd.getNumPartitions() == 8 and spread_out.count() == 1000
