@@ -201,3 +201,15 @@ def test_delay_streams_run_continuously_from_a_saved_timetable(spark):
     rows = decode_delay_topic(spark, f"{out}/topic/tram", "tram").collect()
     # The watermark (200 - 60) has released the groups at 0 and 30 seconds.
     assert sorted((int((r.event_ts - MIDNIGHT).total_seconds()), r.delay_s) for r in rows) == [(0, 0), (30, 30)]
+
+
+def test_snapshot_and_store_equal_batch_delays_on_odd_rows(spark, data_root):
+    from compare import diff
+    from headway.plans.delay_jobs import compute_vehicle_delays
+    from headway.plans.stream_jobs import delay_snapshot, store_delays
+
+    data_dir = f"{data_root}/odd"
+    want = compute_vehicle_delays(spark, data_dir).collect()
+    for job in (delay_snapshot, store_delays):
+        extra, missing = diff(job(spark, data_dir).collect(), want)
+        assert not extra and not missing, (job.__name__, list(extra)[:2], list(missing)[:2])
