@@ -13,9 +13,9 @@ from headway.llm.tables import read_table
 
 FOLDS = 3
 # At most about this many labelled documents train the chain.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 15_000
 # Words that tell most about a category; the classifiers look at these only.
-WORDS_PER_CATEGORY = 200
+WORDS_PER_CATEGORY = 300
 LEAST_DOCUMENTS = 5
 RIDGE = 1.0
 CATEGORIES = ("low_quality", "toxic")
