@@ -60,14 +60,8 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     def text() -> str:
         return " ".join(entities.unescape("".join(parts)).split())
 
-    skip_to = None
-    for m in MARKUP.finditer(page):
+    while m := MARKUP.search(page, at):
         closing, name = m[1], (m[2] or "").lower()
-        if skip_to:
-            if not (closing and name == skip_to):
-                continue
-            skip_to, at = None, m.end()
-            continue
         parts.append(page[at:m.start()])
         at = m.end()
         if not name:
@@ -85,8 +79,9 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                     del stack[k:]
                     break
         elif name in UNREAD:
-            if not m[3].endswith("/"):
-                skip_to = name
+            if not m[3].endswith("/"):  # nothing up to its end tag is markup or text
+                end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
         elif name not in EMPTY:
             if name in CLOSES_PARAGRAPH and stack[-1][0] == "p" or name == stack[-1][0] in ("li", "dt", "dd", "tr", "td"):
                 stack.pop()
@@ -98,10 +93,9 @@ def blocks(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             else:
                 inner_header = name == "header" and article and not set(mark.split()[1:]) & SIDE_WORDS
                 stack.append((name, f"{path}/{mark}", outer_side or side and not inner_header, article))
-    if not skip_to:
-        parts.append(page[at:])
-        if block := text():
-            yield stack[-1][1], stack[-1][2], stack[-1][3], block
+    parts.append(page[at:])
+    if block := text():
+        yield stack[-1][1], stack[-1][2], stack[-1][3], block
 
 
 def _number(value: str) -> int:
