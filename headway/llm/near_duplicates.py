@@ -19,7 +19,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 # Texts of a bucket that all others of the bucket are compared with.
-CENTRES = 3
+CENTRES = 1
 # Pairs whose signatures agree less are not read in full; four standard errors below SIMILARITY.
 LEAST_AGREEMENT = 0.64
 BATCH = 512
@@ -188,6 +188,17 @@ def _candidates(signatures: DataFrame, folder: str) -> DataFrame:
             .distinct())
 
 
+def _verified(pairs: DataFrame, docs: DataFrame, text: str, similarity: float) -> DataFrame:
+    """The pairs of texts that are similar when compared in full."""
+    wanted = pairs.select(F.explode(F.array("node", "other")).alias("text_key")).distinct()
+    key, alike = F.arrow_udf(_text_keys, "binary"), F.arrow_udf(_similarity, "double")
+    texts = (docs.select(key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
+             .join(wanted, "text_key").dropDuplicates(["text_key"]))
+    for side in ("node", "other"):
+        pairs = pairs.join(texts.toDF(side, f"{side}_text"), side)
+    return pairs.where(alike("node_text", "other_text") >= similarity).select("node", "other")
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: its id, ``text_key``, ``class_id`` and ``class_size``.
@@ -214,18 +225,24 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     for side in ("node", "other"):
         pairs = pairs.join(sketches.toDF(side, f"{side}_sketch"), side)
     agreement = F.arrow_udf(_agreement, "double")
-    pairs.where(agreement("node_sketch", "other_sketch") >= LEAST_AGREEMENT - (SIMILARITY - similarity)) \
-        .select("node", "other").write.parquet(f"{folder}/pairs")
+    (pairs.select("node", "other", agreement("node_sketch", "other_sketch").alias("agreement"))
+     .where(F.col("agreement") >= LEAST_AGREEMENT - (SIMILARITY - similarity)).write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
 
-    wanted = pairs.select(F.explode(F.array("node", "other")).alias("text_key")).distinct()
-    key = F.arrow_udf(_text_keys, "binary")
-    texts = (docs.select(key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
-             .join(wanted, "text_key").dropDuplicates(["text_key"]))
+    # First each text with the one it agrees with most, then the pairs that still join two classes.
+    best = (pairs.select(F.explode(F.array("node", "other")).alias("text_key"), "agreement",
+                         F.struct("node", "other").alias("pair"))
+            .groupBy("text_key").agg(F.max_by("pair", F.struct("agreement", "pair")).alias("pair"))
+            .select("pair.*").distinct())
+    _verified(best, docs, text, similarity).write.parquet(f"{folder}/links/first")
+    links = spark.read.parquet(f"{folder}/links/first")
+    classes = connected_components(links)
+    rest = pairs.select("node", "other").join(best, ["node", "other"], "left_anti")
     for side in ("node", "other"):
-        pairs = pairs.join(texts.toDF(side, f"{side}_text"), side)
-    alike = F.arrow_udf(_similarity, "double")
-    links = pairs.where(alike("node_text", "other_text") >= similarity).select("node", "other")
+        rest = (rest.join(classes.toDF(side, f"{side}_class"), side, "left")
+                .withColumn(f"{side}_class", F.coalesce(f"{side}_class", side)))
+    rest = rest.where(F.col("node_class") != F.col("other_class")).select("node", "other")
+    links = links.unionByName(_verified(rest, docs, text, similarity))
 
     classes = connected_components(links).withColumnRenamed("node", "text_key")
     members = (signatures.select("doc", "text_key", (F.size("buckets") == 0).alias("blank"))
