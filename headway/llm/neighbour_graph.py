@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from headway.llm.tables import read_table
 from headway.session import job_dir
 
-NEIGHBOURS = 40
-FIRST_ROUNDS = 5
+NEIGHBOURS = 24
+FIRST_ROUNDS = 4
 SLAB = 512
-ROUNDS = 3
+ROUNDS = 2
 # Best new neighbours that one meeting of neighbours proposes to each of them.
-PROPOSALS = 6
+PROPOSALS = 3
 BEAM = 100
 STEPS = 4
 EXPANDED = 30
@@ -84,7 +84,9 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def neighbour_graph(nodes: DataFrame, folder: str) -> DataFrame:
-    """Edges (node, other, score) to about NEIGHBOURS nearest nodes of each of ``nodes`` (vec_id, v).
+    """Edges (node, other, score) between each of ``nodes`` (vec_id, v) and about NEIGHBOURS nearest ones.
+
+    The same number of edges leads back from a node to those that name it.
 
     The first edges come from slabs: rows in the order of a random projection,
     compared within runs of SLAB rows. Then NN-descent joins each node's
@@ -113,7 +115,9 @@ def neighbour_graph(nodes: DataFrame, folder: str) -> DataFrame:
         _best(edges.distinct(), NEIGHBOURS).write.parquet(f"{folder}/edges-{turn}")
         edges = spark.read.parquet(f"{folder}/edges-{turn}")
         if turn == ROUNDS:
-            return edges
+            named_by = _best(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"), NEIGHBOURS)
+            edges.unionByName(named_by).distinct().write.parquet(f"{folder}/graph")
+            return spark.read.parquet(f"{folder}/graph")
         # Nodes that many others name meet a sample of them; the others reach them from their own side.
         named_by = _best(edges.select(F.col("other").alias("node"), F.col("node").alias("other"),
                                       F.xxhash64("node", "other", F.lit(turn)).alias("score")), NEIGHBOURS)
