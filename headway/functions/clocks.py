@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLOCK_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
+CLOCK_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])\z"
+
+# 1 January of the year 10000.
+LAST_SECOND = 253_402_300_800
 
 
 def is_well_formed_clock(clock: Column) -> Column:
@@ -28,9 +31,13 @@ def clock_seconds(clock: Column) -> Column:
 
 
 def anchor_clock(service_date: Column, clock: Column) -> Column:
-    """Timestamp of a clock on a service date: its midnight plus the clock's seconds."""
+    """Timestamp of a clock on a service date: its midnight plus the clock's seconds.
+
+    Null for hours so large that no timestamp can hold the sum.
+    """
     midnight = F.unix_date(service_date).cast("bigint") * 86400
-    return F.timestamp_seconds(F.try_add(midnight, clock_seconds(clock)))
+    moment = F.try_add(midnight, clock_seconds(clock))
+    return F.timestamp_seconds(F.when(moment < LAST_SECOND, moment))
 
 
 def epoch_seconds(ts: Column) -> Column:

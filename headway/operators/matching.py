@@ -11,12 +11,14 @@ the exact box test runs on the few candidates that share a cell.
 Planned time: a ping pairs with the calls of its vehicle planned for the
 same second, wherever the vehicle is.
 
-The calls side is bounded by the size of the network, not by the feed, and
-is broadcast when a row count proves it small enough. Otherwise the join key
-gains a salt: each ping picks one bucket from its message identity (re-sent
-positions are new messages, so a vehicle flooding the feed from one stop
-spreads over every bucket), the calls are copied into all buckets and kept
-partitioned on the salted key, so only the pings are shuffled.
+Calls are grouped before they meet the feed: one row per vehicle, stop, line
+and position, with the planned times in a list. A ping so meets one row per
+stop however many service days the calls cover, and takes its smallest gap
+from the list. Only :func:`match_stop_proximity` makes a row per ping and call.
+
+No join carries a hint: Spark sends the grouped calls to every task when they
+are small enough, and splits the pings of a vehicle that floods the feed from
+one stop when it shuffles.
 """
 
 from __future__ import annotations
@@ -26,18 +28,9 @@ from pyspark.sql import functions as F
 
 from headway.functions.clocks import deviation_seconds, event_second
 from headway.functions.geo import STOP_TOLERANCE_DEG, box_cells, point_cell, within_box
-from headway.session import bounded_broadcast
-
-# Largest number of (replicated) calls sent to every task instead of shuffled.
-BROADCAST_CALLS_MAX_ROWS = 2_000_000
-# When calls are shuffled instead, each join key is split over this many salt
-# buckets: pings pick one bucket from their own values, calls are copied into
-# every bucket, so one vehicle waiting at one stop spreads over that many tasks.
-SHUFFLE_SALT_BUCKETS = 16
 
 PROXIMITY_KEY = ["mode", "vehicle_id", "cell_lat", "cell_lon"]
-# Columns that tell one landed message from another.
-MESSAGE_IDENTITY = ("kafka_partition", "kafka_offset")
+STOP_OF_CALL = ["mode", "vehicle_id", "stop_name", "stop_id", "line", "stop_lat", "stop_lon"]
 MATCH_COLUMNS = ["mode", "vehicle_id", "stop_name", "stop_id", "line", "event_ts", "planned_ts", "deviation_s"]
 
 
@@ -54,62 +47,55 @@ def pings_by_cell(pings: DataFrame, tolerance: float = STOP_TOLERANCE_DEG) -> Da
             .withColumn("cell_lon", point_cell(F.col("lon"), tolerance)))
 
 
-def prepare_calls(calls: DataFrame, tolerance: float = STOP_TOLERANCE_DEG,
-                  broadcast_max_rows: int = BROADCAST_CALLS_MAX_ROWS,
-                  salt_buckets: int = SHUFFLE_SALT_BUCKETS) -> DataFrame:
-    """Calls keyed by cell: broadcast when a count proves them small, otherwise copied
-    into ``salt_buckets`` salt buckets for a skew-proof shuffle join."""
-    keyed = calls_by_cell(calls.select("mode", "vehicle_id", "stop_name", "stop_id", "line",
-                                       "stop_lat", "stop_lon", "planned_ts"), tolerance)
-    keyed, broadcast = bounded_broadcast(keyed, broadcast_max_rows)
-    if broadcast:
-        return keyed
-    keyed.unpersist()
-    key = list(PROXIMITY_KEY)
-    if salt_buckets > 1:
-        keyed = keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        key.append("salt")
-    # Partitioned on the join key once and kept: every join (and every micro-batch
-    # of a stream) reuses this layout and shuffles only the pings.
-    return keyed.repartition(*key).persist()
-
-
-def match_stop_proximity(pings: DataFrame, keyed_calls: DataFrame,
-                         tolerance: float = STOP_TOLERANCE_DEG, float32_ping_epoch: bool = False,
-                         salt_buckets: int = SHUFFLE_SALT_BUCKETS) -> DataFrame:
-    """Every (ping, call) pair of one vehicle within the stop box, with the time gap.
+def prepare_calls(calls: DataFrame, tolerance: float = STOP_TOLERANCE_DEG) -> DataFrame:
+    """Calls grouped by vehicle, stop, line and position, keyed by grid cell."""
+    grouped = calls.groupBy(*STOP_OF_CALL).agg(F.collect_list("planned_ts").alias("planned"))
+    return calls_by_cell(grouped, tolerance)
+
+
+def saved(prepared: DataFrame, path: str) -> DataFrame:
+    """Write prepared calls under ``path`` once and read them back.
+
+    Streams join every micro-batch to them, and would otherwise build the
+    timetable again each time.
+    """
+    prepared.write.mode("overwrite").parquet(path)
+    return prepared.sparkSession.read.parquet(path)
+
+
+def _at_stop(pings: DataFrame, prepared_calls: DataFrame, tolerance: float) -> DataFrame:
+    """Pings with each grouped stop of their vehicle whose box they are in."""
+    return (pings_by_cell(pings, tolerance).join(prepared_calls, PROXIMITY_KEY)
+            .where(within_box(F.col("lat"), F.col("lon"), F.col("stop_lat"), F.col("stop_lon"), tolerance)))
+
+
+def match_nearest_call(pings: DataFrame, prepared_calls: DataFrame, tolerance: float = STOP_TOLERANCE_DEG,
+                       float32_ping_epoch: bool = False) -> DataFrame:
+    """Each ping at a stop of its vehicle, with the gap to the nearest planned call there.
 
     ``pings`` are usable pings (mode, vehicle_id, lat, lon, event_ts);
-    ``keyed_calls`` come from :func:`prepare_calls` (with the same
-    ``salt_buckets``). Repeated pings or calls give repeated pairs.
+    ``prepared_calls`` come from :func:`prepare_calls`.
+    """
+    gaps = F.transform("planned", lambda t: deviation_seconds(F.col("event_ts"), t, float32_ping_epoch))
+    return _at_stop(pings, prepared_calls, tolerance).select(
+        "mode", "vehicle_id", "stop_name", "stop_id", "line", "event_ts", F.array_min(gaps).alias("deviation_s"))
+
+
+def match_stop_proximity(pings: DataFrame, prepared_calls: DataFrame, tolerance: float = STOP_TOLERANCE_DEG,
+                         float32_ping_epoch: bool = False) -> DataFrame:
+    """Every (ping, call) pair of one vehicle within the stop box, with the time gap.
+
+    Repeated pings or calls give repeated pairs.
     """
-    keyed_pings = pings_by_cell(pings, tolerance)
-    key = PROXIMITY_KEY
-    if "salt" in keyed_calls.columns:
-        # Calls were copied into every bucket; each ping joins the one bucket its
-        # message identity picks (broker coordinates when known).
-        identity = [c for c in MESSAGE_IDENTITY if c in pings.columns] + ["event_ts", "lat", "lon"]
-        keyed_pings = keyed_pings.withColumn(
-            "salt", F.pmod(F.xxhash64(*identity), F.lit(salt_buckets)).cast("int"))
-        key = PROXIMITY_KEY + ["salt"]
-    joined = keyed_pings.join(keyed_calls, key, "inner")
-    return (joined
-            .where(within_box(F.col("lat"), F.col("lon"), F.col("stop_lat"), F.col("stop_lon"), tolerance))
+    return (_at_stop(pings, prepared_calls, tolerance).withColumn("planned_ts", F.explode("planned"))
             .select("mode", "vehicle_id", "stop_name", "stop_id", "line", "event_ts", "planned_ts",
                     deviation_seconds(F.col("event_ts"), F.col("planned_ts"), float32_ping_epoch)
                     .alias("deviation_s")))
 
 
-def prepare_planned_calls(calls: DataFrame, broadcast_max_rows: int = BROADCAST_CALLS_MAX_ROWS) -> DataFrame:
-    """Calls keyed by vehicle and planned second, hinted for broadcast when provably small.
-
-    A shuffle join on this key needs no salt: the planned second spreads one
-    vehicle's pings over many keys.
-    """
-    keyed = calls.select("mode", "vehicle_id", "stop_name", "stop_id", "line", "stop_lat", "stop_lon",
-                         F.col("planned_ts"))
-    keyed, _ = bounded_broadcast(keyed, broadcast_max_rows)
-    return keyed
+def prepare_planned_calls(calls: DataFrame) -> DataFrame:
+    """Calls by vehicle and planned second, which spreads one vehicle's pings over many keys."""
+    return calls.select(*STOP_OF_CALL, "planned_ts")
 
 
 def match_planned_time(pings: DataFrame, keyed_calls: DataFrame) -> DataFrame:

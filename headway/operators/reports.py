@@ -111,7 +111,7 @@ def avg_delay_by_instant(plausible: DataFrame) -> DataFrame:
     return (plausible.where(F.col("event_ts").isNotNull())
             .groupBy("mode", "event_ts")
             .agg(F.avg("delay_s").alias("avg_delay_s"), F.count(F.lit(1)).alias("records"))
-            .orderBy("mode", "event_ts"))
+            .orderBy("event_ts", "mode"))
 
 
 def delays_with_hour(plausible: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def delays_with_hour(plausible: DataFrame) -> DataFrame:
 def avg_delay_by_hour(plausible: DataFrame) -> DataFrame:
     hourly = delays_with_hour(plausible).where(F.col("hour").isNotNull())
     return (avg_best_delay(hourly, ["mode", "hour"], ["hour"], visits=False)
-            .orderBy("mode", "hour"))
+            .orderBy("hour", "mode"))
 
 
 def line_hour_punctuality(plausible: DataFrame) -> DataFrame:

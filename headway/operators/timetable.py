@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,13 +98,18 @@ def _coords_ok(df: DataFrame):
     return located("stop_lat_text") & located("stop_lon_text")
 
 
+def decimal_number(text: Column) -> Column:
+    """A number written in digits; null for anything else, such as ``NaN`` or ``52.1d``."""
+    return F.when(F.trim(text).rlike(r"^[-+]?[0-9]*[.]?[0-9]+([eE][-+]?[0-9]+)?\z"), text.try_cast("double"))
+
+
 def with_timetable_columns(joined: DataFrame, bus_from: int = BUS_LINE_FROM) -> DataFrame:
     """Adds the typed timetable columns; unreadable values become null, never an error."""
-    line = F.when(F.col("line_label").rlike("^[0-9]+$"), F.col("line_label").try_cast("bigint"))
+    line = F.when(F.col("line_label").rlike(r"^[0-9]+\z"), F.col("line_label").try_cast("bigint"))
     return (joined
             .withColumn("line", line)
-            .withColumn("stop_lat", F.col("stop_lat_text").try_cast("double"))
-            .withColumn("stop_lon", F.col("stop_lon_text").try_cast("double"))
+            .withColumn("stop_lat", decimal_number(F.col("stop_lat_text")))
+            .withColumn("stop_lon", decimal_number(F.col("stop_lon_text")))
             .withColumn("vehicle_id", composite_id(F.col("line_label"), F.col("brigade")))
             .withColumn("stop_id", composite_id(F.col("stop_group"), F.col("stop_post")))
             .withColumn("mode", mode_of_line(F.col("line"), bus_from)))

@@ -13,21 +13,23 @@ from headway.session import job_dir
 from headway.sources.positions import usable_pings
 
 
-def proximity_matches(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None,
-                      service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+def nearest_calls(spark: SparkSession, data_dir: str, decoded: DataFrame | None = None,
+                  service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    """Each ping at a stop of its vehicle, with the gap to the nearest planned call there."""
     calls = matching.prepare_calls(common.calls(spark, data_dir, service_dates))
     pings = usable_pings(decoded) if decoded is not None else common.pings(spark, data_dir)
-    return matching.match_stop_proximity(pings, calls)
+    return matching.match_nearest_call(pings, calls)
 
 
 def stop_proximity_matches(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """Every ping paired with every call of its vehicle at a stop within the box."""
     common.session(spark)
-    return proximity_matches(spark, data_dir, service_dates=service_dates).select(*matching.MATCH_COLUMNS)
+    calls = matching.prepare_calls(common.calls(spark, data_dir, service_dates))
+    return matching.match_stop_proximity(common.pings(spark, data_dir), calls).select(*matching.MATCH_COLUMNS)
 
 
 def compute_vehicle_delays(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
-    return dl.delay_per_ping(proximity_matches(spark, data_dir, service_dates=service_dates))
+    return dl.delay_per_ping(nearest_calls(spark, data_dir, service_dates=service_dates))
 
 
 def publish_delays(delays: DataFrame, topic_dir: str) -> None:
@@ -49,7 +51,7 @@ def vehicle_delays(spark: SparkSession, data_dir: str, service_dates=common.FEED
     out = job_dir(spark, "vehicle-delays")
     tt.write_timetable(common.timetable(spark, data_dir), f"{out}/timetable")
     calls = tt.anchor_calls(tt.read_timetable(spark, f"{out}/timetable"), service_dates)
-    matches = matching.match_stop_proximity(common.pings(spark, data_dir), matching.prepare_calls(calls))
+    matches = matching.match_nearest_call(common.pings(spark, data_dir), matching.prepare_calls(calls))
     dl.delay_per_ping(matches).write.mode("errorifexists").partitionBy("mode").parquet(f"{out}/delays")
     saved = spark.read.parquet(f"{out}/delays").select(*dl.DELAY_KEY, "delay_s")
     publish_delays(saved, f"{out}/delay_topic")
@@ -65,7 +67,7 @@ def encode_delay_messages(spark: SparkSession, data_dir: str, service_dates=comm
 def best_delay_per_stop(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """Best visit per vehicle, stop and line over the whole feed."""
     common.session(spark)
-    return dl.best_delay_per_stop(proximity_matches(spark, data_dir, service_dates=service_dates))
+    return dl.best_delay_per_stop(nearest_calls(spark, data_dir, service_dates=service_dates))
 
 
 def distance_at_planned_time(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
@@ -81,7 +83,7 @@ def unvisited_stops(spark: SparkSession, data_dir: str, service_dates=common.FEE
     common.session(spark)
     decoded = common.decoded_once(spark, data_dir, "unvisited-stops")
     return dl.unvisited_stops(common.timetable(spark, data_dir), common.reporting_vehicles(decoded),
-                              proximity_matches(spark, data_dir, decoded, service_dates))
+                              nearest_calls(spark, data_dir, decoded, service_dates))
 
 
 def punctual_stops_from_pings(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
@@ -90,7 +92,7 @@ def punctual_stops_from_pings(spark: SparkSession, data_dir: str, service_dates=
     # A visit's smallest per-second delay under the cut equals its smallest
     # matched gap under the cut, so the per-second stage (and its shuffle)
     # is skipped: each visit's minimum is taken straight from the matches.
-    matches = proximity_matches(spark, data_dir, service_dates=service_dates)
+    matches = nearest_calls(spark, data_dir, service_dates=service_dates)
     plausible = (matches.where((F.col("deviation_s") < reports.OUTLIER_DELAY_S)
                                & (((F.col("mode") == "tram") & (F.col("line") < 100))
                                   | ((F.col("mode") == "bus") & (F.col("line") >= 100))))
@@ -103,5 +105,5 @@ def vehicle_daily_summary(spark: SparkSession, data_dir: str, service_dates=comm
     """Per vehicle and day: messages, matched seconds, stops and mean delay."""
     common.session(spark)
     decoded = common.decoded_once(spark, data_dir, "vehicle-daily-summary")
-    delays = dl.delay_per_ping(proximity_matches(spark, data_dir, decoded, service_dates))
+    delays = dl.delay_per_ping(nearest_calls(spark, data_dir, decoded, service_dates))
     return dl.vehicle_daily_summary(decoded, delays)

@@ -35,8 +35,7 @@ def _keyed_calls(spark: SparkSession, data_dir: str, mode: str | None = None) ->
     calls = common.calls(spark, data_dir)
     if mode is not None:
         calls = calls.where(F.col("mode") == mode)
-    # Static side of every micro-batch: computed once, kept in memory.
-    return matching.prepare_calls(calls.cache())
+    return matching.saved(matching.prepare_calls(calls), f"{job_dir(spark, 'prepared-calls')}/calls")
 
 
 def _replay(spark: SparkSession, data_dir: str, out: str, slice_seconds: int) -> tuple[ArrivalReplay, DataFrame]:
@@ -201,7 +200,8 @@ def stream_distance_at_planned_time(spark: SparkSession, data_dir: str) -> DataF
     common.session(spark)
     out = job_dir(spark, "stream-distance")
     replay, stream = _replay(spark, data_dir, out, DEFAULT_SLICE_SECONDS)
-    keyed = matching.prepare_planned_calls(common.calls(spark, data_dir).cache())
+    keyed = matching.saved(matching.prepare_planned_calls(common.calls(spark, data_dir)),
+                           f"{job_dir(spark, 'prepared-calls')}/calls")
     pairs = jobs.distances(stream, keyed)
 
     def start():

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from headway.functions.clocks import event_second
 from headway.operators import delays as dl
 from headway.operators import matching, profiling
+from headway.session import job_dir
 from headway.sources.positions import decode_positions, usable_pings
 
 # Allowed lateness of a matched ping behind the newest matched ping of its mode.
@@ -26,7 +27,7 @@ def matched_pings(messages: DataFrame, keyed_calls: DataFrame, mode: str | None
     pings = usable_pings(decode_positions(messages))
     if mode is not None:
         pings = pings.where(F.col("mode") == mode)
-    return matching.match_stop_proximity(pings, keyed_calls)
+    return matching.match_nearest_call(pings, keyed_calls)
 
 
 def final_delays(matches: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -70,11 +71,11 @@ def token_counts(messages: DataFrame) -> DataFrame:
 
 def mode_calls(spark, timetable_path: str, service_dates, mode: str):
     """One mode's calls read by column name from a saved timetable, anchored to the
-    service dates and prepared for the proximity match (kept in memory)."""
+    service dates and prepared for the proximity match."""
     from headway.operators import timetable as tt
 
     calls = tt.anchor_calls(tt.read_timetable(spark, timetable_path, mode), service_dates)
-    return matching.prepare_calls(calls.cache())
+    return matching.saved(matching.prepare_calls(calls), f"{job_dir(spark, 'prepared-calls')}/{mode}")
 
 
 # Delay topic of each mode on a broker.

@@ -106,3 +106,14 @@ def test_tokens_keep_empty_pieces(spark):
 
 def test_envelope_schema_is_declared():
     assert ENVELOPE.simpleString().startswith("struct<result:array<struct<values:array")
+
+
+def test_odd_numbers_and_clocks_become_null(spark):
+    from headway.functions.clocks import anchor_clock
+    from headway.operators.timetable import decimal_number
+
+    rows = spark.createDataFrame([("52.1",), ("-0.5",), ("52.1d",), ("NaN",), ("null",), (None,)], "t string")
+    assert [r[0] for r in rows.select(decimal_number(F.col("t"))).collect()] == [52.1, -0.5, None, None, None, None]
+    clocks = spark.createDataFrame([("99999999999999:00:00",), ("10:00:00\n",), ("25:00:00",)], "c string")
+    got = [r[0] for r in clocks.select(anchor_clock(F.lit("2026-02-27").cast("date"), F.col("c"))).collect()]
+    assert got[:2] == [None, None] and str(got[2]) == "2026-02-28 01:00:00"

@@ -56,41 +56,32 @@ def test_proximity_plan_is_an_equi_join_without_python(spark):
 
 @settings(max_examples=4, deadline=None)
 @given(st.integers(min_value=0, max_value=10_000))
-def test_salted_shuffle_join_equals_brute_force(spark, seed):
+def test_nearest_call_equals_the_smallest_gap_of_all_pairs(spark, seed):
     rnd = random.Random(seed)
     base = dt.datetime(2026, 2, 27, 8, 0, 0)
-    stops = [(52.2 + rnd.randint(0, 40) * 0.00003, 21.0 + rnd.randint(0, 40) * 0.00003) for _ in range(5)]
-    calls = [("tram", "1/1", "S", f"{i}/01", 1, la, lo, base + dt.timedelta(minutes=i)) for i, (la, lo) in enumerate(stops)]
-    # One vehicle sending most of the pings from one stop, as a hot key.
-    pings = [("tram", "1/1", stops[0][0] + rnd.choice([0, 0.00002, 0.00006]), stops[0][1],
-              base + dt.timedelta(seconds=i)) for i in range(80)]
-    keyed = matching.prepare_calls(spark.createDataFrame(calls, CALLS), broadcast_max_rows=1, salt_buckets=4)
-    assert "salt" in keyed.columns
-    got = matching.match_stop_proximity(spark.createDataFrame(pings, PINGS), keyed, salt_buckets=4)
-    rows = sorted((r.vehicle_id, r.stop_id, r.event_ts, r.planned_ts) for r in got.collect())
-    assert rows == brute_force(pings, calls)
-
-
-def test_salt_spreads_resent_positions(spark):
-    base = dt.datetime(2026, 2, 27, 8, 0, 0)
-    calls = [("tram", "1/1", "S", "1/01", 1, 52.2, 21.0, base)]
-    # The same position re-sent under 64 broker offsets, as a waiting vehicle does.
-    pings = spark.createDataFrame([("tram", "1/1", 52.2, 21.0, base, 0, i) for i in range(64)],
-                                  PINGS + ", kafka_partition int, kafka_offset long")
-    keyed = matching.prepare_calls(spark.createDataFrame(calls, CALLS), broadcast_max_rows=0, salt_buckets=8)
-    got = matching.match_stop_proximity(pings, keyed, salt_buckets=8)
-    assert got.count() == 64
-    salts = (matching.pings_by_cell(pings)
-             .select(F.pmod(F.xxhash64(*matching.MESSAGE_IDENTITY, "event_ts", "lat", "lon"), F.lit(8)).alias("s"))
-             .distinct().count())
-    assert salts >= 6
-
-
-def test_large_call_side_is_not_broadcast(spark):
-    calls = spark.range(50).select(F.lit("tram").alias("mode"), F.lit("1/1").alias("vehicle_id"),
-                                   F.lit("S").alias("stop_name"), F.lit("1/01").alias("stop_id"),
-                                   F.lit(1).cast("bigint").alias("line"), (F.lit(52.2) + F.col("id") * 0.01).alias("stop_lat"),
-                                   F.lit(21.0).alias("stop_lon"), F.current_timestamp().alias("planned_ts"))
-    pings = spark.createDataFrame([("tram", "1/1", 52.2, 21.0, dt.datetime(2026, 2, 27))], PINGS)
-    keyed = matching.prepare_calls(calls, broadcast_max_rows=10)
-    assert matching.match_stop_proximity(pings, keyed).count() == 1
+    calls = [("tram", "1/1", "S", f"{i % 3}/01", 1, 52.2 + i % 3 * 0.00003, 21.0,
+              base + dt.timedelta(seconds=rnd.randint(0, 5000))) for i in range(30)]
+    pings = [("tram", "1/1", 52.2 + rnd.choice([0, 0.00002, 0.00006]), 21.0, base + dt.timedelta(seconds=97 * i))
+             for i in range(40)]
+    prepared = matching.prepare_calls(spark.createDataFrame(calls, CALLS))
+    got = matching.match_nearest_call(spark.createDataFrame(pings, PINGS), prepared)
+    gaps = {}
+    for _, stop, event, planned in brute_force(pings, calls):
+        gap = abs((event - planned).total_seconds())
+        gaps[stop, event] = min(gap, gaps.get((stop, event), gap))
+    assert {(r.stop_id, r.event_ts): r.deviation_s for r in got.collect()} == gaps
+    assert got.count() == len(gaps)
+
+
+def test_results_follow_a_changed_table_within_one_session(spark, data_root, tmp_path):
+    """No frame may keep an old copy of the landed answers."""
+    from headway.plans import delay_jobs
+
+    for name in ("stop_responses", "line_responses", "departure_responses", "ping_messages"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = delay_jobs.best_delay_per_stop(spark, str(tmp_path)).count()
+    answers = spark.read.parquet(f"{data_root}/sf0.001/departure_responses.parquet")
+    answers.limit(0).write.mode("overwrite").parquet(f"{tmp_path}/departure_responses.parquet")
+    after = delay_jobs.best_delay_per_stop(spark, str(tmp_path)).count()
+    assert before > 0 and after == 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0

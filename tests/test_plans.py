@@ -46,9 +46,9 @@ def test_scans_read_only_needed_columns(spark, data_root):
 
 def test_timelines_are_ordered(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    instants = [(r.mode, r.event_ts) for r in history_jobs.avg_delay_by_instant(spark, data_dir).collect()]
+    instants = [(r.event_ts, r.mode) for r in history_jobs.avg_delay_by_instant(spark, data_dir).collect()]
     assert instants == sorted(instants)
-    hours = [(r.mode, r.hour) for r in history_jobs.avg_delay_by_hour(spark, data_dir).collect()]
+    hours = [(r.hour, r.mode) for r in history_jobs.avg_delay_by_hour(spark, data_dir).collect()]
     assert hours == sorted(hours)
 
 

@@ -51,11 +51,14 @@ def test_count_and_top_keys_group_missing_keys(spark):
     assert top == [(1, None), (2, "b"), (3, "a")]
 
 
-def test_spread_only_splits_scans_with_too_few_partitions(spark):
-    from headway.session import spread
-
-    wide = spark.range(0, 1000, numPartitions=16)
-    assert spread(wide, 8) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow, 8)
-    assert spread_out.rdd.getNumPartitions() == 8 and spread_out.count() == 1000
+def test_scans_are_dealt_out_only_on_request(spark, tmp_path):
+    from headway.sources import tables
+
+    spark.range(0, 1000, numPartitions=1).write.parquet(f"{tmp_path}/t.parquet")
+    assert "Exchange" not in tables.read_table(spark, str(tmp_path), "t")._jdf.queryExecution().toString()
+    spark.conf.set(tables.SCAN_PARTITIONS, "8")
+    try:
+        dealt = tables.read_table(spark, str(tmp_path), "t")
+        assert dealt.rdd.getNumPartitions() == 8 and dealt.count() == 1000
+    finally:
+        spark.conf.unset(tables.SCAN_PARTITIONS)
