@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from headway.llm.tables import read_table
 
 MARK = "▁"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
+# Texts worked on at a time, which bounds the memory of a task.
+BATCH = 200
 
 
 def default_model() -> str:
@@ -169,7 +171,9 @@ def encode_pieces(text: Column, model: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield load_model(path).encode(texts.to_pylist())
+            model = load_model(path)
+            yield pa.concat_arrays([model.encode(texts[a:a + BATCH].to_pylist())
+                                    for a in range(0, len(texts), BATCH)] or [model.encode([])])
 
     return encode(text)
 
