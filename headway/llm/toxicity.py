@@ -76,7 +76,10 @@ def _fit(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     for _ in range(25):
         p = _probabilities(inputs, weights)
         slope = inputs.T @ (p - labels) + penalty * weights
-        curve = inputs.T @ (inputs * (p * (1 - p))[:, None]) + np.diag(penalty)
+        curve = np.diag(penalty)
+        for a in range(0, len(inputs), 1024):  # some rows at a time, to bound memory
+            part = inputs[a:a + 1024]
+            curve += part.T @ (part * (p[a:a + 1024] * (1 - p[a:a + 1024]))[:, None])
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-4:
@@ -126,7 +129,7 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...], text: str = "tex
     rows = sample.select(*categories, "fold", _present(F.col("words"), vocabulary).alias("words")).toPandas()
 
     place = {w: i + 1 for i, w in enumerate(vocabulary)}
-    inputs = np.zeros((len(rows), len(vocabulary) + 1))
+    inputs = np.zeros((len(rows), len(vocabulary) + 1), dtype=np.float32)
     inputs[:, 0] = 1
     for i, words in enumerate(rows["words"]):
         inputs[i, [place[w] for w in words]] = 1
@@ -140,7 +143,7 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...], text: str = "tex
         outside = np.zeros(len(rows))
         for k in range(folds):
             outside[fold == k] = _probabilities(inputs[fold == k], _fit(inputs[fold != k], labels[fold != k]))
-        inputs = np.column_stack([inputs, outside])
+        inputs = np.column_stack([inputs, outside.astype(np.float32)])
     return ToxicityChain(models)
 
 
