@@ -236,11 +236,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
             .select("pair.*").distinct())
     _verified(best, docs, text, similarity).write.parquet(f"{folder}/links/first")
     links = spark.read.parquet(f"{folder}/links/first")
-    classes = connected_components(links)
+    classes = _hubs(links)
     rest = pairs.select("node", "other").join(best, ["node", "other"], "left_anti")
     for side in ("node", "other"):
         rest = (rest.join(classes.toDF(side, f"{side}_class"), side, "left")
-                .withColumn(f"{side}_class", F.coalesce(f"{side}_class", side)))
+                .withColumn(f"{side}_class", F.coalesce(f"{side}_class", side)))  # equal only if joined
     rest = rest.where(F.col("node_class") != F.col("other_class")).select("node", "other")
     links = links.unionByName(_verified(rest, docs, text, similarity))
 
@@ -256,6 +256,14 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.when(F.col("blank"), F.lit(1)).otherwise(F.col("class_size")).alias("class_size"))
 
 
+def _hubs(links: DataFrame) -> DataFrame:
+    """For each linked text the lowest text within two steps; texts with the same one are joined."""
+    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    lowest = both.groupBy("node").agg(F.min("other").alias("low")).select(
+        F.col("node").alias("other"), F.least("node", "low").alias("low"))
+    return both.join(lowest, "other").groupBy("node").agg(F.min("low").alias("component"))
+
+
 def _text_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         yield pa.array([xxhash.xxh3_128_digest((t or "").encode()) for t in texts.to_pylist()], pa.binary())
