@@ -156,3 +156,12 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(0 < r.p_toxic < 0.5 for r in odd)
     empty = toxicity.fit_chain(table.limit(0), ("rude", "toxic"))
     assert empty.predict(table.limit(1)).first().p_toxic == 0.5
+
+
+def test_components_of_chains_and_stars(spark):
+    from headway.llm.components import connected_components
+
+    links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(205, 201), (205, 203), (201, 202)]
+    random.Random(1).shuffle(links)
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "node long, other long")).collect()}
+    assert got == {**{i: 0 for i in range(1, 61)}, **{i: 100 for i in range(101, 130)}, 202: 201, 203: 201, 205: 201}
