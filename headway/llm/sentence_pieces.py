@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from headway.llm.tables import read_table
 
 MARK = "▁"
-CACHED_WORDS = 150_000
+# Entries that a process keeps of encoded words, and of steps between pieces.
+CACHED_WORDS = 400_000
+CACHED_STEPS = 1_000_000
 # Texts worked on at a time, which bounds the memory of a task.
 BATCH = 200
 
@@ -40,18 +42,21 @@ class PieceModel:
         self.id_of = {model.id_to_piece(i): i for i in every
                       if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))}
         self.rank = {p: -model.get_score(i) for p, i in self.id_of.items()}
-        self.longest = max(map(len, self.id_of))
+        self.starts = {p[:k] for p in self.id_of for k in range(1, len(p) + 1)}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.packed = {p: np.int32(i).tobytes() for p, i in self.id_of.items()}
+        self.packed_bytes = [np.int32(i).tobytes() for i in self.byte_ids]
         self.bytes_of = [b""] * len(every)
         for piece, i in self.id_of.items():
             self.bytes_of[i] = piece.replace(MARK, " ").encode()
         for b, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([b])
-        # Pieces never hold a mark after another character, nor a line break, so
-        # words can be encoded on their own.
-        self.word = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+        # Pieces never hold a mark after another character, a line break, or a letter
+        # beside another sign (² counts as a sign), so runs of letters and runs of signs can be encoded on their own.
+        self.word = re.compile(rf"{MARK}*[^\W\d_²]+|{MARK}*(?:[^\w{MARK}\n]|[\d_²])+|{MARK}+|\n")
         self.last_merge: dict[str, tuple[str, str] | None] = {}
         self.apart: dict[tuple[str, str], bool] = {}
+        self.steps: dict[str, tuple[str, list[str]]] = {}
         self.known: dict[str, bytes] = {}
 
     def _merged_from(self, piece: str) -> tuple[str, str] | None:
@@ -90,40 +95,51 @@ class PieceModel:
             self.apart[key] = apart
         return self.apart[key]
 
+    def _pieces_at_end(self, read: str) -> tuple[str, list[str]]:
+        """The longest end of ``read`` that starts a piece, and the pieces that ``read`` ends with, longest first."""
+        if read not in self.steps:
+            ends = [read[k:] for k in range(len(read))]
+            self.steps[read] = (next((e for e in ends if e in self.starts), ""), [e for e in ends if e in self.packed])
+        return self.steps[read]
+
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Piece ids of each distinct word, packed as 32-bit integers.
 
-        Sorted words are the depth-first walk of their trie. ``ends`` holds, for
-        every prefix of the current word, the start of its last piece; words
-        that share a prefix reuse its part of the table.
+        Sorted words are the depth-first walk of their trie. ``table`` holds, for
+        every prefix of the current word, its last piece and the part of its end
+        that may go on to a longer piece; words that share a prefix reuse its
+        part of the table.
         """
         found: dict[str, bytes] = {}
-        before, ends = "", [0]
-        id_of, longest, apart = self.id_of, self.longest, self._stay_apart
+        before, table = "", [("", "")]
+        packed, steps, apart = self.packed, self.steps, self.apart
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
-            del ends[shared + 1:]
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del table[shared + 1:]
+            open_end = table[shared][1]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if piece in id_of:
-                        if start == 0:
-                            break
-                        left = word[ends[start]:start]
-                        if left not in id_of or apart(left, piece):
-                            break
+                read = open_end + word[end - 1]
+                open_end, pieces = steps.get(read) or self._pieces_at_end(read)
+                for piece in pieces:
+                    left = table[end - len(piece)][0]
+                    if left not in packed:  # the start of the word, or a character without a piece
+                        break
+                    lasts = apart.get((left, piece))
+                    if self._stay_apart(left, piece) if lasts is None else lasts:
+                        break
                 else:
-                    start = end - 1  # a character without a piece
-                ends.append(start)
+                    piece = word[end - 1]
+                table.append((piece, open_end))
             before, at, ids = word, len(word), []
             while at:
-                piece = word[ends[at]:at]
-                if piece in id_of:
-                    ids.append(id_of[piece])
-                else:
-                    ids.extend(self.byte_ids[b] for b in reversed(piece.encode()))
-                at = ends[at]
-            found[word] = np.array(ids[::-1], dtype=np.int32).tobytes()
+                piece = table[at][0]
+                ids.append(packed.get(piece) or b"".join(self.packed_bytes[b] for b in piece.encode()))
+                at -= len(piece)
+            found[word] = b"".join(reversed(ids))
         return found
 
     def encode(self, texts: list[str | None]) -> pa.Array:
@@ -132,6 +148,9 @@ class PieceModel:
         fresh = set().union(*split).difference(self.known)
         if len(self.known) + len(fresh) > CACHED_WORDS:
             self.known.clear()
+            if len(self.steps) + len(self.apart) > CACHED_STEPS:
+                self.steps.clear()
+                self.apart.clear()
             fresh = set().union(*split)
         self.known.update(self.encode_words(fresh))
         packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
