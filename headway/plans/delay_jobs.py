@@ -58,6 +58,14 @@ def vehicle_delays(spark: SparkSession, data_dir: str, service_dates=common.FEED
     return saved
 
 
+def float32_vehicle_delays(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    """The delays as deployments stored them that kept the ping's second in single precision,
+    to compare with their documents; up to 64 s off the exact delays."""
+    common.session(spark)
+    calls = matching.prepare_calls(common.calls(spark, data_dir, service_dates))
+    return dl.delay_per_ping(matching.match_nearest_call(common.pings(spark, data_dir), calls, float32_ping_epoch=True))
+
+
 def encode_delay_messages(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
     """Delay rows as keyed JSON messages in the store's wire format."""
     common.session(spark)

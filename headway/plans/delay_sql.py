@@ -25,6 +25,13 @@ delays AS (
 STOP_PROXIMITY_MATCHES_SQL = FEED_CTES + "SELECT * FROM matches"
 VEHICLE_DELAYS_SQL = FEED_CTES + "SELECT * FROM delays"
 
+# At current dates single precision keeps multiples of 128 seconds; a tie goes to the even multiple.
+FLOAT32_VEHICLE_DELAYS_SQL = FEED_CTES + """
+SELECT mode, vehicle_id, stop_name, stop_id, line, date_trunc('second', event_ts) AS event_ts,
+       min(abs(128 * round_even(floor(epoch(event_ts)) / 128, 0) - epoch(planned_ts)))::BIGINT AS delay_s
+FROM matches GROUP BY ALL
+"""
+
 BEST_DELAY_PER_STOP_SQL = FEED_CTES + """
 SELECT mode, vehicle_id, stop_name, stop_id, line, min(deviation_s) AS delay_s FROM matches GROUP BY ALL
 """

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.operators import reports as rp
 from headway.plans import common
 from headway.session import job_dir
+from headway.sources import tables
 from headway.sources.delay_store import decode_delay_docs, merge_delay_history as merged_history
 from headway.sources.delay_store import merge_into_history
 
@@ -29,6 +31,12 @@ def plausible(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.plausible_delays(history(spark, data_dir))
 
 
+def plausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausible stored records, repeats included, for reports that start from a smallest
+    delay: repeats cannot change a minimum, so the merge and its shuffle are left out."""
+    return rp.plausible_delays(delay_records(spark, data_dir))
+
+
 def merge_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stored records into a history table keyed by the delay key."""
     common.session(spark)
@@ -56,13 +64,13 @@ def worst_delays_on_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_delay_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the visits' best delays per stop name and mode, with the number of visits."""
     common.session(spark)
-    return rp.avg_delay_by_stop(plausible(spark, data_dir))
+    return rp.avg_delay_by_stop(plausible_records(spark, data_dir))
 
 
 def most_punctual_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stop names per mode with the lowest mean best delay, ranked."""
     common.session(spark)
-    return rp.most_punctual_stops(rp.avg_delay_by_stop(plausible(spark, data_dir)), 10)
+    return rp.most_punctual_stops(rp.avg_delay_by_stop(plausible_records(spark, data_dir)), 10)
 
 
 def rank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,31 +94,31 @@ def delays_with_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean best delay per hour of day and mode; different days share an hour."""
     common.session(spark)
-    return rp.avg_delay_by_hour(plausible(spark, data_dir))
+    return rp.avg_delay_by_hour(plausible_records(spark, data_dir))
 
 
 def avg_of_instant_minima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the smallest delay at each stored second, one figure per mode."""
     common.session(spark)
-    return rp.avg_of_instant_minima(plausible(spark, data_dir))
+    return rp.avg_of_instant_minima(plausible_records(spark, data_dir))
 
 
 def avg_delay_by_stop_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean best delay per stop post (group and post) and mode, so posts sharing a name are told apart."""
     common.session(spark)
-    return rp.avg_delay_by_stop_post(plausible(spark, data_dir))
+    return rp.avg_delay_by_stop_post(plausible_records(spark, data_dir))
 
 
 def line_hour_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean best delay per line and hour of day."""
     common.session(spark)
-    return rp.line_hour_punctuality(plausible(spark, data_dir))
+    return rp.line_hour_punctuality(plausible_records(spark, data_dir))
 
 
 def delays_by_stop_and_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean best delay per stop name and line."""
     common.session(spark)
-    return rp.delays_by_stop_and_line(plausible(spark, data_dir))
+    return rp.delays_by_stop_and_line(plausible_records(spark, data_dir))
 
 
 def daily_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +143,17 @@ def approx_vehicles_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct vehicles recorded at each stop name."""
     common.session(spark)
     return rp.approx_vehicles_per_stop(plausible(spark, data_dir))
+
+
+def strict_bound_bus_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bus reports by stop (ten most punctual) and by hour over both deployments' documents,
+    with the bound ``line > 100`` of older stored queries, so that line 100 belongs to neither mode."""
+    common.session(spark)
+    docs = common.delay_docs(spark, data_dir).unionByName(tables.read_table(spark, data_dir, tables.OLDER_DELAY_DOCS))
+    buses = rp.plausible_delays(decode_delay_docs(docs), strict_bus_bound=True).where(F.col("mode") == "bus")
+    by_stop = rp.most_punctual_stops(rp.avg_delay_by_stop(buses), 10)
+    by_hour = rp.with_rank(rp.avg_delay_by_hour(buses), [F.col("hour")])
+    columns = ["report", "rank", "stop_name", "hour", "avg_delay_s"]
+    return (by_stop.withColumns({"report": F.lit("stop"), "hour": F.lit(None).cast("int")}).select(*columns)
+            .unionByName(by_hour.withColumns({"report": F.lit("hour"), "stop_name": F.lit(None).cast("string")})
+                         .select(*columns)))

@@ -115,3 +115,18 @@ OUTLIER_DELAYS_BY_LINE_SQL = HISTORY_CTES + """
 SELECT collection_name, line, count(*) AS records, max(delay_s) AS max_delay_s FROM history
 WHERE delay_s >= 10000 GROUP BY ALL
 """
+
+STRICT_BOUND_BUS_REPORTS_SQL = HISTORY_CTES.replace(
+    "FROM delay_docs", "FROM (SELECT * FROM delay_docs UNION ALL BY NAME SELECT * FROM older_delay_docs)") + """
+, buses AS (SELECT *, hour(event_ts) AS hour FROM history
+            WHERE collection_name = 'bus' AND line > 100 AND delay_s < 10000),
+by_stop AS (SELECT stop_name, avg(delay_s) AS avg_delay_s FROM (
+  SELECT vehicle_id, stop_name, stop_id, line, min(delay_s) AS delay_s FROM buses GROUP BY ALL) GROUP BY ALL),
+by_hour AS (SELECT hour, avg(delay_s) AS avg_delay_s FROM (
+  SELECT vehicle_id, stop_name, stop_id, line, hour, min(delay_s) AS delay_s
+  FROM buses WHERE hour IS NOT NULL GROUP BY ALL) GROUP BY ALL)
+SELECT 'stop' AS report, row_number() OVER (ORDER BY avg_delay_s, stop_name NULLS FIRST) AS rank,
+       stop_name, NULL AS hour, avg_delay_s FROM by_stop QUALIFY rank <= 10
+UNION ALL
+SELECT 'hour', row_number() OVER (ORDER BY hour), NULL, hour, avg_delay_s FROM by_hour
+"""

@@ -9,6 +9,7 @@ LINE_RESPONSES = "line_responses"
 DEPARTURE_RESPONSES = "departure_responses"
 PING_MESSAGES = "ping_messages"
 DELAY_DOCS = "delay_docs"
+OLDER_DELAY_DOCS = "older_delay_docs"
 
 
 # Session setting: number of partitions to deal every landed table out to. Unset by

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("stop_responses", "line_responses", "departure_responses", "ping_messages", "delay_docs")
+TABLES = ("stop_responses", "line_responses", "departure_responses", "ping_messages", "delay_docs",
+          "older_delay_docs")
 
 
 def data_root() -> str:
