@@ -17,7 +17,8 @@ import sys
 from headway.plans import delay_jobs, history_jobs, position_jobs, stream_jobs, timetable_jobs
 
 MODULES = (timetable_jobs, position_jobs, delay_jobs, history_jobs, stream_jobs)
-HELPERS = {"history", "plausible", "plausible_records", "proximity_matches", "compute_vehicle_delays", "publish_delays",
+HELPERS = {"history", "plausible", "plausible_records", "store_reports", "compare_rows",
+           "proximity_matches", "compute_vehicle_delays", "publish_delays",
            "published_delays", "run_delay_streams", "decode_delay_topic", "import_timetable"}
 
 

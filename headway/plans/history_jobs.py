@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from headway.plans import common
 from headway.session import job_dir
 from headway.sources import tables
 from headway.sources.delay_store import decode_delay_docs, merge_delay_history as merged_history
-from headway.sources.delay_store import merge_into_history
+from headway.sources.delay_store import DOCUMENT_SCHEMA, append_delays, merge_into_history
 
 # Tram line examined by the single-line reports.
 REPORT_LINE = 33
@@ -157,3 +159,63 @@ def strict_bound_bus_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return (by_stop.withColumns({"report": F.lit("stop"), "hour": F.lit(None).cast("int")}).select(*columns)
             .unionByName(by_hour.withColumns({"report": F.lit("hour"), "stop_name": F.lit(None).cast("string")})
                          .select(*columns)))
+
+
+def store_reports(records: DataFrame) -> dict[str, DataFrame]:
+    """The exact reports over the records of a delay store, by name, and the records themselves."""
+    merged = merged_history(records, ids_unique=True)
+    plausible = rp.plausible_delays(merged)
+    by_stop = rp.avg_delay_by_stop(plausible)
+    return {
+        "delay_records": records,
+        "delays_on_line": rp.delays_on_line(merged, REPORT_LINE),
+        "worst_delays_on_line": rp.worst_delays_on_line(merged, REPORT_LINE, 10),
+        "avg_delay_by_stop": by_stop,
+        "most_punctual_stops": rp.most_punctual_stops(by_stop, 10),
+        "rank_lines": rp.rank_lines(plausible),
+        "avg_delay_by_instant": rp.avg_delay_by_instant(plausible),
+        "delays_with_hour": rp.delays_with_hour(plausible),
+        "avg_delay_by_hour": rp.avg_delay_by_hour(plausible),
+        "avg_of_instant_minima": rp.avg_of_instant_minima(plausible),
+        "avg_delay_by_stop_post": rp.avg_delay_by_stop_post(plausible),
+        "line_hour_punctuality": rp.line_hour_punctuality(plausible),
+        "delays_by_stop_and_line": rp.delays_by_stop_and_line(plausible),
+        "daily_delay_trend": rp.daily_delay_trend(plausible),
+    }
+
+
+def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of two results, and how many rows of either have no equal row in the other.
+
+    Repeated rows count. Means are compared to the sixth decimal, since their
+    last digits depend on the order of addition.
+    """
+    columns = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in before.dtypes]
+    both = (before.select(*columns, F.lit(1).alias("is_before"))
+            .unionByName(after.select(*columns, F.lit(0).alias("is_before"))))
+    return (both.groupBy(*before.columns)
+            .agg(F.sum("is_before").alias("old"), F.sum(1 - F.col("is_before")).alias("new"))
+            .agg(F.coalesce(F.sum("old"), F.lit(0)).alias("rows_before"),
+                 F.coalesce(F.sum("new"), F.lit(0)).alias("rows_after"),
+                 F.coalesce(F.sum(F.abs(F.col("old") - F.col("new"))), F.lit(0)).alias("rows_changed")))
+
+
+def append_delay_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append hand-entered records, which have no line and no time, to the delay store, and
+    compare every report over the store with its result before: only the store itself changes.
+
+    An entry's document id is derived from its entry id.
+    """
+    common.session(spark)
+    out = job_dir(spark, "append-delay-records")
+    append_delays(delay_records(spark, data_dir), f"{out}/store", DOCUMENT_SCHEMA)
+    for name, result in store_reports(spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{out}/store")).items():
+        result.write.parquet(f"{out}/before/{name}")
+    entry_id = F.concat(F.lit("entry-"), F.col("entry_id").cast("string"))
+    entries = (tables.read_table(spark, data_dir, tables.MANUAL_DELAYS)
+               .select(F.substring(F.sha1(entry_id), 1, 24).alias("doc_id"), "collection_name", "vehicle_id",
+                       "stop_name", "stop_id", "delay_s"))
+    append_delays(entries, f"{out}/store", DOCUMENT_SCHEMA)
+    changes = [compare_rows(spark.read.parquet(f"{out}/before/{name}"), result).select(F.lit(name).alias("report"), "*")
+               for name, result in store_reports(spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{out}/store")).items()]
+    return reduce(DataFrame.unionByName, changes)

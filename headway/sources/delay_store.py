@@ -147,13 +147,14 @@ def merge_into_history(spark: SparkSession, path: str, records: DataFrame) -> Da
     return read_history(spark, path)
 
 
-def append_delays(records: DataFrame, path: str) -> None:
+def append_delays(records: DataFrame, path: str, schema: T.StructType | None = None) -> None:
     """Append delay records, which may lack fields such as ``line`` or ``event_ts``, to a
-    collection stored at ``path`` (partitioned by collection)."""
-    spark = records.sparkSession
-    empty = spark.createDataFrame([], STORED_SCHEMA)
+    collection stored at ``path`` (partitioned by collection). ``schema`` is the layout of
+    the stored records, STORED_SCHEMA by default."""
+    schema = schema or STORED_SCHEMA
+    empty = records.sparkSession.createDataFrame([], schema)
     (empty.unionByName(records, allowMissingColumns=True)
-     .select(*STORED_SCHEMA.fieldNames())
+     .select(*schema.fieldNames())
      .write.mode("append").partitionBy("collection_name").parquet(path))
 
 
@@ -169,6 +170,10 @@ STORED_SCHEMA = T.StructType([
 ])
 
 
+# Layout of a store that keeps the document ids.
+DOCUMENT_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType()), *STORED_SCHEMA.fields])
+
+
 def write_with_retries(write, retries: int = 3, pause_s: float = 1.0) -> None:
     """Run a write, retrying a failed attempt up to ``retries`` more times."""
     for attempt in range(retries + 1):

@@ -10,6 +10,7 @@ DEPARTURE_RESPONSES = "departure_responses"
 PING_MESSAGES = "ping_messages"
 DELAY_DOCS = "delay_docs"
 OLDER_DELAY_DOCS = "older_delay_docs"
+MANUAL_DELAYS = "manual_delays"
 
 
 # Session setting: number of partitions to deal every landed table out to. Unset by

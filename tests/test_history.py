@@ -3,8 +3,10 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from headway.plans import history_jobs
 from headway.sources.delay_store import decode_delay_docs, merge_delay_history, merge_into_history, read_history
 
 # Delay documents made up for the test: a replay of the same content under a new id,
@@ -92,3 +94,14 @@ def test_partial_records_are_stored_but_absent_from_reports(spark):
     stored = read_delays(spark, store, "tram").withColumn("docs", F.lit(1))
     assert stored.count() == 2
     assert [r.vehicle_id for r in plausible_delays(stored).collect()] == ["31/5"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hand_entered_records_change_only_the_store(spark, data_root, folder):
+    entries = spark.read.parquet(f"{data_root}/{folder}/manual_delays.parquet").count()
+    changes = {r.report: r for r in history_jobs.append_delay_records(spark, f"{data_root}/{folder}").collect()}
+    store = changes.pop("delay_records")
+    assert store.rows_changed == store.rows_after - store.rows_before == entries > 0
+    assert len(changes) == 13
+    for r in changes.values():
+        assert r.rows_changed == 0 and r.rows_before == r.rows_after, r
