@@ -122,7 +122,7 @@ def test_pieces_equal_the_library_and_decode_back(spark):
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_file=sentence_pieces.default_model())
-    texts = [*ODD_TEXTS, *(f"The {sentences(i, 40)}, Université of {i * 37}!" for i in range(30))]
+    texts = [*ODD_TEXTS, "9 m². x²y .a a_b 12ab ½.", *(f"The {sentences(i, 40)}, Université of {i * 37}!" for i in range(30))]
     ids = documents(spark, enumerate(texts)).withColumn("ids", sentence_pieces.encode_pieces(F.col("text")))
     for r in ids.withColumn("back", sentence_pieces.decode_pieces(F.col("ids"))).collect():
         assert r.back == r.text
