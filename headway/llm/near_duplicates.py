@@ -18,13 +18,17 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
-# Texts of a bucket that all others of the bucket are compared with.
+# Texts of a bucket that all others of the bucket are compared with first.
 CENTRES = 1
+# About as many texts of a bucket stand on each side of a block, in which all are compared.
+BLOCK = 256
 # Pairs whose signatures agree less are not read in full; four standard errors below SIMILARITY.
 LEAST_AGREEMENT = 0.64
 BATCH = 512
 
 SIGNATURE = "struct<text_key:binary,buckets:array<long>,sketch:binary>"
+PLACE = ["bucket", "row", "column"]
+MEMBER = "bucket long, row long, column long, text_key binary, class binary, buckets array<long>, sketch binary"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Bytes that belong to words in lower-case text: digits, letters and all beyond ASCII.
 IN_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
@@ -169,11 +173,11 @@ def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
 
 
 def _candidates(signatures: DataFrame, folder: str) -> DataFrame:
-    """Pairs of different texts to compare: each text of a bucket with the bucket's centres.
+    """Pairs of different texts to compare first: each text of a bucket with the bucket's centres.
 
     The centres are the texts that share buckets with most others, which stand
     closest to what the copies have in common. The pairs grow with the number of
-    texts, not with the square of a group's size.
+    texts, not with the square of a group's size, and join most copies.
     """
     entries = signatures.select("text_key", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("texts")).where(F.col("texts") > 1)
@@ -188,17 +192,134 @@ def _candidates(signatures: DataFrame, folder: str) -> DataFrame:
             .distinct())
 
 
+def _texts(wanted: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``text_key`` and ``text`` of the wanted texts, once each."""
+    key = F.arrow_udf(_text_keys, "binary")
+    return (docs.select(key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
+            .join(wanted, "text_key").dropDuplicates(["text_key"]))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, similarity: float) -> DataFrame:
     """The pairs of texts that are similar when compared in full."""
     wanted = pairs.select(F.explode(F.array("node", "other")).alias("text_key")).distinct()
-    key, alike = F.arrow_udf(_text_keys, "binary"), F.arrow_udf(_similarity, "double")
-    texts = (docs.select(key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
-             .join(wanted, "text_key").dropDuplicates(["text_key"]))
+    alike, texts = F.arrow_udf(_similarity, "double"), _texts(wanted, docs, text)
     for side in ("node", "other"):
         pairs = pairs.join(texts.toDF(side, f"{side}_text"), side)
     return pairs.where(alike("node_text", "other_text") >= similarity).select("node", "other")
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each block, from rows in the order of PLACE."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest is not None else rows
+        if not len(rows):
+            continue
+        place = np.stack([rows[c].to_numpy() for c in PLACE])
+        starts = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1)]
+        for a, b in zip(starts, starts[1:]):
+            yield rows[a:b]
+        rest = rows[starts[-1]:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _open_pairs(block: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a block in different classes whose signatures agree enough, best first.
+
+    Texts may share several buckets; the pair counts in the first of them only.
+    """
+    n = len(block)
+    sketch = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(n, REGISTERS)
+    classes = np.unique(np.array(block["class"].to_pylist(), dtype=object), return_inverse=True)[1]
+    agreement = np.zeros((n, n), dtype=np.uint8)
+    for register in sketch.T:
+        agreement += register[:, None] == register
+    i, j = np.nonzero(np.triu((agreement >= least * REGISTERS) & (classes[:, None] != classes), 1))
+    buckets = np.array(block["buckets"].to_pylist(), dtype=np.int64)
+    first = (buckets[i] == buckets[j]).argmax(axis=1)
+    here = buckets[i, first] == block["bucket"][0].as_py()
+    i, j = i[here], j[here]
+    order = np.argsort(-agreement[i, j].astype(np.int64), kind="stable")
+    return i[order], j[order]
+
+
+def _block_links(block: pa.Table, least: float, similarity: float) -> Iterator[tuple[bytes, bytes]]:
+    """Similar texts of a block, as many pairs as it takes to join their classes."""
+    pairs = _open_pairs(block, least)
+    if not len(pairs[0]):
+        return
+    owner, runs, counts = shingles(block["text"].to_pylist())
+    ends = np.searchsorted(owner, np.arange(len(block) + 1))
+    weight = np.bincount(owner, weights=counts, minlength=len(block))
+    keys, joined = block["text_key"].to_pylist(), {}
+    classes = block["class"].to_pylist()
+
+    def top(c: bytes) -> bytes:
+        while c in joined:
+            c = joined[c]
+        return c
+
+    for i, j in zip(*(side.tolist() for side in pairs)):
+        a, b = top(classes[i]), top(classes[j])
+        if a == b or min(weight[i], weight[j]) < similarity * max(weight[i], weight[j]):
+            continue
+        left, right = slice(ends[i], ends[i + 1]), slice(ends[j], ends[j + 1])
+        _, x, y = np.intersect1d(runs[left], runs[right], assume_unique=True, return_indices=True)
+        shared = np.minimum(counts[left][x], counts[right][y]).sum()
+        if shared / (weight[i] + weight[j] - shared) >= similarity:
+            joined[a] = b
+            yield keys[i], keys[j]
+
+
+def _links_between_classes(signatures: DataFrame, classes: DataFrame, docs: DataFrame, text: str, similarity: float,
+                           least: float, folder: str) -> DataFrame:
+    """Links between texts that share a bucket but are in different ``classes`` (text_key, component).
+
+    Within a bucket, every text outside the largest class meets all texts of the
+    bucket. Both sides are dealt out to blocks, so no task gets a whole large
+    bucket. Only texts with a partner whose signature agrees are read in full.
+    """
+    spark = signatures.sparkSession
+    members = (spark.read.parquet(f"{folder}/shared-buckets").select("bucket", "text_key")
+               .join(classes, "text_key", "left")
+               .select("bucket", "text_key", F.coalesce("component", "text_key").alias("class")))
+    mixed = (members.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+             .groupBy("bucket").agg(F.count("*").alias("classes"), F.sum("n").alias("texts"), F.max("n").alias("most"),
+                                    F.max_by("class", F.struct("n", "class")).alias("largest"))
+             .where(F.col("classes") > 1)
+             .select("bucket", "largest", F.ceil(F.col("texts") / BLOCK).alias("rows"),
+                     F.ceil((F.col("texts") - F.col("most")) / BLOCK).alias("columns")))
+    row, column = (F.pmod(F.xxhash64("text_key"), F.col(c)) for c in ("rows", "columns"))
+    along = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1),
+                        lambda c: F.struct(row.alias("row"), c.alias("column")))
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1),
+                         lambda r: F.struct(r.alias("row"), column.alias("column")))
+    places = F.when(F.col("class") == F.col("largest"), along).otherwise(F.array_union(along, across))
+
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            if len(found := np.unique(np.concatenate(_open_pairs(block, least)))):
+                yield from block.take(found).combine_chunks().to_batches()
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            if links := list(_block_links(block, least, similarity)):
+                yield pa.record_batch([pa.array(side, pa.binary()) for side in zip(*links)], names=["node", "other"])
+
+    (members.join(mixed, "bucket").select("bucket", "text_key", "class", F.inline(places))
+     .join(signatures.select("text_key", "buckets", "sketch"), "text_key")
+     .select(*PLACE, "text_key", "class", "buckets", "sketch")
+     .repartition(*PLACE).sortWithinPartitions(*PLACE).mapInArrow(with_partner, MEMBER)
+     .write.parquet(f"{folder}/open"))
+    met = spark.read.parquet(f"{folder}/open")
+    texts = _texts(met.select("text_key").distinct(), docs, text)
+    (met.join(texts, "text_key").repartition(*PLACE).sortWithinPartitions(*PLACE)
+     .mapInArrow(linked, "node binary, other binary").write.parquet(f"{folder}/links/between"))
+    return spark.read.parquet(f"{folder}/links/between")
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: its id, ``text_key``, ``class_id`` and ``class_size``.
@@ -206,7 +327,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Documents belong together if their word runs have a weighted Jaccard
     similarity of ``similarity`` or more, directly or through others. Equal texts
     count as one text throughout. Signatures propose pairs, which are then
-    verified on the whole texts. ``class_id`` is the smallest document id of the
+    verified on the whole texts: first each text with the centres of its buckets,
+    then all texts that share a bucket and are not yet in one class. ``class_id`` is the smallest document id of the
     class, ``class_size`` its number of rows.
 
     Null and blank texts are alone in their class, whose id is their own. Rows
@@ -220,13 +342,14 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     signatures = spark.read.parquet(f"{folder}/signatures")
     distinct = signatures.where(F.size("buckets") > 0).dropDuplicates(["text_key"])
 
+    least = LEAST_AGREEMENT - (SIMILARITY - similarity)
     pairs = _candidates(distinct, folder)
     sketches = distinct.select("text_key", "sketch")
     for side in ("node", "other"):
         pairs = pairs.join(sketches.toDF(side, f"{side}_sketch"), side)
     agreement = F.arrow_udf(_agreement, "double")
     (pairs.select("node", "other", agreement("node_sketch", "other_sketch").alias("agreement"))
-     .where(F.col("agreement") >= LEAST_AGREEMENT - (SIMILARITY - similarity)).write.parquet(f"{folder}/pairs"))
+     .where(F.col("agreement") >= least).write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     # First each text with the one it agrees with most, then the pairs that still join two classes.
@@ -242,8 +365,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         rest = (rest.join(classes.toDF(side, f"{side}_class"), side, "left")
                 .withColumn(f"{side}_class", F.coalesce(f"{side}_class", side)))  # equal only if joined
     rest = rest.where(F.col("node_class") != F.col("other_class")).select("node", "other")
-    links = links.unionByName(_verified(rest, docs, text, similarity))
+    _verified(rest, docs, text, similarity).write.parquet(f"{folder}/links/second")
+    links = links.unionByName(spark.read.parquet(f"{folder}/links/second"))
 
+    classes = connected_components(links)
+    between = _links_between_classes(distinct, classes.withColumnRenamed("node", "text_key"), docs, text, similarity,
+                                     least, folder)
+    links = classes.withColumnRenamed("component", "other").unionByName(between)
     classes = connected_components(links).withColumnRenamed("node", "text_key")
     members = (signatures.select("doc", "text_key", (F.size("buckets") == 0).alias("blank"))
                .join(classes, "text_key", "left")

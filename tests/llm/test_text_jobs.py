@@ -57,6 +57,27 @@ def test_license_phrases_equal_a_plain_search(spark):
     assert got[99].labels == "gpl" and not got[99].base_labels and 0 < got[99].score < 1
 
 
+def exact_classes(texts):
+    """The first text of each text's class, from the similarity of all pairs."""
+    def runs(text):
+        w = text.split()
+        return collections.Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4)))
+
+    parent = list(range(len(texts)))
+
+    def top(i):
+        return i if parent[i] == i else top(parent[i])
+
+    bags = {i: runs(t) for i, t in enumerate(texts) if t and t.strip()}
+    for i, a in bags.items():
+        for j, b in bags.items():
+            if i < j and top(i) != top(j):
+                shared = sum((a & b).values())
+                if shared / (sum(a.values()) + sum(b.values()) - shared) >= 0.8:
+                    parent[max(top(i), top(j))] = min(top(i), top(j))
+    return {i: top(i) for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("copies", [1, 40])
 def test_near_duplicates_equal_exact_similarity(spark, copies):
     rnd, texts = random.Random(5), []
@@ -69,25 +90,19 @@ def test_near_duplicates_equal_exact_similarity(spark, copies):
             texts.append(" ".join(changed))
     texts += [sentences(50, 3)] * copies + ["two words", None, "", "  "]
 
-    def runs(text):
-        w = text.split()
-        return collections.Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4)))
-
-    parent = list(range(len(texts)))
+    got = near_duplicates.near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert {r.doc_id: r.class_id for r in got.collect()} == exact_classes(texts)
 
-    def top(i):
-        return i if parent[i] == i else top(parent[i])
 
-    full = [i for i, t in enumerate(texts) if t and t.strip()]
-    for i in full:
-        for j in full:
-            if i < j:
-                a, b = runs(texts[i]), runs(texts[j])
-                shared = sum((a & b).values())
-                if shared / (sum(a.values()) + sum(b.values()) - shared) >= 0.8:
-                    parent[max(top(i), top(j))] = min(top(i), top(j))
+def test_near_duplicates_far_from_the_centre_of_a_large_group(spark):
+    rnd, words, texts = random.Random(11), sentences(60, 300).split(), []
+    for n in range(160):
+        changed = list(words)
+        for at in rnd.sample(range(300), rnd.randint(3, 12)):
+            changed[at] = f"changed{n}"
+        texts.append(" ".join(changed))
     got = near_duplicates.near_duplicate_classes(documents(spark, enumerate(texts)))
-    assert {r.doc_id: r.class_id for r in got.collect()} == {i: top(i) for i in range(len(texts))}
+    assert {r.doc_id: r.class_id for r in got.collect()} == exact_classes(texts)
 
 
 def test_weighted_signatures_are_unbiased():
