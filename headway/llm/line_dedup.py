@@ -23,8 +23,8 @@ def _document_key(doc_id: str, text: str) -> list[Column]:
 def _windows(docs: DataFrame, doc_id: str, text: str, window: int, passage_words: int) -> DataFrame:
     """Hash, first line and length of every window of each document.
 
-    A window is ``window`` consecutive lines. A line of ``passage_words`` words
-    or more is a passage on its own and makes a window of one line. Two hashes
+    A window is ``window`` consecutive lines. Fewer lines, none of them blank,
+    make a window too if they hold ``passage_words`` words or more. Two hashes
     of different kinds make up the key, so that windows of a large corpus do
     not meet by chance.
     """
@@ -39,15 +39,22 @@ def _windows(docs: DataFrame, doc_id: str, text: str, window: int, passage_words
         whole = (i + window <= F.size(line)) & (F.length(F.concat(*parts)) > 0)
         return F.when(whole, F.struct(*hashes(*parts), i.alias("start"), F.lit(window).alias("span")))
 
-    def single(x: Column, i: Column) -> Column:
-        words = F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1
-        return F.when(words >= passage_words,
-                      F.struct(*hashes(x), i.alias("start"), F.lit(1).alias("span")))
+    def words(x: Column) -> Column:
+        return F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1
+
+    def passages(span: int) -> Column:
+        def passage(x: Column, i: Column) -> Column:
+            parts = [x, *(F.get(line, i + k) for k in range(1, span))]
+            enough = sum(map(words, parts[1:]), words(x)) >= passage_words
+            for part in parts:
+                enough = enough & (F.length(part) > 0)
+            return F.when(enough, F.struct(*hashes(*parts), i.alias("start"), F.lit(span).alias("span")))
+        return F.transform(line, passage)
 
     return (docs.select(*_document_key(doc_id, text), _lines(F.col(text)).alias("lines"))
             .withColumn("lines", compared)
             .select("key_id", "key_text",
-                    F.explode(F.concat(F.transform(line, run), F.transform(line, single))).alias("w"))
+                    F.explode(F.concat(F.transform(line, run), *map(passages, range(1, window)))).alias("w"))
             .where(F.col("w").isNotNull())
             .select("key_id", "key_text", "w.*"))
 
@@ -65,7 +72,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     removed lines.
 
     Null texts stay null, and texts of fewer lines than a window only lose long
-    lines. Windows of blank lines do not count. Documents with a null id come
+    passages. Windows of blank lines do not count. Documents with a null id come
     first in the order. Rows equal in id and text count as one document and get
     the same result. All other columns pass through unchanged.
     """

@@ -38,6 +38,14 @@ def test_repeated_lines_keep_their_first_copy(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_two_lines_that_make_a_long_passage_are_removed(spark):
+    first, second = sentences(1, 30), sentences(2, 25)
+    docs = documents(spark, [(1, f"{first}\n{second}"), (2, f"own a\n{first}\n{second}"), (3, f"{second}\nown b"),
+                             (4, "short\nlines"), (5, "short\nlines")])
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: f"{first}\n{second}", 2: "own a", 3: f"{second}\nown b", 4: "short\nlines", 5: "short\nlines"}
+
+
 def test_license_phrases_equal_a_plain_search(spark):
     rnd = random.Random(3)
     pieces = ["MIT License", "mit", "license", "Apache-License", "general public license", "GENERAL public", "é", "word", "."]
