@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 from headway.llm.tables import read_table
 from headway.session import job_dir
 
-NEIGHBOURS = 24
-FIRST_ROUNDS = 4
+NEIGHBOURS = 40
+FIRST_ROUNDS = 5
 SLAB = 512
-ROUNDS = 2
 # Best new neighbours that one meeting of neighbours proposes to each of them.
-PROPOSALS = 3
+PROPOSALS = 6
 BEAM = 100
-STEPS = 4
 EXPANDED = 30
+# The graph and the search are done once a round changes no more than this share of them.
+SETTLED = 0.01
 
 EDGE = "node long, other long, score float"
 
@@ -91,8 +92,9 @@ def neighbour_graph(nodes: DataFrame, folder: str) -> DataFrame:
     The first edges come from slabs: rows in the order of a random projection,
     compared within runs of SLAB rows. Then NN-descent joins each node's
     neighbours, and as many nodes that name it as a neighbour, with their
-    vectors; neighbours of a neighbour are likely to be neighbours. Edges are
-    scored on half-precision copies. Each round is a table in ``folder``.
+    vectors; neighbours of a neighbour are likely to be neighbours. Rounds go on until few
+    edges change, so larger tables get more of them. Edges are scored on
+    half-precision copies. Each round is a table in ``folder``.
     """
     spark = nodes.sparkSession
 
@@ -111,10 +113,13 @@ def neighbour_graph(nodes: DataFrame, folder: str) -> DataFrame:
         edges = edges.unionByName(nodes.select("vec_id", "packed", along.alias("along"))
                                   .repartitionByRange("along").sortWithinPartitions("along")
                                   .select("vec_id", "packed").mapInArrow(_slab_neighbours, EDGE))
-    for turn in range(ROUNDS + 1):
+    before = None
+    for turn in count():
         _best(edges.distinct(), NEIGHBOURS).write.parquet(f"{folder}/edges-{turn}")
         edges = spark.read.parquet(f"{folder}/edges-{turn}")
-        if turn == ROUNDS:
+        changed = edges.join(before, ["node", "other"], "left_anti") if before is not None else edges
+        before = edges
+        if changed.count() <= SETTLED * edges.count():
             named_by = _best(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"), NEIGHBOURS)
             edges.unionByName(named_by).distinct().write.parquet(f"{folder}/graph")
             return spark.read.parquet(f"{folder}/graph")
@@ -138,16 +143,17 @@ def _inner(a: Column, b: Column) -> Column:
 def greedy_search(queries: DataFrame, edges: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """Best nodes found per query (query_id, other, score) from ``queries`` (query_id, q, start).
 
-    The search starts at the neighbours of the node ``start``. In each of STEPS
-    steps the query's best nodes that are not yet expanded are replaced by their
-    neighbours, scored in double precision, and the BEAM best go on.
+    The search starts at the neighbours of the node ``start``. In each step the
+    query's best nodes that are not yet expanded are replaced by their
+    neighbours, scored in double precision, and the BEAM best go on, until a step
+    brings few new nodes.
     """
     spark = queries.sparkSession
     vectors = nodes.select(F.col("vec_id").alias("other"), "v")
     asked = queries.select("query_id", "q")
     frontier = queries.select("query_id", F.col("start").alias("node"))
     beam = None
-    for step in range(STEPS + 1):
+    for step in count():
         reached = frontier.join(edges.select("node", "other"), "node").select("query_id", "other")
         if step == 0:
             reached = reached.unionByName(queries.select("query_id", F.col("start").alias("other")))
@@ -162,9 +168,11 @@ def greedy_search(queries: DataFrame, edges: DataFrame, nodes: DataFrame, folder
         order = Window.partitionBy("query_id").orderBy("expanded", F.col("score").desc(), "other")
         (_best(scored, BEAM, "query_id").withColumn("next", ~F.col("expanded") & (F.row_number().over(order) <= EXPANDED))
          .write.parquet(f"{folder}/beam-{step}"))
-        beam = spark.read.parquet(f"{folder}/beam-{step}")
+        before, beam = beam, spark.read.parquet(f"{folder}/beam-{step}")
+        new = beam.join(before, ["query_id", "other"], "left_anti") if before is not None else beam
+        if new.count() <= SETTLED * beam.count():
+            return beam.select("query_id", "other", "score")
         frontier = beam.where("next").select("query_id", F.col("other").alias("node"))
-    return beam.select("query_id", "other", "score")
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, most: int = 20, key: str = "vec_id",

@@ -73,3 +73,12 @@ def test_neighbours_against_brute_force(spark):
         hits += len({i for _, i in order[:20]} & set(found))
     assert hits >= 0.9 * 20 * len(got)
     assert got[100] == list(range(101, 121))
+
+
+def test_search_goes_on_while_it_finds_nodes(spark, tmp_path):
+    nodes = spark.createDataFrame([(i, [float(i)]) for i in range(17)], "vec_id long, v array<double>")
+    edges = spark.createDataFrame([(i, i + k, 0.0) for i in range(17) for k in (1, 2) if i + k < 17],
+                                  "node long, other long, score double")
+    queries = spark.createDataFrame([(0, [1.0], 0)], "query_id long, q array<double>, start long")
+    found = neighbour_graph.greedy_search(queries, edges, nodes, str(tmp_path))
+    assert {r.other for r in found.collect()} == set(range(17))
