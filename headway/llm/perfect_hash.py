@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from headway.llm.terms import distinct
+
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Places of a level for each word that is still without one.
 SPACE = 2
@@ -40,7 +42,7 @@ class PerfectHash:
     def build(cls, words: pa.Array) -> PerfectHash:
         """The table of distinct words."""
         seed = 0
-        while len(np.unique(hashes := _hashes(words, seed))) < len(words):
+        while len(distinct(hashes := _hashes(words, seed))) < len(words):
             seed += 1
         left, sizes, levels, order = np.arange(len(words)), [], [], []
         while len(left):

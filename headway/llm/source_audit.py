@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.perfect_hash import PerfectHash
 from headway.llm.tables import read_table
-from headway.llm.terms import LETTERS, numbered, slices, words_of
+from headway.llm.terms import LETTERS, distinct, numbered, slices, words_of
 from headway.session import job_dir
 
 LEAST_DOCUMENTS = 10
@@ -33,7 +33,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         owner, words = words_of(part["text"], LETTERS)
         codes, terms = numbered(words)
         langs, names = numbered(part["lang"])
-        held = np.unique(owner * len(terms) + codes)
+        held = distinct(owner * len(terms) + codes)
         pairs, docs = np.unique(langs[held // max(len(terms), 1)] * len(terms) + held % max(len(terms), 1),
                                 return_counts=True)
         yield pa.record_batch([names.take(pa.array(pairs // max(len(terms), 1))),

@@ -44,10 +44,11 @@ def words_of(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, pa.Strin
     border = np.diff(inside.view(np.int8), prepend=np.int8(0), append=np.int8(0))
     starts, ends = np.flatnonzero(border == 1), np.flatnonzero(border == -1)
     # Words of neighbouring texts may touch; they end with their text.
-    cuts = np.unique(bounds[(bounds > 0) & (bounds < len(data))])
+    cuts = bounds[1:-1][np.diff(bounds[1:]) > 0]
+    cuts = cuts[cuts > 0]
     cuts = cuts[inside[cuts] & inside[cuts - 1]]
     if len(cuts):
-        starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
+        starts, ends = (np.sort(np.concatenate([side, cuts])) for side in (starts, ends))
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(LOWER[data[inside]]))
     return np.searchsorted(bounds[1:], starts, side="right"), words
@@ -57,3 +58,9 @@ def numbered(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The distinct words, and for each word its number among them."""
     coded = words.dictionary_encode()
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct integers in order; sorting finds them many times faster than hashing does in ``numpy.unique``."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
