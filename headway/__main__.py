@@ -2,10 +2,12 @@
 
     python -m headway JOB DATA_DIR [--out PATH] [--format parquet] [--show N]
                                    [--service-date YYYY-MM-DD ...]
+    python -m headway REPORT --history PATH [--out PATH] [--format parquet] [--show N]
 
 Under spark-submit, pass this module's file as the application. JOB is the
 name of a job function in ``headway.plans`` (for example
-``punctual_stops_from_pings`` or ``avg_delay_by_hour``).
+``punctual_stops_from_pings`` or ``avg_delay_by_hour``). With ``--history``, a
+report reads the lasting history that the delay service keeps.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ import argparse
 import inspect
 import sys
 
-from headway.plans import delay_jobs, history_jobs, position_jobs, stream_jobs, timetable_jobs
+from headway.plans import common, delay_jobs, history_jobs, position_jobs, stream_jobs, timetable_jobs
+from headway.sources.delay_store import read_history
 
 MODULES = (timetable_jobs, position_jobs, delay_jobs, history_jobs, stream_jobs)
-HELPERS = {"history", "plausible", "plausible_records", "store_reports", "compare_rows",
+HELPERS = {"history", "plausible", "plausible_records", "store_reports", "history_reports", "compare_rows",
            "proximity_matches", "compute_vehicle_delays", "publish_delays",
            "published_delays", "run_delay_streams", "decode_delay_topic", "import_timetable"}
 
@@ -36,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     registry = jobs()
     parser = argparse.ArgumentParser(prog="headway", description="Run one transit punctuality job.")
     parser.add_argument("job", choices=sorted(registry))
-    parser.add_argument("data_dir", help="folder holding the landed tables")
+    parser.add_argument("data_dir", nargs="?", help="folder holding the landed tables")
+    parser.add_argument("--history", help="delay history to report on instead of landed documents")
     parser.add_argument("--out", help="where to save the result (default: print it)")
     parser.add_argument("--format", default="parquet", help="output format when saving")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not saving")
@@ -53,7 +57,15 @@ def main(argv: list[str] | None = None) -> int:
         if "service_dates" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} does not take service dates")
         kwargs["service_dates"] = args.service_dates
-    result = job(spark, args.data_dir, **kwargs)
+    if args.history:
+        reports = history_jobs.history_reports(read_history(common.session(spark), args.history))
+        if args.job not in reports:
+            parser.error(f"{args.job} is not a report over the history")
+        result = reports[args.job]
+    elif args.data_dir:
+        result = job(spark, args.data_dir, **kwargs)
+    else:
+        parser.error("give the folder of the landed tables, or --history")
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:

@@ -21,16 +21,28 @@ def parse_envelope(body: Column) -> Column:
     return F.from_json(body, ENVELOPE)
 
 
-def is_usable(http_status: Column, envelope: Column) -> Column:
-    """An answer is usable when it is a 200 whose body holds a ``result`` array."""
-    return (http_status == 200) & envelope["result"].isNotNull()
+def is_json(body: Column) -> Column:
+    """Whether the whole body is one JSON value, with nothing after it."""
+    # Between an opening bracket and a further element, anything but one value gives another length.
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+
+
+def has_result_list(body: Column, envelope: Column) -> Column:
+    """Whether ``result`` is an array, whatever its elements are."""
+    return F.coalesce(envelope["result"].isNotNull(), F.lit(False)) \
+        | F.coalesce(F.from_json(body, "result array<string>")["result"].isNotNull(), F.lit(False))
+
+
+def is_usable(http_status: Column, body: Column, envelope: Column) -> Column:
+    """An answer is usable when it is a 200 whose body is JSON with a ``result`` array."""
+    return (http_status == 200) & is_json(body) & has_result_list(body, envelope)
 
 
 def unusable_reason(http_status: Column, body: Column) -> Column:
     """Why an unusable answer was rejected: ``status``, ``not_json`` or ``no_result_list``."""
     return (
         F.when(http_status != 200, F.lit("status"))
-        .when(F.get_json_object(body, "$").isNull(), F.lit("not_json"))
+        .when(~is_json(body), F.lit("not_json"))
         .otherwise(F.lit("no_result_list"))
     )
 

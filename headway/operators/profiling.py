@@ -57,11 +57,15 @@ def ping_arrival_lag(decoded: DataFrame, local_offset_s: int = LOCAL_UTC_OFFSET_
                 F.max("lag_s").alias("max_lag_s")))
 
 
-def partition_sizes(df: DataFrame) -> DataFrame:
-    """Rows in each partition of ``df`` as planned (empty partitions report 0), to spot skew."""
+def partition_sizes(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows that a shuffle on ``keys`` sends to each partition (0 for empty ones), to spot skew.
+
+    Rows are placed by the hash that Spark itself shuffles by, so this shows the spread before
+    adaptive execution merges small partitions.
+    """
     spark = df.sparkSession
-    n = df.rdd.getNumPartitions()
-    counts = df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.groupBy(F.pmod(F.hash(*keys), F.lit(n)).alias("partition")).agg(F.count(F.lit(1)).alias("rows")))
     return (spark.range(n).select(F.col("id").cast("int").alias("partition"))
             .join(counts, "partition", "left")
             .select("partition", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))

@@ -174,3 +174,20 @@ def approx_vehicles_per_stop(plausible: DataFrame, rsd: float = 0.01) -> DataFra
     """Estimated distinct vehicles per stop name, from mergeable HyperLogLog++ sketches."""
     return (plausible.groupBy("mode", "stop_name")
             .agg(F.approx_count_distinct("vehicle_id", rsd).alias("vehicles_approx")))
+
+
+def delays_against_history(delays: DataFrame, usual: DataFrame) -> DataFrame:
+    """Per mode, line and hour: records and mean delay of the stored history and of the current feed.
+
+    ``usual`` are plausible records with their hour; feed delays at or over the
+    outlier cut are left out. A side without rows counts 0 and has no mean.
+    """
+    key = ["mode", "line", "hour"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.count("*").alias(f"{name}_records"), F.avg("delay_s").alias(f"{name}_delay_s"))
+
+    feed = delays.where(F.col("delay_s") < OUTLIER_DELAY_S).withColumn("hour", F.hour("event_ts"))
+    return (side(usual.where(F.col("hour").isNotNull()), "usual").join(side(feed, "feed"), key, "full")
+            .fillna(0, ["usual_records", "feed_records"])
+            .select(*key, "usual_records", "usual_delay_s", "feed_records", "feed_delay_s"))

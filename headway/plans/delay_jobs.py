@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import delays as dl
-from headway.operators import matching, reports
+from headway.functions.clocks import event_second
+from headway.operators import adherence, matching, reports
 from headway.operators import timetable as tt
 from headway.plans import common
 from headway.session import job_dir
+from headway.sources.delay_store import decode_delay_docs, merge_delay_history
 from headway.sources.positions import usable_pings
 
 
@@ -115,3 +117,29 @@ def vehicle_daily_summary(spark: SparkSession, data_dir: str, service_dates=comm
     decoded = common.decoded_once(spark, data_dir, "vehicle-daily-summary")
     delays = dl.delay_per_ping(nearest_calls(spark, data_dir, decoded, service_dates))
     return dl.vehicle_daily_summary(decoded, delays)
+
+
+def call_adherence(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    """Planned against actual service: per planned call, when its vehicle was at the stop and how late it came and left."""
+    common.session(spark)
+    calls = matching.saved(common.calls(spark, data_dir, service_dates), f"{job_dir(spark, 'call-adherence')}/calls")
+    matches = matching.match_nearest_call(common.pings(spark, data_dir), matching.prepare_calls(calls))
+    return adherence.call_adherence(calls, matches.withColumn("event_ts", event_second(F.col("event_ts"))))
+
+
+def headway_regularity(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    """How evenly the vehicles of a line follow each other at each stop, against the planned gaps."""
+    return adherence.headway_regularity(call_adherence(spark, data_dir, service_dates))
+
+
+def segment_run_times(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    """Planned and actual running times between successive stops of each line."""
+    return adherence.segment_run_times(call_adherence(spark, data_dir, service_dates))
+
+
+def delays_against_history(spark: SparkSession, data_dir: str, service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    """Delays of the feed beside the usual ones of the stored history, per line and hour."""
+    common.session(spark)
+    history = merge_delay_history(decode_delay_docs(common.delay_docs(spark, data_dir)), ids_unique=True)
+    return reports.delays_against_history(compute_vehicle_delays(spark, data_dir, service_dates),
+                                          reports.delays_with_hour(reports.plausible_delays(history)))

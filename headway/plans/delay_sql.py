@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the delay job and the reports computed from the feed."""
 
+from headway.plans.history_sql import HISTORY_CTES
 from headway.plans.position_sql import DECODE_CTES
 from headway.plans.timetable_sql import IMPORT_CTES
 
@@ -84,3 +85,62 @@ SELECT mode, vehicle_id AS msg_key,
                    'timestamp', strftime(event_ts, '%Y-%m-%dT%H:%M:%S.%g') || 'Z', 'delay', delay_s)::VARCHAR AS msg_value
 FROM delays
 """
+
+ADHERENCE_CTES = FEED_CTES + """,
+planned AS (SELECT DISTINCT mode, vehicle_id, line, stop_id, service_date, planned_ts FROM calls),
+sightings AS (SELECT DISTINCT mode, vehicle_id, line, stop_id, event_ts FROM delays),
+credited AS (
+  SELECT p.*, s.event_ts FROM sightings s JOIN planned p USING (mode, vehicle_id, line, stop_id)
+  QUALIFY row_number() OVER (PARTITION BY s.mode, s.vehicle_id, s.line, s.stop_id, s.event_ts
+                             ORDER BY abs(epoch(s.event_ts) - epoch(p.planned_ts)), p.planned_ts, p.service_date) = 1
+),
+kept AS (
+  SELECT p.mode, p.vehicle_id, p.line, p.stop_id, p.service_date, p.planned_ts, count(c.event_ts) AS sightings,
+         min(c.event_ts) AS arrived_ts, max(c.event_ts) AS left_ts
+  FROM planned p LEFT JOIN credited c
+    ON p.mode = c.mode AND p.vehicle_id = c.vehicle_id AND p.line = c.line AND p.stop_id = c.stop_id
+   AND p.service_date = c.service_date AND p.planned_ts = c.planned_ts
+  GROUP BY ALL
+),
+adherence AS (
+  SELECT *, (epoch(arrived_ts) - epoch(planned_ts))::BIGINT AS arrival_late_s,
+         (epoch(left_ts) - epoch(planned_ts))::BIGINT AS departure_late_s FROM kept
+)
+"""
+
+CALL_ADHERENCE_SQL = ADHERENCE_CTES + "SELECT * FROM adherence"
+
+HEADWAY_REGULARITY_SQL = ADHERENCE_CTES + """, gaps AS (
+  SELECT mode, line, stop_id, epoch(planned_ts) - epoch(lag(planned_ts) OVER w) AS planned_gap,
+         epoch(left_ts) - epoch(lag(left_ts) OVER w) AS actual_gap
+  FROM adherence WINDOW w AS (PARTITION BY mode, line, stop_id, service_date ORDER BY planned_ts, vehicle_id)
+)
+SELECT mode, line, stop_id, count(*) AS pairs, avg(planned_gap) AS avg_planned_gap_s,
+       avg(actual_gap) AS avg_actual_gap_s, avg(abs(actual_gap - planned_gap)) AS avg_gap_error_s
+FROM gaps WHERE actual_gap IS NOT NULL GROUP BY mode, line, stop_id
+"""
+
+SEGMENT_RUN_TIMES_SQL = ADHERENCE_CTES + """, runs AS (
+  SELECT mode, line, lag(stop_id) OVER w AS from_stop_id, stop_id AS to_stop_id,
+         epoch(planned_ts) - epoch(lag(planned_ts) OVER w) AS planned_s,
+         epoch(left_ts) - epoch(lag(left_ts) OVER w) AS actual_s
+  FROM adherence WINDOW w AS (PARTITION BY mode, vehicle_id, line, service_date ORDER BY planned_ts, stop_id)
+)
+SELECT mode, line, from_stop_id, to_stop_id, count(*) AS runs, avg(planned_s) AS avg_planned_s,
+       avg(actual_s) AS avg_actual_s
+FROM runs WHERE actual_s IS NOT NULL GROUP BY mode, line, from_stop_id, to_stop_id
+"""
+
+DELAYS_AGAINST_HISTORY_SQL = FEED_CTES.rstrip() + "," + HISTORY_CTES.replace("WITH", "", 1) + """,
+usual AS (
+  SELECT mode, line, hour, count(*) AS usual_records, avg(delay_s) AS usual_delay_s
+  FROM hourly WHERE hour IS NOT NULL GROUP BY ALL
+),
+feed AS (
+  SELECT mode, line, CAST(hour(event_ts) AS INTEGER) AS hour, count(*) AS feed_records, avg(delay_s) AS feed_delay_s
+  FROM delays WHERE delay_s < 10000 GROUP BY ALL
+)
+SELECT mode, line, hour, coalesce(usual_records, 0) AS usual_records, usual_delay_s,
+       coalesce(feed_records, 0) AS feed_records, feed_delay_s
+FROM usual FULL JOIN feed USING (mode, line, hour)
+"""

@@ -161,13 +161,11 @@ def strict_bound_bus_reports(spark: SparkSession, data_dir: str) -> DataFrame:
                          .select(*columns)))
 
 
-def store_reports(records: DataFrame) -> dict[str, DataFrame]:
-    """The exact reports over the records of a delay store, by name, and the records themselves."""
-    merged = merged_history(records, ids_unique=True)
+def history_reports(merged: DataFrame) -> dict[str, DataFrame]:
+    """The exact reports over a delay history, one row per delay key, by name."""
     plausible = rp.plausible_delays(merged)
     by_stop = rp.avg_delay_by_stop(plausible)
     return {
-        "delay_records": records,
         "delays_on_line": rp.delays_on_line(merged, REPORT_LINE),
         "worst_delays_on_line": rp.worst_delays_on_line(merged, REPORT_LINE, 10),
         "avg_delay_by_stop": by_stop,
@@ -184,6 +182,11 @@ def store_reports(records: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def store_reports(records: DataFrame) -> dict[str, DataFrame]:
+    """The exact reports over the records of a delay store, by name, and the records themselves."""
+    return {"delay_records": records, **history_reports(merged_history(records, ids_unique=True))}
+
+
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of two results, and how many rows of either have no equal row in the other.
 

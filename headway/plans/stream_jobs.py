@@ -1,13 +1,15 @@
 """The streaming jobs, run over a replay of the landed position topic.
 
-Every job lands the topic into its input folder in arrival-time slices
-(see ``ArrivalReplay``) and drains each slice with an ``availableNow``
-trigger on the same checkpoint, then reads its sink back. With a broker, the
+Every job lands the topic into its input folder in slices of a bounded number
+of messages (see ``ArrivalReplay``), drains them one micro-batch after another
+with an ``availableNow`` trigger, then reads its sink back. With a broker, the
 same queries read ``read_position_stream(spark, "kafka", ...)`` instead.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,16 +21,21 @@ from headway.operators import matching
 from headway.operators import timetable as tt
 from headway.plans import common
 from headway.plans.delay_jobs import compute_vehicle_delays, publish_delays
-from headway.session import job_dir, make_dirs, path_exists
-from headway.sources.delay_store import STORED_SCHEMA, read_delays
+from headway.session import job_dir, path_exists
+from headway.sources.delay_store import (STORED_SCHEMA, decode_delay_docs, merge_into_history, read_delays,
+                                         read_history)
 from headway.sources.positions import read_position_stream
 from headway.streaming import jobs
-from headway.streaming.replay import DEFAULT_SLICE_SECONDS, ArrivalReplay
-from headway.streaming.sinks import live_table, read_live_batches, snapshot_writer, store_writer
+from headway.streaming.replay import DEFAULT_SLICE_MESSAGES, ArrivalReplay, finish
+from headway.streaming.sinks import live_table, read_live_batches, read_snapshot, snapshot_writer, store_writer
 
 MODES = ("tram", "bus")
 TOPIC_MESSAGE_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 LATENESS_S = 60
+# Messages per micro-batch of the streams whose result does not depend on where batches end.
+UNORDERED_SLICE_MESSAGES = 100_000
+# Messages per micro-batch of the search for late pings, small enough for pings to fall behind.
+LATE_SLICE_MESSAGES = 2_500
 
 
 def _keyed_calls(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
@@ -38,12 +45,19 @@ def _keyed_calls(spark: SparkSession, data_dir: str, mode: str | None = None) ->
     return matching.saved(matching.prepare_calls(calls), f"{job_dir(spark, 'prepared-calls')}/calls")
 
 
-def _replay(spark: SparkSession, data_dir: str, out: str, slice_seconds: int) -> tuple[ArrivalReplay, DataFrame]:
-    replay = ArrivalReplay(common.messages(spark, data_dir), f"{out}/input", slice_seconds)
-    make_dirs(spark, f"{out}/input")
+def _replay(spark: SparkSession, data_dir: str, out: str,
+            slice_messages: int = UNORDERED_SLICE_MESSAGES) -> tuple[ArrivalReplay, DataFrame]:
+    replay = ArrivalReplay(common.messages(spark, data_dir), f"{out}/input", slice_messages)
     return replay, read_position_stream(spark, "parquet", f"{out}/input")
 
 
+def _mode_replays(spark: SparkSession, data_dir: str, out: str, slice_messages: int) -> dict[str, ArrivalReplay]:
+    """A replay of each mode's own topic, under ``out/<mode>``."""
+    messages = common.messages(spark, data_dir)
+    return {mode: ArrivalReplay(messages.where(F.col("topic") == mode), f"{out}/{mode}", slice_messages)
+            for mode in MODES}
+
+
 def decode_delay_topic(spark: SparkSession, topic_dir: str, mode: str) -> DataFrame:
     """Delay rows read back from the messages published on one mode's delay topic."""
     if not path_exists(spark, topic_dir):
@@ -57,24 +71,19 @@ def decode_delay_topic(spark: SparkSession, topic_dir: str, mode: str) -> DataFr
                     v["delay"].cast("bigint").alias("delay_s")))
 
 
-def run_delay_streams(spark: SparkSession, data_dir: str, out: str, slices: range | None = None,
-                      slice_seconds: int = DEFAULT_SLICE_SECONDS) -> ArrivalReplay:
-    """Run the delay job of each mode over (part of) the replay: the timetable is saved
-    once under ``out``, each mode reads its own part, and each has its own checkpoint."""
-    replay, _ = _replay(spark, data_dir, out, slice_seconds)
+def run_delay_streams(spark: SparkSession, data_dir: str, out: str, part: float = 1.0,
+                      slice_messages: int = DEFAULT_SLICE_MESSAGES, service_dates=common.FEED_SERVICE_DATES) -> None:
+    """Run the delay job of each mode over the first ``part`` of its topic: the timetable is saved
+    once under ``out``, each mode reads its own part of it and its own topic, and each has its own checkpoint."""
     timetable = f"{out}/timetable"
     if not path_exists(spark, f"{timetable}/_SUCCESS"):
         tt.write_timetable(common.timetable(spark, data_dir), timetable)
-    keyed = {mode: jobs.mode_calls(spark, timetable, common.FEED_SERVICE_DATES, mode) for mode in MODES}
-
-    def start():
-        return jobs.start_delay_streams(
-            spark, timetable, common.FEED_SERVICE_DATES, f"{out}/checkpoints",
-            source="parquet", source_path=f"{out}/input", sink="files", sink_root=f"{out}/delay_topic",
-            modes=MODES, keyed_calls=keyed)
-
-    replay.run(start, slices)
-    return replay
+    for replay in _mode_replays(spark, data_dir, f"{out}/input", slice_messages).values():
+        replay.land(range(math.ceil(len(replay) * part)))
+    finish(jobs.start_delay_streams(
+        spark, timetable, service_dates, f"{out}/checkpoints", source="parquet",
+        source_path={mode: f"{out}/input/{mode}" for mode in MODES}, sink="files", sink_root=f"{out}/delay_topic",
+        modes=MODES))
 
 
 def published_delays(spark: SparkSession, out: str) -> DataFrame:
@@ -94,11 +103,9 @@ def resume_vehicle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay stream stopped half-way and started again on the same checkpoints."""
     common.session(spark)
     out = job_dir(spark, "resume-vehicle-delays")
-    make_dirs(spark, f"{out}/input")
-    n = len(ArrivalReplay(common.messages(spark, data_dir), f"{out}/input"))
-    run_delay_streams(spark, data_dir, out, range(0, n // 2))
+    run_delay_streams(spark, data_dir, out, part=0.5)
     # A new run, as after a restart of the application: fresh plans, same checkpoints.
-    run_delay_streams(spark, data_dir, out, range(n // 2, n))
+    run_delay_streams(spark, data_dir, out)
     return published_delays(spark, out)
 
 
@@ -108,7 +115,8 @@ def _late_writer(matches: DataFrame, path: str, lateness_s: int):
         maxima = f"{path}/maxima"
         prior = None
         if path_exists(session, maxima):
-            prior = (session.read.parquet(maxima).where(F.col("batch") < batch_id)
+            # A batch drops what the watermark of the batch before it had passed.
+            prior = (session.read.parquet(maxima).where(F.col("batch") < batch_id - 1)
                      .agg(F.max("max_event_ts")).first()[0])
         batch = batch.withColumn("event_ts", F.date_trunc("second", "event_ts"))
         if prior is not None:
@@ -126,16 +134,14 @@ def late_matched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     the earlier micro-batches of their mode, which the delay stream drops as late."""
     common.session(spark)
     out = job_dir(spark, "late-matched-pings")
-    replay, stream = _replay(spark, data_dir, out, DEFAULT_SLICE_SECONDS)
-    keyed = {mode: _keyed_calls(spark, data_dir, mode) for mode in MODES}
-
-    def start():
-        return [_late_writer(jobs.matched_pings(stream, keyed[mode], mode), f"{out}/side/{mode}", LATENESS_S)
-                .option("checkpointLocation", f"{out}/checkpoints/{mode}")
-                .trigger(availableNow=True).start()
-                for mode in MODES]
-
-    replay.run(start)
+    started = []
+    for mode, replay in _mode_replays(spark, data_dir, f"{out}/input", LATE_SLICE_MESSAGES).items():
+        replay.land(range(len(replay)))
+        stream = read_position_stream(spark, "parquet", replay.folder)
+        matches = jobs.matched_pings(stream, _keyed_calls(spark, data_dir, mode), mode)
+        started.append(_late_writer(matches, f"{out}/side/{mode}", LATENESS_S)
+                       .option("checkpointLocation", f"{out}/checkpoints/{mode}").trigger(availableNow=True).start())
+    finish(started)
     frames = [spark.read.parquet(f"{out}/side/{mode}/late") for mode in MODES
               if path_exists(spark, f"{out}/side/{mode}/late")]
     if not frames:
@@ -151,7 +157,7 @@ def stream_best_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     ``best_delays_live`` while it runs. Returns the smallest emitted value per group."""
     common.session(spark)
     out = job_dir(spark, "stream-best-delays")
-    replay, stream = _replay(spark, data_dir, out, DEFAULT_SLICE_SECONDS)
+    replay, stream = _replay(spark, data_dir, out)
     keyed = _keyed_calls(spark, data_dir)
     best = jobs.running_best_delays(jobs.matched_pings(stream, keyed))
 
@@ -159,16 +165,16 @@ def stream_best_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         return [live_table(spark, best, "best_delays_live", f"{out}/live", "update", dl.VISIT_KEY)
                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()]
 
-    replay.run(start)
+    replay.drain(start)
     return (read_live_batches(spark, f"{out}/live").groupBy(*dl.VISIT_KEY)
             .agg(F.min("delay_s").alias("delay_s")))
 
 
 def delay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table overwritten on every trigger with the whole current delay aggregate."""
+    """A table replaced on every trigger with a new version of the whole current delay aggregate."""
     common.session(spark)
     out = job_dir(spark, "delay-snapshot")
-    replay, stream = _replay(spark, data_dir, out, DEFAULT_SLICE_SECONDS)
+    replay, stream = _replay(spark, data_dir, out)
     keyed = _keyed_calls(spark, data_dir)
     aggregate = jobs.delay_aggregate(jobs.matched_pings(stream, keyed))
 
@@ -176,22 +182,22 @@ def delay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         return [snapshot_writer(aggregate, f"{out}/snapshot")
                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()]
 
-    replay.run(start)
-    return spark.read.parquet(f"{out}/snapshot").select(*dl.DELAY_KEY, "delay_s")
+    replay.drain(start)
+    return read_snapshot(spark, f"{out}/snapshot").select(*dl.DELAY_KEY, "delay_s")
 
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded positions streamed without state, readable by SQL as ``positions_live``."""
     common.session(spark)
     out = job_dir(spark, "stream-positions")
-    replay, stream = _replay(spark, data_dir, out, DEFAULT_SLICE_SECONDS)
+    replay, stream = _replay(spark, data_dir, out)
     decoded = jobs.positions(stream)
 
     def start():
         return [live_table(spark, decoded, "positions_live", f"{out}/live", "append")
                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()]
 
-    replay.run(start)
+    replay.drain(start)
     return read_live_batches(spark, f"{out}/live").drop("batch")
 
 
@@ -199,7 +205,7 @@ def stream_distance_at_planned_time(spark: SparkSession, data_dir: str) -> DataF
     """Distances at planned seconds, emitted once per pair as pings arrive (no state)."""
     common.session(spark)
     out = job_dir(spark, "stream-distance")
-    replay, stream = _replay(spark, data_dir, out, DEFAULT_SLICE_SECONDS)
+    replay, stream = _replay(spark, data_dir, out)
     keyed = matching.saved(matching.prepare_planned_calls(common.calls(spark, data_dir)),
                            f"{job_dir(spark, 'prepared-calls')}/calls")
     pairs = jobs.distances(stream, keyed)
@@ -208,7 +214,7 @@ def stream_distance_at_planned_time(spark: SparkSession, data_dir: str) -> DataF
         return [pairs.writeStream.format("parquet").option("path", f"{out}/distances")
                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()]
 
-    replay.run(start)
+    replay.drain(start)
     return spark.read.parquet(f"{out}/distances").select(*dl.DISTANCE_COLUMNS)
 
 
@@ -247,12 +253,48 @@ def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running token counts (complete mode), readable by SQL as ``word_counts_live``."""
     common.session(spark)
     out = job_dir(spark, "stream-word-counts")
-    replay, stream = _replay(spark, data_dir, out, DEFAULT_SLICE_SECONDS)
+    replay, stream = _replay(spark, data_dir, out)
     counts = jobs.token_counts(stream)
 
     def start():
         return [live_table(spark, counts, "word_counts_live", f"{out}/live", "complete")
                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()]
 
-    replay.run(start)
+    replay.drain(start)
     return spark.table("word_counts_live")
+
+
+def live_vehicle_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each vehicle is now, with its latest stop and delay, readable by SQL as
+    ``vehicle_board_live`` while positions arrive."""
+    common.session(spark)
+    out = job_dir(spark, "vehicle-board")
+    replay, stream = _replay(spark, data_dir, out)
+    board = jobs.vehicle_board(stream, _keyed_calls(spark, data_dir))
+
+    def start():
+        return [live_table(spark, board, "vehicle_board_live", f"{out}/live", "update", ["topic", "vehicle_id"])
+                .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()]
+
+    replay.drain(start)
+    return spark.table("vehicle_board_live")
+
+
+def run_delay_service(spark: SparkSession, data_dir: str, home: str | None = None,
+                      service_dates=common.FEED_SERVICE_DATES) -> DataFrame:
+    """The live service in one start: timetable, delay streams of both modes, and the lasting history.
+
+    The history begins with the stored delay documents; each mode's published
+    delays are merged into it. All tables, topics and checkpoints lie under
+    ``home`` (a fresh folder by default). Started again there with the same input,
+    the service changes nothing; with more input, it goes on where it stopped.
+    Returns the history without the number of documents.
+    """
+    common.session(spark)
+    home = home or job_dir(spark, "delay-service")
+    history = f"{home}/history"
+    merge_into_history(spark, history, decode_delay_docs(common.delay_docs(spark, data_dir)))
+    run_delay_streams(spark, data_dir, home, service_dates=service_dates)
+    finish([jobs.start_history_stream(spark, history, f"{home}/checkpoints", sink="files",
+                                      sink_root=f"{home}/delay_topic", modes=MODES)])
+    return read_history(spark, history).drop("docs")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.operators import timetable as tt
 from headway.plans import common
 from headway.session import job_dir
+from headway.sources import api_answers as api
+from headway.sources import tables
 
 # Name looked up in the catalogue by the name-search job.
 LOOKUP_STOP_NAME = "Pętla Źródlana"
@@ -133,4 +138,45 @@ def partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     from headway.operators.profiling import partition_sizes as sizes
 
     common.session(spark)
-    return sizes(stops_with_lines(spark, data_dir))
+    return sizes(stops_with_lines(spark, data_dir), ["stop_group", "stop_post"])
+
+
+def outstanding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timetable requests that still lack a usable answer, so that the next fetch can complete the import."""
+    common.session(spark)
+    stop_answers, line_answers, departure_answers = common.answers(spark, data_dir)
+    missing = [
+        api.outstanding_requests(stop_answers, stop_answers, tables.STOP_RESPONSES, api.STOP_REQUEST),
+        api.outstanding_requests(tt.stop_catalogue(stop_answers), line_answers, tables.LINE_RESPONSES,
+                                 api.LINE_REQUEST),
+        api.outstanding_requests(tt.lines_per_stop(line_answers), departure_answers, tables.DEPARTURE_RESPONSES,
+                                 api.DEPARTURE_REQUEST)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), missing).select(
+        "source", "page", "stop_group", "stop_post", "line_label", "attempts")
+
+
+def land_requested_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request of a full import, each built from the answers before it, with the answer already landed for it.
+
+    Rebuilds the three answer tables without asking the service again: one row per
+    request, landed once. Requests that were never answered have status 0; fetch those
+    with ``sources.api_answers.fetch_responses``.
+    """
+    common.session(spark)
+    out = job_dir(spark, "requested-answers")
+    stop_answers, line_answers, departure_answers = common.answers(spark, data_dir)
+
+    def landed(requests: DataFrame, answers: DataFrame, request: tuple[str, ...], source: str) -> DataFrame:
+        found = api.latest_usable(answers, request).select(*request, "response_id", "fetched_at", "http_status", "body")
+        answered = (requests.select(*request).distinct().join(found, list(request), "left")
+                    .fillna(0, ["http_status"]).withColumn("error", F.lit("not answered")))
+        return api.land_responses(answered, request, f"{out}/{source}").withColumn("source", F.lit(source))
+
+    stops = landed(stop_answers, stop_answers, api.STOP_REQUEST, tables.STOP_RESPONSES)
+    posts = tt.stop_catalogue(stops).dropna(subset=list(api.LINE_REQUEST))
+    lines = landed(posts, line_answers, api.LINE_REQUEST, tables.LINE_RESPONSES)
+    labels = tt.lines_per_stop(lines).dropna(subset=list(api.DEPARTURE_REQUEST))
+    departures = landed(labels, departure_answers, api.DEPARTURE_REQUEST, tables.DEPARTURE_RESPONSES)
+    return (stops.unionByName(lines, allowMissingColumns=True).unionByName(departures, allowMissingColumns=True)
+            .select("source", "response_id", "page", "stop_group", "stop_post", "line_label", "fetched_at",
+                    "http_status", "body"))

@@ -152,3 +152,22 @@ STOPS_NAMED_SQL = IMPORT_CTES + "SELECT * FROM catalogue WHERE stop_name = 'Pęt
 STOP_LINES_MATCHING_SQL = IMPORT_CTES + """
 SELECT * FROM stops_with_lines WHERE contains(stop_group, '1001') AND contains(stop_post, '01')
 """
+
+
+def _outstanding(table: str, request: str, needed: str) -> str:
+    columns = ", ".join(c if c in request.split(", ") else f"NULL AS {c}"
+                        for c in ("page", "stop_group", "stop_post", "line_label"))
+    filled = " AND ".join(f"{c} IS NOT NULL" for c in request.split(", "))
+    return f"""
+SELECT '{table}' AS source, {columns}, coalesce(attempts, 0)::BIGINT AS attempts
+FROM (SELECT {request} FROM {needed} UNION SELECT {request} FROM {table}) LEFT JOIN
+     (SELECT {request}, count(*) AS attempts,
+             bool_or(http_status = 200 AND coalesce(try(json_type(body, '$.result')) = 'ARRAY', false)) AS usable
+      FROM {table} GROUP BY ALL) USING ({request})
+WHERE {filled} AND NOT coalesce(usable, false)"""
+
+
+OUTSTANDING_REQUESTS_SQL = IMPORT_CTES + " UNION ALL ".join([
+    _outstanding("stop_responses", "page", "stop_responses"),
+    _outstanding("line_responses", "stop_group, stop_post", "catalogue"),
+    _outstanding("departure_responses", "stop_group, stop_post, line_label", "stop_lines")])

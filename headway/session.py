@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,3 +72,30 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) on the (possibly remote) file system."""
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def date_files_in_order(spark: SparkSession, folders: list[str]) -> None:
+    """Give the files of each folder a later modification time than those of the folder before.
+
+    File streams take files in this order. The times end now and are a
+    millisecond apart, so files dated by a later call come after all of these.
+    """
+    now = int(time.time() * 1000)
+    for i, folder in enumerate(folders):
+        fs, p = _fs(spark, folder)
+        for status in fs.listStatus(p):
+            fs.setTimes(status.getPath(), now - len(folders) + 1 + i, -1)
+
+
+def sub_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -8,7 +8,9 @@ nothing is fetched twice to build them.
 
 from __future__ import annotations
 
+import datetime
 import re
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -25,9 +27,9 @@ DEPARTURE_REQUEST = ("stop_group", "stop_post", "line_label")
 
 def with_envelope(answers: DataFrame) -> DataFrame:
     """Adds the parsed envelope and the usability flag."""
-    return (answers
-            .withColumn("_envelope", parse_envelope(F.col("body")))
-            .withColumn("_usable", is_usable(F.col("http_status"), F.col("_envelope"))))
+    # From a one-row generator the parsed envelope cannot be copied into every use, so it is parsed once.
+    return (answers.select("*", F.explode(F.array(parse_envelope(F.col("body")))).alias("_envelope"))
+            .withColumn("_usable", is_usable(F.col("http_status"), F.col("body"), F.col("_envelope"))))
 
 
 def latest_usable(answers: DataFrame, request: Sequence[str]) -> DataFrame:
@@ -73,6 +75,20 @@ def rejected_answers(answers: DataFrame, source: str, request: Sequence[str]) ->
             ))
 
 
+def outstanding_requests(needed: DataFrame, answers: DataFrame, source: str, request: Sequence[str]) -> DataFrame:
+    """The needed requests without any usable answer: ``source``, the request columns and ``attempts``.
+
+    Requests already sent count as needed. ``attempts`` is the number of answers
+    landed for the request, 0 if it was never sent. Requests with a null part are left out.
+    """
+    sent = with_envelope(answers).groupBy(*request).agg(
+        F.count("*").alias("attempts"), F.max(F.col("_usable").cast("int")).alias("usable"))
+    known = needed.select(*request).distinct().join(sent, list(request), "full")
+    return (known.dropna(subset=list(request)).where(F.coalesce("usable", F.lit(0)) == 0)
+            .select(F.lit(source).alias("source"), *request,
+                    F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts")))
+
+
 # Fields a fetch adds to each request row.
 FETCHED_FIELDS = [
     T.StructField("fetched_at", T.TimestampType()),
@@ -84,15 +100,18 @@ FETCHED_FIELDS = [
 
 def fetch_responses(requests: DataFrame, url_col: str = "url", id_col: str = "request_id",
                     fetch: Callable[[str], tuple[int, str]] | None = None,
-                    attempts: int = 3, partitions: int | None = None) -> DataFrame:
+                    attempts: int = 3, partitions: int | None = None, per_second: float | None = None,
+                    pause_s: float = 1.0) -> DataFrame:
     """Fetch every request's URL on the executors; one answer row per request.
 
     ``requests`` holds one row per request with a unique ``id_col`` (a long,
     kept as ``response_id``), the URL and any request columns, which are
     carried through unchanged. ``fetch(url) -> (status, body)`` defaults to an
     HTTP GET with a 30-second time-out. Requests are spread over
-    ``partitions`` tasks, which also bounds the number of concurrent calls. A
-    failed call is retried up to ``attempts`` times; the last status and body
+    ``partitions`` tasks, which also bounds the number of concurrent calls; each
+    task makes at most ``per_second`` calls a second. A failed call, refused ones
+    (status 429) included, is tried up to ``attempts`` times, after pauses of
+    ``pause_s`` that double each time; the last status and body
     are kept, and a call that never answers gets status 0 and the error text.
     Land the result once (:func:`land_responses`) and build the parsed tables
     from that copy: calls are not repeatable, so nothing downstream should
@@ -117,13 +136,15 @@ def fetch_responses(requests: DataFrame, url_col: str = "url", id_col: str = "re
     schema = T.StructType(spread_out.schema.fields + FETCHED_FIELDS)
 
     def call_all(batches):
-        import datetime
-
+        free_at = 0.0
         for batch in batches:
             answers = []
             for url in batch[url_col]:
                 status, body, error = 0, None, None
-                for _ in range(max(1, attempts)):
+                for attempt in range(max(1, attempts)):
+                    pause = pause_s * 2 ** (attempt - 1) if attempt else 0.0
+                    time.sleep(max(pause, free_at - time.monotonic(), 0.0))
+                    free_at = time.monotonic() + (1 / per_second if per_second else 0.0)
                     try:
                         status, body = fetch(url)
                         error = None

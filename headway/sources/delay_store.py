@@ -45,8 +45,10 @@ HISTORY_SCHEMA = T.StructType([
 
 def decode_delay_docs(docs: DataFrame) -> DataFrame:
     """One typed record per stored document; missing or mistyped fields read as null."""
-    d = F.from_json(F.col("doc"), DOC_SCHEMA, {"allowNonNumericNumbers": "false"})
-    return docs.select(
+    # From a one-row generator the parsed document cannot be copied into every use, so it is parsed once.
+    parsed = F.from_json(F.col("doc"), DOC_SCHEMA, {"allowNonNumericNumbers": "false"})
+    d = F.col("_doc")
+    return docs.select("doc_id", "collection_name", F.explode(F.array(parsed)).alias("_doc")).select(
         "doc_id", "collection_name",
         d["vVehicleID"].alias("vehicle_id"),
         d["busStopName"].alias("stop_name"),
@@ -126,7 +128,10 @@ def merge_into_history(spark: SparkSession, path: str, records: DataFrame) -> Da
     part-way is completed by running it again.
     """
     day = F.to_date("event_ts")
-    fresh = records.dropDuplicates(["doc_id"]).withColumn("day", day)
+    staging = job_dir(spark, "history-merge")
+    (records.dropDuplicates(["doc_id"]).select("doc_id", *HISTORY_SCHEMA.fieldNames()[:-1], day.alias("day"))
+     .write.mode("errorifexists").parquet(f"{staging}/batch"))
+    fresh = spark.read.parquet(f"{staging}/batch")
     days = [r["day"] for r in fresh.select("day").distinct().collect()]
     if path_exists(spark, path):
         current = _on_days(spark.read.schema(TABLE_SCHEMA).parquet(path), days)
@@ -139,10 +144,9 @@ def merge_into_history(spark: SparkSession, path: str, records: DataFrame) -> Da
     key_rows = keys.withColumn("doc_id", F.lit(None).cast("string")).withColumn("kind", F.lit("key")) \
         .withColumn("day", day)
     doc_rows = _doc_rows(current.where(F.col("kind") == "doc")).unionByName(_doc_rows(new_docs))
-    staging = job_dir(spark, "history-merge")
     key_rows.select(*TABLE_SCHEMA.fieldNames()).unionByName(doc_rows) \
-        .write.mode("errorifexists").partitionBy("day").parquet(staging)
-    (spark.read.schema(TABLE_SCHEMA).parquet(staging)
+        .write.mode("errorifexists").partitionBy("day").parquet(f"{staging}/merged")
+    (spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     return read_history(spark, path)
 

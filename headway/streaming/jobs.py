@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.clocks import event_second
+from headway.functions.clocks import event_second, parse_iso_utc
+from headway.functions.payload import DELAY_WIRE_SCHEMA
 from headway.operators import delays as dl
 from headway.operators import matching, profiling
-from headway.session import job_dir
+from headway.session import job_dir, make_dirs
 from headway.sources.positions import decode_positions, usable_pings
 
 # Allowed lateness of a matched ping behind the newest matched ping of its mode.
@@ -64,6 +65,27 @@ def distances(messages: DataFrame, keyed_planned_calls: DataFrame) -> DataFrame:
     return dl.with_distance(matching.match_planned_time(pings, keyed_planned_calls)).select(*dl.DISTANCE_COLUMNS)
 
 
+def vehicle_board(messages: DataFrame, keyed_calls: DataFrame) -> DataFrame:
+    """Where each vehicle is, and its latest stop and delay, for update output mode.
+
+    The state is one row per topic and vehicle. It keeps the newest position and
+    the newest stop by their own times, so late messages never replace newer ones
+    and the result does not depend on the order of arrival.
+    """
+    decoded = decode_positions(messages).where(
+        "vehicle_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND event_ts IS NOT NULL")
+    here = F.struct("event_ts", "broker_ts", "kafka_partition", "kafka_offset", "lat", "lon")
+    stop = F.struct((-F.unix_seconds("event_ts")).alias("age"), "deviation_s", "line", "stop_id", "stop_name")
+    stops = matching.match_nearest_call(usable_pings(decoded), keyed_calls)
+    latest = (decoded.select("topic", "vehicle_id", here.alias("here"))
+              .unionByName(stops.select(F.col("mode").alias("topic"), "vehicle_id", stop.alias("stop")),
+                           allowMissingColumns=True)
+              .groupBy("topic", "vehicle_id").agg(F.max("here").alias("here"), F.min("stop").alias("stop")))
+    return latest.select("topic", "vehicle_id", "here.event_ts", "here.lat", "here.lon", "stop.line", "stop.stop_id",
+                         "stop.stop_name", F.timestamp_seconds(-F.col("stop.age")).alias("stop_ts"),
+                         F.col("stop.deviation_s").alias("delay_s"))
+
+
 def token_counts(messages: DataFrame) -> DataFrame:
     """Running token counts of the raw message text, for complete output mode."""
     return profiling.word_counts(messages)
@@ -83,7 +105,7 @@ DELAY_TOPICS = {"tram": "tramDelay", "bus": "busDelay"}
 
 
 def start_delay_streams(spark, timetable_path: str, service_dates, checkpoint_root: str,
-                        source: str = "kafka", source_path: str | None = None,
+                        source: str = "kafka", source_path: str | dict[str, str] | None = None,
                         source_options: dict[str, str] | None = None,
                         sink: str = "kafka", sink_root: str | None = None,
                         sink_options: dict[str, str] | None = None,
@@ -93,8 +115,9 @@ def start_delay_streams(spark, timetable_path: str, service_dates, checkpoint_ro
     """Start the delay job as one streaming query per mode and return the queries.
 
     Each mode reads its own calls from the saved timetable (by column name),
-    anchored to ``service_dates`` and kept in memory, matches the pings of its
-    own topic, drops pings more than ``lateness`` behind the newest matched
+    anchored to ``service_dates``, and subscribes to its own topic only, which
+    has the mode's name on the broker; for landed files, ``source_path`` is one
+    folder, or one for each mode. It drops pings more than ``lateness`` behind the newest matched
     one, and publishes each final delay once as a keyed JSON message: to the
     mode's broker topic (``DELAY_TOPICS``) or to ``sink_root/<mode>``. Every
     mode has its own checkpoint under ``checkpoint_root``. With
@@ -106,9 +129,11 @@ def start_delay_streams(spark, timetable_path: str, service_dates, checkpoint_ro
     from headway.sources.positions import read_position_stream
     from headway.streaming.sinks import to_delay_topic
 
-    messages = read_position_stream(spark, source, source_path, source_options)
     started = []
     for mode in modes:
+        path = source_path[mode] if isinstance(source_path, dict) else source_path
+        topic = {"subscribe": mode} if source == "kafka" else {}
+        messages = read_position_stream(spark, source, path, {**topic, **(source_options or {})})
         keyed = (keyed_calls or {}).get(mode)
         if keyed is None:
             keyed = mode_calls(spark, timetable_path, service_dates, mode)
@@ -122,3 +147,45 @@ def start_delay_streams(spark, timetable_path: str, service_dates, checkpoint_ro
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
         started.append(writer.start())
     return started
+
+
+def published_records(messages: DataFrame, mode: str) -> DataFrame:
+    """Delay records, with document ids, from the messages of one mode's delay topic (``key``, ``value``).
+
+    The id follows from the message, so one delivered twice is the same document.
+    """
+    v = F.from_json(F.col("value"), DELAY_WIRE_SCHEMA)
+    return messages.select(
+        F.md5(F.concat_ws(" ", F.lit(mode), "key", "value")).alias("doc_id"), F.lit(mode).alias("collection_name"),
+        F.inline(F.array(F.struct(v["vVehicleID"].alias("vehicle_id"), v["busStopName"].alias("stop_name"),
+                                  v["busStopID"].alias("stop_id"), v["line"].alias("line"),
+                                  parse_iso_utc(v["timestamp"]).alias("event_ts"),
+                                  v["delay"].cast("double").alias("delay_s")))))
+
+
+def start_history_stream(spark, history_path: str, checkpoint_root: str, sink: str = "kafka",
+                         sink_root: str | None = None, sink_options: dict[str, str] | None = None,
+                         modes=("tram", "bus"), available_now: bool = True, trigger_interval: str = "1 minute"):
+    """Start the query that merges the delay topics of all modes into the history at ``history_path``.
+
+    It reads what :func:`start_delay_streams` publishes, so it takes the same ``sink`` arguments.
+    """
+    from headway.streaming.sinks import MAX_FILES_PER_TRIGGER, history_writer
+
+    records = None
+    for mode in modes:
+        if sink == "kafka":
+            stream = (spark.readStream.format("kafka").options(**(sink_options or {}))
+                      .option("subscribe", DELAY_TOPICS.get(mode, f"{mode}Delay"))
+                      .option("startingOffsets", "earliest").load()
+                      .select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")))
+        else:
+            make_dirs(spark, f"{sink_root}/{mode}")
+            stream = (spark.readStream.schema("key string, value string")
+                      .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+                      .format("json" if sink == "files" else sink).load(f"{sink_root}/{mode}"))
+        own = published_records(stream, mode)
+        records = own if records is None else records.unionByName(own)
+    writer = history_writer(records, history_path).option("checkpointLocation", f"{checkpoint_root}/history")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
+    return writer.start()

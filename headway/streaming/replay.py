@@ -2,69 +2,84 @@
 
 The live jobs read the broker (Kafka source, ``maxOffsetsPerTrigger`` and an
 ``availableNow`` trigger drain the backlog in bounded micro-batches). To
-re-run them over a landed copy of the topic, the copy is cut into slices of
-arrival time and each slice is landed into the job's input folder only after
-the previous one has been processed, so every slice forms whole micro-batches
-and pings reach the watermark logic in the order the broker received them.
-Each run restarts the queries from their checkpoints.
+re-run them over a landed copy of the topic, the copy is cut into slices of a
+bounded number of messages in the order the broker received them, and each
+slice becomes a micro-batch of its own, whatever the size of the feed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headway.session import path_exists
+from headway.session import date_files_in_order, make_dirs, path_exists
 from headway.sources.positions import MESSAGE_SCHEMA
 
-# Arrival time covered by one landed slice of a replay.
-DEFAULT_SLICE_SECONDS = 12 * 3600
+# Largest number of messages in one slice of a replay.
+DEFAULT_SLICE_MESSAGES = 10_000
 
 
 class ArrivalReplay:
-    """Lands a message table into ``folder`` one arrival-time slice at a time.
+    """Lands a message table into ``folder``, one arrival-ordered slice per sub-folder.
 
-    The table is staged once beside ``folder``, partitioned by slice number, so
-    landing a slice reads only that slice's files.
+    No slice holds more than ``slice_messages`` messages. With ``slice_seconds``,
+    slices also end with each such span of arrival time. The cut depends on the
+    messages alone, so a restarted application finds the same slices and lands none twice.
     """
 
-    def __init__(self, messages: DataFrame, folder: str, slice_seconds: int = DEFAULT_SLICE_SECONDS):
+    def __init__(self, messages: DataFrame, folder: str, slice_messages: int = DEFAULT_SLICE_MESSAGES,
+                 slice_seconds: int | None = None):
         self.spark = messages.sparkSession
         self.folder = folder
-        self.staging = f"{folder.rstrip('/')}-staging"
-        self.slice_seconds = slice_seconds
-        if path_exists(self.spark, f"{self.staging}/_SUCCESS"):
-            # A restarted application replays the copy staged by its first run.
-            staged = self.spark.read.parquet(self.staging)
-            self.slices = staged.agg(F.max("replay_slice")).first()[0]
-            self.slices = 0 if self.slices is None else int(self.slices) + 1
-            return
+        make_dirs(self.spark, folder)
         messages = messages.select(*MESSAGE_SCHEMA.fieldNames())
-        micros = F.unix_micros("broker_ts")
-        lo, hi = messages.agg(F.min(micros), F.max(micros)).first()
-        self.slices = 0 if lo is None else int((hi - lo) // (slice_seconds * 1_000_000)) + 1
-        slice_no = F.floor((micros - F.lit(lo or 0)) / F.lit(slice_seconds * 1_000_000))
-        (messages.withColumn("replay_slice", slice_no)
-         .write.mode("errorifexists").partitionBy("replay_slice").parquet(self.staging))
+        first = messages.agg(F.min(F.unix_seconds("broker_ts"))).first()[0] or 0
+        span = F.floor((F.unix_seconds("broker_ts") - first) / slice_seconds) if slice_seconds else F.lit(0)
+        timed = messages.withColumns({"_span": span.cast("long"), "_second": F.unix_seconds("broker_ts")})
+
+        # Messages are numbered within their second of arrival; only the counts per second are added up in one place.
+        earlier = Window.partitionBy("_span").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+        seconds = (timed.groupBy("_span", "_second").agg(F.count("*").alias("_n"))
+                   .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+        within = Window.partitionBy("_second").orderBy("broker_ts", "topic", "kafka_partition", "kafka_offset")
+        chunk = F.floor((F.col("_before") + F.row_number().over(within) - 1) / slice_messages)
+        self._cut = timed.join(seconds, ["_span", "_second"]).withColumn("_chunk", chunk)
+        totals = seconds.groupBy("_span").agg(F.sum("_n").alias("n")).orderBy("_span").collect()
+        self.slices = [(t["_span"], chunk) for t in totals for chunk in range((t["n"] - 1) // slice_messages + 1)]
 
     def __len__(self) -> int:
-        return self.slices
+        return len(self.slices)
 
-    def land(self, i: int) -> None:
-        """Append slice ``i`` of the staged table to the input folder."""
-        staged = self.spark.read.parquet(self.staging)
-        (staged.where(F.col("replay_slice") == i).select(*MESSAGE_SCHEMA.fieldNames())
-         .write.mode("append").parquet(self.folder))
+    def land(self, slices: range) -> None:
+        """Write these slices into the folder, one file each, dated in their order."""
+        wanted = [i for i in slices if not path_exists(self.spark, f"{self.folder}/replay_slice={i}")]
+        if not wanted:
+            return
+        numbers = self.spark.createDataFrame([(*self.slices[i], i) for i in wanted],
+                                             "_span long, _chunk long, replay_slice int")
+        (self._cut.join(F.broadcast(numbers), ["_span", "_chunk"])
+         .select(*MESSAGE_SCHEMA.fieldNames(), "replay_slice").repartition("replay_slice")
+         .write.mode("append").partitionBy("replay_slice").parquet(self.folder))
+        date_files_in_order(self.spark, [f"{self.folder}/replay_slice={i}" for i in wanted])
 
     def run(self, start_queries: Callable[[], list[StreamingQuery]], slices: range | None = None) -> None:
         """For each slice: land it, start the queries (``availableNow``) and wait for them."""
         for i in (slices if slices is not None else range(len(self))):
-            self.land(i)
-            queries = start_queries()
-            for q in queries:
-                q.awaitTermination()
-                if q.exception() is not None:
-                    raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
+            self.land(range(i, i + 1))
+            finish(start_queries())
+
+    def drain(self, start_queries: Callable[[], list[StreamingQuery]], slices: range | None = None) -> None:
+        """Land all slices, then start the queries once and wait until they have processed them one by one."""
+        self.land(slices if slices is not None else range(len(self)))
+        finish(start_queries())
+
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Wait for the queries to end; raises if one failed."""
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"stream {q.name} failed: {q.exception()}")

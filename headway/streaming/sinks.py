@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from headway.sources.delay_store import write_with_retries
+from headway.session import path_exists, remove_folder, sub_folders
+from headway.sources.delay_store import merge_into_history, write_with_retries
 
 # Largest number of files of one topic folder taken by one micro-batch.
 MAX_FILES_PER_TRIGGER = 1000
@@ -41,8 +42,6 @@ def live_table(spark: SparkSession, df: DataFrame, name: str, path: str, output_
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    from headway.session import path_exists
-
     if not path_exists(spark, path):
         spark.createDataFrame([], df.schema).write.parquet(f"{path}/batch=-1")
     register_live_view(spark, name, path, output_mode, key, df.columns)
@@ -71,20 +70,56 @@ def read_live_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def snapshot_writer(df: DataFrame, path: str | None = None, fmt: str = "parquet",
                     options: dict[str, str] | None = None) -> DataStreamWriter:
-    """Writer that overwrites a table with the whole aggregate on every trigger.
+    """Writer that replaces a table with the whole aggregate on every trigger.
+
+    With ``path``, every trigger writes a new version of the table into a folder
+    of its own. It counts from the moment its success marker appears, so readers (see
+    :func:`read_snapshot`) always get one complete version. The version before
+    stays for readers that have begun; older ones of this run are deleted.
 
-    The table is a folder (``path``) by default; any batch format can be named
-    instead, such as a Cassandra table through its connector's format and
-    ``keyspace``/``table`` options.
+    Without ``path``, a table of another batch format is overwritten, such as a
+    Cassandra table through its connector's format and ``keyspace``/``table`` options.
     """
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite").format(fmt).options(**(options or {}))
-        if path is not None:
-            writer.save(path)
-        else:
-            writer.save()
-
-    return df.writeStream.outputMode("complete").foreachBatch(overwrite)
+    written = []
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        version = f"{path}/{VERSION}{batch_id}"
+        if path is None:
+            batch.write.mode("overwrite").format(fmt).options(**(options or {})).save()
+        elif not path_exists(session, f"{version}/_SUCCESS"):
+            batch.write.mode("overwrite").format(fmt).options(**(options or {})).save(version)
+            written.append(version)
+            while len(written) > 2:
+                remove_folder(session, written.pop(0))
+
+    return df.writeStream.outputMode("complete").foreachBatch(replace)
+
+
+# Name of the folder of one version of a snapshot table, before its number.
+VERSION = "version-"
+
+
+def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The newest complete version of a snapshot table."""
+    versions = [int(name.removeprefix(VERSION)) for name in sub_folders(spark, path)
+                if name.startswith(VERSION) and path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    if not versions:
+        raise FileNotFoundError(f"no complete version of a table in {path}")
+    return spark.read.format(fmt).load(f"{path}/{VERSION}{max(versions)}")
+
+
+def history_writer(records: DataFrame, path: str) -> DataStreamWriter:
+    """Writer that merges delay records, with document ids, into the lasting history at ``path``.
+
+    The history knows the documents it holds, so a re-run micro-batch or a message
+    delivered twice changes nothing. Let one stream write all modes: merges of
+    the same day must not overlap.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_history(batch.sparkSession, path, batch)
+
+    return records.writeStream.foreachBatch(merge)
 
 
 def store_writer(records: DataFrame, path: str, collection: str, retries: int = 3) -> DataStreamWriter:

@@ -38,9 +38,8 @@ def test_request_urls_encode_values(spark):
 
 
 def test_partition_sizes_cover_every_row(spark):
-    df = spark.range(100).repartition(7)
-    sizes = profiling.partition_sizes(df).collect()
-    assert len(sizes) == 7 and sum(r.rows for r in sizes) == 100
+    sizes = profiling.partition_sizes(spark.range(100), ["id"]).collect()
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r.rows for r in sizes) == 100
 
 
 def test_count_and_top_keys_group_missing_keys(spark):
