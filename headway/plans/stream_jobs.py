@@ -26,7 +26,7 @@ from headway.sources.delay_store import (STORED_SCHEMA, decode_delay_docs, merge
                                          read_history)
 from headway.sources.positions import read_position_stream
 from headway.streaming import jobs
-from headway.streaming.replay import DEFAULT_SLICE_MESSAGES, ArrivalReplay, finish
+from headway.streaming.replay import DEFAULT_SLICE_MESSAGES, ONE_SLICE_PER_BATCH, ArrivalReplay, finish
 from headway.streaming.sinks import live_table, read_live_batches, read_snapshot, snapshot_writer, store_writer
 
 MODES = ("tram", "bus")
@@ -48,7 +48,7 @@ def _keyed_calls(spark: SparkSession, data_dir: str, mode: str | None = None) ->
 def _replay(spark: SparkSession, data_dir: str, out: str,
             slice_messages: int = UNORDERED_SLICE_MESSAGES) -> tuple[ArrivalReplay, DataFrame]:
     replay = ArrivalReplay(common.messages(spark, data_dir), f"{out}/input", slice_messages)
-    return replay, read_position_stream(spark, "parquet", f"{out}/input")
+    return replay, read_position_stream(spark, "parquet", f"{out}/input", ONE_SLICE_PER_BATCH)
 
 
 def _mode_replays(spark: SparkSession, data_dir: str, out: str, slice_messages: int) -> dict[str, ArrivalReplay]:
@@ -82,8 +82,8 @@ def run_delay_streams(spark: SparkSession, data_dir: str, out: str, part: float
         replay.land(range(math.ceil(len(replay) * part)))
     finish(jobs.start_delay_streams(
         spark, timetable, service_dates, f"{out}/checkpoints", source="parquet",
-        source_path={mode: f"{out}/input/{mode}" for mode in MODES}, sink="files", sink_root=f"{out}/delay_topic",
-        modes=MODES))
+        source_path={mode: f"{out}/input/{mode}" for mode in MODES}, source_options=ONE_SLICE_PER_BATCH,
+        sink="files", sink_root=f"{out}/delay_topic", modes=MODES))
 
 
 def published_delays(spark: SparkSession, out: str) -> DataFrame:
@@ -137,7 +137,7 @@ def late_matched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     started = []
     for mode, replay in _mode_replays(spark, data_dir, f"{out}/input", LATE_SLICE_MESSAGES).items():
         replay.land(range(len(replay)))
-        stream = read_position_stream(spark, "parquet", replay.folder)
+        stream = read_position_stream(spark, "parquet", replay.folder, ONE_SLICE_PER_BATCH)
         matches = jobs.matched_pings(stream, _keyed_calls(spark, data_dir, mode), mode)
         started.append(_late_writer(matches, f"{out}/side/{mode}", LATENESS_S)
                        .option("checkpointLocation", f"{out}/checkpoints/{mode}").trigger(availableNow=True).start())

@@ -92,7 +92,7 @@ def read_position_stream(spark: SparkSession, source: str = "kafka", path: str |
     ``kafka.bootstrap.servers`` and ``subscribe`` in ``options``; bound each
     micro-batch with ``maxOffsetsPerTrigger``). Any other value reads landed
     message files of that format from ``path`` in arrival order of the files
-    and its sub-folders (one file per micro-batch unless ``maxFilesPerTrigger`` says otherwise).
+    and its sub-folders (bound each micro-batch with ``maxFilesPerTrigger``).
     """
     opts = dict(options or {})
     if source == "kafka":
@@ -101,5 +101,5 @@ def read_position_stream(spark: SparkSession, source: str = "kafka", path: str |
             F.col("topic"), F.col("partition").alias("kafka_partition"),
             F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("broker_ts"),
             F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
-    opts = {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"} | opts
+    opts.setdefault("recursiveFileLookup", "true")
     return spark.readStream.format(source).schema(MESSAGE_SCHEMA).options(**opts).load(path)

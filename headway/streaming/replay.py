@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from headway.session import date_files_in_order, make_dirs, path_exists
 from headway.sources.positions import MESSAGE_SCHEMA
 
+# Option of the stream that reads a replay: each slice is one file.
+ONE_SLICE_PER_BATCH = {"maxFilesPerTrigger": "1"}
 # Largest number of messages in one slice of a replay.
 DEFAULT_SLICE_MESSAGES = 10_000
 
