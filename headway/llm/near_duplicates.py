@@ -192,17 +192,21 @@ def _candidates(signatures: DataFrame, folder: str) -> DataFrame:
             .distinct())
 
 
-def _texts(wanted: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """``text_key`` and ``text`` of the wanted texts, once each."""
+def _save_texts(docs: DataFrame, text: str, folder: str) -> DataFrame:
+    """``text_key`` and ``text`` of every text that shares a bucket with another, once each.
+
+    Copies are dropped before the texts are shuffled, and all later steps read this one table.
+    """
+    wanted = docs.sparkSession.read.parquet(f"{folder}/shared-buckets").select("text_key").distinct()
     key = F.arrow_udf(_text_keys, "binary")
-    return (docs.select(key(F.col(text)).alias("text_key"), F.col(text).alias("text"))
-            .join(wanted, "text_key").dropDuplicates(["text_key"]))
+    (docs.select(key(F.col(text)).alias("text_key"), F.col(text).alias("text")).dropDuplicates(["text_key"])
+     .join(wanted, "text_key").write.parquet(f"{folder}/texts"))
+    return docs.sparkSession.read.parquet(f"{folder}/texts")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs of texts that are similar when compared in full."""
-    wanted = pairs.select(F.explode(F.array("node", "other")).alias("text_key")).distinct()
-    alike, texts = F.arrow_udf(_similarity, "double"), _texts(wanted, docs, text)
+    alike = F.arrow_udf(_similarity, "double")
     for side in ("node", "other"):
         pairs = pairs.join(texts.toDF(side, f"{side}_text"), side)
     return pairs.where(alike("node_text", "other_text") >= similarity).select("node", "other")
@@ -273,7 +277,7 @@ def _block_links(block: pa.Table, least: float, similarity: float) -> Iterator[t
             yield keys[i], keys[j]
 
 
-def _links_between_classes(signatures: DataFrame, classes: DataFrame, docs: DataFrame, text: str, similarity: float,
+def _links_between_classes(signatures: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float,
                            least: float, folder: str) -> DataFrame:
     """Links between texts that share a bucket but are in different ``classes`` (text_key, component).
 
@@ -314,7 +318,6 @@ def _links_between_classes(signatures: DataFrame, classes: DataFrame, docs: Data
      .repartition(*PLACE).sortWithinPartitions(*PLACE).mapInArrow(with_partner, MEMBER)
      .write.parquet(f"{folder}/open"))
     met = spark.read.parquet(f"{folder}/open")
-    texts = _texts(met.select("text_key").distinct(), docs, text)
     (met.join(texts, "text_key").repartition(*PLACE).sortWithinPartitions(*PLACE)
      .mapInArrow(linked, "node binary, other binary").write.parquet(f"{folder}/links/between"))
     return spark.read.parquet(f"{folder}/links/between")
@@ -344,6 +347,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     least = LEAST_AGREEMENT - (SIMILARITY - similarity)
     pairs = _candidates(distinct, folder)
+    texts = _save_texts(docs, text, folder)
     sketches = distinct.select("text_key", "sketch")
     for side in ("node", "other"):
         pairs = pairs.join(sketches.toDF(side, f"{side}_sketch"), side)
@@ -357,7 +361,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                          F.struct("node", "other").alias("pair"))
             .groupBy("text_key").agg(F.max_by("pair", F.struct("agreement", "pair")).alias("pair"))
             .select("pair.*").distinct())
-    _verified(best, docs, text, similarity).write.parquet(f"{folder}/links/first")
+    _verified(best, texts, similarity).write.parquet(f"{folder}/links/first")
     links = spark.read.parquet(f"{folder}/links/first")
     classes = _hubs(links)
     rest = pairs.select("node", "other").join(best, ["node", "other"], "left_anti")
@@ -365,11 +369,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         rest = (rest.join(classes.toDF(side, f"{side}_class"), side, "left")
                 .withColumn(f"{side}_class", F.coalesce(f"{side}_class", side)))  # equal only if joined
     rest = rest.where(F.col("node_class") != F.col("other_class")).select("node", "other")
-    _verified(rest, docs, text, similarity).write.parquet(f"{folder}/links/second")
+    _verified(rest, texts, similarity).write.parquet(f"{folder}/links/second")
     links = links.unionByName(spark.read.parquet(f"{folder}/links/second"))
 
     classes = connected_components(links)
-    between = _links_between_classes(distinct, classes.withColumnRenamed("node", "text_key"), docs, text, similarity,
+    between = _links_between_classes(distinct, classes.withColumnRenamed("node", "text_key"), texts, similarity,
                                      least, folder)
     links = classes.withColumnRenamed("component", "other").unionByName(between)
     classes = connected_components(links).withColumnRenamed("node", "text_key")
