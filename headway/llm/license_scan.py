@@ -31,12 +31,18 @@ NOTICES = {
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
     "cc-by": "Licensed under CC BY",
     "cc-by-nc": "Licensed under CC BY-NC",
+    "cc-by-nc-nd": "Licensed under CC BY-NC-ND",
+    "cc-by-nc-sa": "Licensed under CC BY-NC-SA",
+    "cc-by-nd": "Licensed under CC BY-ND",
+    "cc-by-sa": "Licensed under CC BY-SA",
     "all-rights-reserved": "All rights reserved",
 }
 
 GRAM_WORDS = 2
 SHIFT = 3
 LEAST_SHARE = 0.7
+# Shorter notices need all their words.
+SHORT_NOTICE = 8
 
 
 def _words(text: Column) -> Column:
@@ -53,13 +59,21 @@ def _grams(words: Column) -> Column:
 
 
 def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """One row per word gram of each template: template, label, exact, grams, at, gram."""
-    rows = [(n, label, exact, text) for n, (label, exact, text) in enumerate(
-        [*((k, True, v) for k, v in phrases.items()), *((k, False, v) for k, v in notices.items())])]
-    return (spark.createDataFrame(rows, "template int, label string, exact boolean, text string")
-            .withColumn("grams", _grams(_words(F.col("text"))))
-            .select("template", "label", "exact", F.size("grams").alias("grams"),
-                    F.posexplode("grams").alias("at", "gram")))
+    """One row per template: template, label, exact, words, telling.
+
+    ``telling`` lists the places of the words that must not be missing: all those
+    of a short notice, and those that tell a notice from another one made of its
+    other words.
+    """
+    lower = str.maketrans(CAPITALS + SEPARATORS, CAPITALS.lower() + " " * len(SEPARATORS))
+    rows = [(label, exact, [w for w in text.translate(lower).split(" ") if w])
+            for exact, texts in ((True, phrases), (False, notices)) for label, text in texts.items()]
+    shorter = [set(words) for _, exact, words in rows if not exact]
+    return spark.createDataFrame(
+        [(n, label, exact, words, [] if exact else
+          [k for k, w in enumerate(words) if len(words) < SHORT_NOTICE or any(s < set(words) and w not in s for s in shorter)])
+         for n, (label, exact, words) in enumerate(rows)],
+        "template int, label string, exact boolean, words array<string>, telling array<int>")
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -70,14 +84,19 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Every rolling word pair of every text is joined to the positions of the
     same pair in the templates. Pairs vote for the offset between text and
     template; neighbouring offsets, as an added or dropped word leaves them,
-    are merged, and a span counts if it holds at least ``least_share`` of the
-    template's pairs. Phrases need all their words in place, one after another.
+    are merged to spans. Phrases need all their words in place, one after another.
+
+    The span of a notice is verified by its words: those that text and notice
+    share, in place, must make up ``least_share`` of both. All words of a short
+    notice must be among them, and those that tell a notice from one that it
+    contains. A notice within the span of a longer one does not count, so CC
+    BY-NC is not CC BY as well.
 
     Columns: the id; ``n_words``; ``n_base``, ``first_word`` and ``last_word``,
     the number of phrase places with the smallest and largest start (words from
     0, null if none); ``base_labels`` of the phrases and ``labels`` of phrases
     and notices, distinct, sorted and joined by commas; ``score``, the largest
-    share of a template found (0 if none). Null and empty texts have 0 words.
+    share of common words (0 if none). Null and empty texts have 0 words.
     Rows with null or repeated ids are scanned each on its own.
     """
     spark = docs.sparkSession
@@ -85,39 +104,53 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Each document brings one gram of its own at the end, which keeps documents
     # without any match and carries their word count through the join.
     end = F.xxhash64(F.lit("end of document"), F.lit(0))
-    templates = templates.unionByName(spark.range(1).select(
-        F.lit(-1).alias("template"), F.lit(None).cast("string").alias("label"), F.lit(True).alias("exact"),
-        F.lit(1).alias("grams"), F.lit(0).alias("at"), end.alias("gram")))
+    grams = (templates.select("template", F.posexplode(_grams(F.col("words"))).alias("at", "gram"))
+             .unionByName(spark.range(1).select(F.lit(-1).alias("template"), F.lit(0).alias("at"), end.alias("gram"))))
     hits = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("key_id"),
                         _words(F.col(text)).alias("words"))
             .select("row", "key_id", F.size("words").alias("n_words"),
                     F.posexplode(F.concat(_grams(F.col("words")), F.array(end))).alias("place", "gram"))
-            .join(F.broadcast(templates), "gram"))
-    diagonals = (hits.groupBy("row", "key_id", "n_words", "template", "label", "exact", "grams",
-                              (F.col("place") - F.col("at")).alias("offset"))
-                 .agg(F.collect_set("at").alias("votes")))
-    # Phrases must match on one diagonal, so each keeps its own group there.
+            .join(F.broadcast(grams), "gram"))
+    known = templates.select("template", "label", "exact", "telling", F.size("words").alias("length"))
+    diagonals = (hits.groupBy("row", "key_id", "n_words", "template", (F.col("place") - F.col("at")).alias("offset"))
+                 .agg(F.collect_set("at").alias("votes"))
+                 .join(F.broadcast(known), "template", "left"))
+    # Phrases must match on one diagonal, so each keeps its own group there. Short
+    # notices allow smaller shifts, which keeps repeated ones apart.
     along = Window.partitionBy("row", "template").orderBy("offset")
+    shift = F.least(F.lit(SHIFT), F.floor(F.col("length") / 4))
     new_span = F.col("exact") | F.lag("offset").over(along).isNull() | (
-        F.col("offset") - F.lag("offset").over(along) > SHIFT)
-    spans = (diagonals.withColumn("span", F.sum(new_span.cast("int")).over(along))
-             .groupBy("row", "key_id", "n_words", "template", "label", "exact", "grams", "span")
-             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("votes")))).alias("found"),
-                  F.min("offset").alias("start"))
-             .withColumn("share", F.col("found") / F.col("grams")))
-    named = F.col("label").isNotNull()
-    base = named & F.col("exact") & (F.col("found") == F.col("grams"))
-    good = base | (named & ~F.col("exact") & (F.col("share") >= least_share))
-
-    def joined(condition: Column) -> Column:
-        return F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")
+        F.col("offset") - F.lag("offset").over(along) > shift)
+    held = F.array_distinct(F.flatten(F.transform(
+        F.flatten(F.collect_list("votes")), lambda at: F.sequence(at, at + (GRAM_WORDS - 1)))))
+    spans = (diagonals.withColumn("span", F.sum(F.coalesce(new_span, F.lit(True)).cast("int")).over(along))
+             .groupBy("row", "key_id", "n_words", "template", "span")
+             .agg(F.first("label").alias("label"), F.first("exact").alias("exact"), F.first("length").alias("length"),
+                  F.first("telling").alias("telling"), held.alias("held"),
+                  F.min(F.col("offset") + F.array_min("votes")).alias("start"),
+                  F.max(F.col("offset") + F.array_max("votes") + GRAM_WORDS).alias("stop"))
+             .withColumn("share", F.size("held") / F.greatest("length", F.col("stop") - F.col("start"))))
+    base = F.col("exact") & (F.size("held") == F.col("length"))
+    verified = ~F.col("exact") & (F.col("share") >= least_share) & (
+        F.size(F.array_except("telling", "held")) == 0)
+    # In the order of their starts, longest first, a span lies within an earlier one that ends no sooner.
+    before = (Window.partitionBy("row").orderBy("start", F.col("stop").desc(), F.col("length").desc(), "template")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    within = F.max(F.when(F.col("verified"), F.col("stop"))).over(before) >= F.col("stop")
+    spans = (spans.select("row", "key_id", "n_words", "template", "label", "length", "start", "stop", "share",
+                          F.coalesce(base, F.lit(False)).alias("base"),
+                          F.coalesce(verified, F.lit(False)).alias("verified"))
+             .withColumn("good", F.col("base") | F.col("verified") & ~F.coalesce(within, F.lit(False))))
+
+    def joined(condition: str) -> Column:
+        return F.array_join(F.array_sort(F.collect_set(F.when(F.col(condition), F.col("label")))), ",")
 
     return (spans.groupBy("row", "key_id", "n_words")
-            .agg(F.count(F.when(base, 1)).alias("n_base"),
-                 F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
-                 F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
-                 joined(base).alias("base_labels"), joined(good).alias("labels"),
-                 F.coalesce(F.max(F.when(good, F.col("share"))), F.lit(0.0)).alias("score"))
+            .agg(F.count(F.when(F.col("base"), 1)).alias("n_base"),
+                 F.min(F.when(F.col("base"), F.col("start"))).cast("long").alias("first_word"),
+                 F.max(F.when(F.col("base"), F.col("start"))).cast("long").alias("last_word"),
+                 joined("base").alias("base_labels"), joined("good").alias("labels"),
+                 F.coalesce(F.max(F.when(F.col("good"), F.col("share"))), F.lit(0.0)).alias("score"))
             .select(F.col("key_id").alias(doc_id), F.col("n_words").cast("long").alias("n_words"), "n_base",
                     "first_word", "last_word", "base_labels", "labels", "score"))
 

@@ -65,6 +65,25 @@ def test_license_phrases_equal_a_plain_search(spark):
     assert got[99].labels == "gpl" and not got[99].base_labels and 0 < got[99].score < 1
 
 
+def test_each_license_notice_gets_its_own_label_only(spark):
+    rnd = random.Random(4)
+    notices = license_scan.NOTICES
+    texts = [f"{sentences(k, 9)} {n}. {sentences(k + 50, 9)}" for k, n in enumerate(notices.values())]
+    expected = [{label} for label in notices]
+    for k in range(40):  # several notices in one text, each found by a plain comparison of words
+        picked = [rnd.choice(list(notices)) for _ in range(rnd.randint(2, 5))]
+        texts.append(" ".join(f"{notices[p]} {sentences(100 + k, 6)}" for p in picked))
+        expected.append(set(picked))
+    texts += ["All rights reserved. " * 500, "licensed under a CC BY-NC", "Licensed under CC", "Licensed under CC BY 4.0"]
+    expected += [{"all-rights-reserved"}, {"cc-by-nc"}, set(), {"cc-by"}]
+    got = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, enumerate(texts))).collect()}
+    for k, labels in enumerate(expected):
+        assert set(filter(None, got[k].labels.split(","))) == labels, texts[k][:200]
+        assert 0 <= got[k].score <= 1
+    empty = license_scan.scan_licenses(documents(spark, []))
+    assert empty.count() == 0
+
+
 def exact_classes(texts):
     """The first text of each text's class, from the similarity of all pairs."""
     def runs(text):
