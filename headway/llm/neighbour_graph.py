@@ -49,8 +49,16 @@ def _top(scores: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(scores)), columns.shape[1]), columns.reshape(-1)
 
 
+def _packed(vector: list[float], largest: float) -> bytes:
+    """A vector in half precision behind its own scale, relative to the largest component of all vectors."""
+    v = np.array(vector) / largest
+    scale = np.abs(v).max()
+    return np.float32(scale).tobytes() + (v / (scale or 1)).astype(np.float16).tobytes()
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float16).reshape(len(column), -1).astype(np.float32)
+    rows = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), -1)
+    return rows[:, 4:].copy().view(np.float16).astype(np.float32) * rows[:, :4].copy().view(np.float32)
 
 
 def _edges(ids: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
@@ -94,20 +102,21 @@ def neighbour_graph(nodes: DataFrame, folder: str) -> DataFrame:
     neighbours, and as many nodes that name it as a neighbour, with their
     vectors; neighbours of a neighbour are likely to be neighbours. Rounds go on until few
     edges change, so larger tables get more of them. Edges are scored on
-    half-precision copies. Each round is a table in ``folder``.
+    half-precision copies, scaled so that values of any size fit. Each round is a table in ``folder``.
     """
     spark = nodes.sparkSession
+    size = F.array_max(F.transform("v", F.abs))
+    first = nodes.agg(F.max(F.size("v")).alias("n"), F.max(size).alias("largest")).first()
 
     def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            yield pa.array([np.array(v, dtype=np.float16).tobytes() for v in column.to_pylist()], pa.binary())
+            yield pa.array([_packed(v, first.largest) for v in column.to_pylist()], pa.binary())
 
     nodes.select("vec_id", F.arrow_udf(pack, "binary")("v").alias("packed"), "v").write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
-    first = nodes.select(F.size("v").alias("n")).first()
     random = np.random.default_rng(7)
     edges = spark.createDataFrame([], EDGE)
-    for _ in range(FIRST_ROUNDS if first else 0):
+    for _ in range(FIRST_ROUNDS if first.n else 0):
         direction = F.array(*(F.lit(float(x)) for x in random.normal(size=first.n)))
         along = F.aggregate(F.zip_with("v", direction, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
         edges = edges.unionByName(nodes.select("vec_id", "packed", along.alias("along"))
@@ -181,8 +190,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, most: int = 20, key: st
 
     Columns query_id, rank (from 1), vec_id and score; the query itself is left
     out and ties go to the smaller vec_id. Equal vectors are one node of the
-    graph, and each node lists its smallest ids, so any number of copies costs
-    one search. Vectors that are null or zero, or hold null or non-finite
+    graph, searched once, and each node lists its smallest ids, so any number of
+    copies costs one search. Vectors that are null or zero, or hold null or non-finite
     components, take no part, nor do rows without an id. The result is
     approximate; vectors should be of similar length.
     """
@@ -199,9 +208,14 @@ def nearest_vectors(vectors: DataFrame, queries: Column, most: int = 20, key: st
     members = listed.join(firsts, ["h1", "h2"]).select(F.col("node").alias("other"), "vec_id")
     nodes = rows.join(firsts.select(F.col("node").alias("vec_id")), "vec_id").select("vec_id", "v")
     edges = neighbour_graph(nodes, folder)
-    asked = rows.where("wanted").join(firsts, ["h1", "h2"]).select(
-        F.col("vec_id").alias("query_id"), F.col("v").alias("q"), F.col("node").alias("start"))
-    found = greedy_search(asked, edges, nodes, folder).join(members, "other").where(F.col("vec_id") != F.col("query_id"))
+    wanted = rows.where("wanted").join(firsts, ["h1", "h2"]).select(F.col("vec_id").alias("query_id"), "node")
+    asked = nodes.join(wanted.select(F.col("node").alias("vec_id")).distinct(), "vec_id").select(
+        F.col("vec_id").alias("query_id"), F.col("v").alias("q"), F.col("vec_id").alias("start"))
+    found = greedy_search(asked, edges, nodes, folder).join(members, "other").withColumnRenamed("query_id", "node")
+    # One more than asked for, since each query leaves itself out.
+    nearest = F.row_number().over(Window.partitionBy("node").orderBy(F.col("score").desc(), "vec_id"))
+    found = found.withColumn("rank", nearest).where(F.col("rank") <= most + 1).drop("rank")
+    found = wanted.join(found, "node").where(F.col("vec_id") != F.col("query_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,8 @@ from headway.llm.tables import read_table
 
 # The pattern that goes with the rank files: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern cannot match white space of a million characters, so long runs are encoded apart.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 SECTION = "array<struct<section:int,n_bytes:int,n_tokens:int,n_crossing:int>>"
 
 
@@ -37,9 +40,24 @@ def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return encoding, sizes
 
 
+def encode_whole(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    """Tokens of a text of any kind and length.
+
+    The pattern makes one piece of a run of white space, except for its last
+    character if a word follows.
+    """
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        parts.append(encoding.encode_to_numpy(text[at:run.start()], disallowed_special=()))
+        at = run.end() - (run.end() < len(text))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start():at]), dtype=np.uint32))
+    rest = encoding.encode_to_numpy(text[at:], disallowed_special=())
+    return np.concatenate([*parts, rest]) if parts else rest
+
+
 def attribute_tokens(text: str, encoding: tiktoken.Encoding, sizes: np.ndarray) -> np.ndarray:
     """Per line of ``text``: its bytes, its tokens, and those that run on into a later line."""
-    tokens = encoding.encode_to_numpy(text, disallowed_special=())
+    tokens = encode_whole(text, encoding)
     last = np.cumsum(sizes[tokens]) - 1
     first = last + 1 - sizes[tokens]
     data = np.frombuffer(text.encode(), dtype=np.uint8)

@@ -66,6 +66,8 @@ def _record(page_id: int | None, url: str | None, html: str, digest: str, refers
               "WARC-Date": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")}
     if url is not None:
         fields["WARC-Target-URI"] = urllib.parse.quote(url, safe=":/?#[]@!$&'()*+,;=%~")
+        if fields["WARC-Target-URI"] != url:  # the address as it was, which the valid one does not give back
+            fields["X-Original-Address"] = urllib.parse.quote(url)
     fields["WARC-Payload-Digest"] = "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()
     if refers_to is None:
         block += payload
@@ -186,11 +188,12 @@ def parse_record(data: bytes) -> tuple:
         return int(number) if number.removeprefix("-").isdigit() else None
 
     response = fields["WARC-Type"] == "response"
-    url = fields.get("WARC-Target-URI")
+    original = fields.get("X-Original-Address")
+    url = fields.get("WARC-Target-URI") if original is None else urllib.parse.unquote(original)
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
     if response and hashlib.sha1(payload).hexdigest() != digest:
         raise ValueError(f"payload of {fields['WARC-Record-ID']} does not have the digest in its header")
-    return (page(fields["WARC-Record-ID"]), url and urllib.parse.unquote(url), fields["WARC-Type"],
+    return (page(fields["WARC-Record-ID"]), url, fields["WARC-Type"],
             page(fields.get("WARC-Refers-To")), int(_fields(http)["Content-Length"]), digest,
             payload.decode() if response else None)
 

@@ -27,7 +27,8 @@ def test_articles_without_their_surroundings(spark):
 
 def test_archives_give_back_every_page(spark, tmp_path):
     big = "é" * 600
-    rows = [(1, "http://a/ü x", big), (2, "http://b", big), (3, None, "small"), (4, "http://c", "small"),
+    rows = [(1, "http://a/ü x", big), (2, "http://b", big), (3, None, "small"), (4, "http://c/%20x%", "small"),
+            (7, "http://c/%20x y", ""), (8, "", ""),
             (5, "http://d", None), (None, "http://e", big)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     archives = web_archive.write_archives(pages, f"file://{tmp_path}/archives", archive_bytes=300)
@@ -75,6 +76,21 @@ def test_neighbours_against_brute_force(spark):
     assert got[100] == list(range(101, 121))
 
 
+def test_neighbours_of_large_values_and_many_rows(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 12)) * 1e6
+    vectors[:1500] *= 1e-9  # short vectors beside long ones
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest_vectors(table, F.col("vec_id") % 100 == 0).collect()
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(30), np.arange(0, 3000, 100)] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    assert len(found) == 600
+    assert sum(r.vec_id in nearest[r.query_id // 100] for r in found) >= 0.9 * 600
+    assert all(np.isclose(r.score, vectors[r.query_id] @ vectors[r.vec_id]) for r in found)
+    assert neighbour_graph.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
 def test_search_goes_on_while_it_finds_nodes(spark, tmp_path):
     nodes = spark.createDataFrame([(i, [float(i)]) for i in range(17)], "vec_id long, v array<double>")
     edges = spark.createDataFrame([(i, i + k, 0.0) for i in range(17) for k in (1, 2) if i + k < 17],

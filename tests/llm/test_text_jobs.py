@@ -207,3 +207,15 @@ def test_components_of_chains_and_stars(spark):
     random.Random(1).shuffle(links)
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "node long, other long")).collect()}
     assert got == {**{i: 0 for i in range(1, 61)}, **{i: 100 for i in range(101, 130)}, 202: 201, 203: 201, 205: 201}
+
+
+def test_white_space_of_any_length_is_counted(spark, monkeypatch):
+    encoding, _ = token_counts.load_encoding(token_counts.default_ranks())
+    # Short runs, encoded apart as well, give the same tokens as the whole text.
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(token_counts.LONG_SPACE.pattern.replace("100000", "3")))
+    for text in ("a    b", "a \n\n\n b  ", "   ", "    \n", "x\t\t\t\ty\u3000\u3000\u3000 z", "a   b   c"):
+        assert token_counts.encode_whole(text, encoding).tolist() == encoding.encode(text)
+    monkeypatch.undo()
+    docs = documents(spark, [(1, "a" + " " * 1_000_000 + "b")])
+    [section] = docs.select(token_counts.section_tokens(F.col("text")).alias("s")).first().s
+    assert section.n_bytes == 1_000_002 and section.n_tokens > 2
