@@ -25,6 +25,32 @@ def test_articles_without_their_surroundings(spark):
     assert (got[20], got[21], got[22]) == ("", "", "a < b & c")
 
 
+def test_names_and_copies_do_not_hide_the_article(spark):
+    """Invented pages whose articles are easily taken for something else."""
+    story = " ".join(f"word{k}" for k in range(60))
+    rows = {
+        1: ("http://a.example", f"<div style='overflow:hidden'><p>{story}</p></div>", story),
+        2: ("http://b.example", f"<div aria-hidden='false'><p>{story}</p></div><div hidden>no</div>", story),
+        3: ("http://c.example", f"<body class='has-sidebar comments-open'><article><p>{story}</p></article>", story),
+        4: ("http://d.example", f"<article><div class='post-header'><h1>Title</h1></div><p>{story}</p></article>",
+            f"Title\n{story}"),
+        5: ("http://e.example", f"<div class='widget'><p>{story}</p></div><div class='comments'><p>{story}</p></div>", story),
+        6: ("http://f.example", f"<section id='comments'><article>reader</article></section><p>{story}", story),
+        7: ("http://g.example", f"<div class='x'><a href='/'>one place</a> <a href='/'>other</a></div><h1>T</h1>{story}",
+            f"one place other\nT\n{story}"),
+    }
+    # A host with menus that only their links give away, and three copies of a guest's article with a layout of its own.
+    page = "<div class='x'><a href='/{0}'>Place {0}</a></div><div class='t'>All {1}</div><div class='s'><p>{2} {0}</p></div>"
+    for k in range(10, 15):
+        rows[k] = ("http://h.example/", page.format(k, "rights", story), f"{story} {k}")
+    for k in range(20, 23):
+        rows[k] = ("http://h.example/", f"<div class='guest'><h2>Guest</h2><p>{story}</p></div>", f"Guest\n{story}")
+    pages = spark.createDataFrame([(k, url, html) for k, (url, html, _) in rows.items()], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert got == {k: text for k, (_, _, text) in rows.items()}
+    assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     big = "é" * 600
     rows = [(1, "http://a/ü x", big), (2, "http://b", big), (3, None, "small"), (4, "http://c/%20x%", "small"),
