@@ -157,6 +157,34 @@ def test_leaks_need_question_and_answer(spark):
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_retrieval_equals_plain_scores_however_items_are_split(spark, monkeypatch):
+    rnd = random.Random(8)
+    vocabulary = [f"w{min(rnd.randrange(400), rnd.randrange(400))}" for _ in range(600)]
+    texts = [" ".join(rnd.choices(vocabulary, k=rnd.randint(4, 150))) for _ in range(60)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = [[], ["unknown"], *([w for part in (rnd.choices(vocabulary, k=rnd.randint(0, 200)), rnd.choice(texts).split(),
+                                               rnd.choices(vocabulary, k=90)) for w in part if rnd.random() < 0.95]
+                               for _ in range(40))]
+    step, parts = decontamination.STEP_WORDS, [(i, p) for i, t in enumerate(texts) for p in decontamination.item_parts(t)]
+    known = decontamination.Statistics(len(parts), sum(len(p) for _, p in parts) / len(parts),
+                                       collections.Counter(w for _, p in parts for w in set(p)))
+    expected = collections.Counter()
+    for d, words in enumerate(docs):
+        for at in range(max(-(-len(words) // step) - 1, 1)):
+            passage = set(words[at * step:(at + 2) * step])
+            for i, p in parts:
+                weights = decontamination.ItemIndex._weights(p, known)
+                if sum(x for w, x in weights.items() if w in passage) >= decontamination.LEAST_SCORE * sum(weights.values()):
+                    expected[d, at, i] += 1
+    assert len(expected) > 40
+    monkeypatch.setattr(decontamination, "PASSAGES", 2)
+    for size in (1000, 7):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        got = collections.Counter((d, at, index.items[i][0]) for index in decontamination._indexes(items)
+                                  for d, at, i, _ in index.retrieve(docs))
+        assert got == expected
+
+
 ODD_TEXTS = [None, "", " ", "  two  blanks ", "a\n\n b\tc\r\n", "日本語 テスト", "😀😀 x", "a" * 3000, " " * 500, "<s> </s> <0x0A>"]
 
 
