@@ -71,7 +71,8 @@ def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str,
     shorter = [set(words) for _, exact, words in rows if not exact]
     return spark.createDataFrame(
         [(n, label, exact, words, [] if exact else
-          [k for k, w in enumerate(words) if len(words) < SHORT_NOTICE or any(s < set(words) and w not in s for s in shorter)])
+          [k for k, w in enumerate(words)
+           if len(words) < SHORT_NOTICE or any(s < set(words) and w not in s for s in shorter)])
          for n, (label, exact, words) in enumerate(rows)],
         "template int, label string, exact boolean, words array<string>, telling array<int>")
 
