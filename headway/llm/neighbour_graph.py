@@ -20,7 +20,9 @@ SLAB = 512
 PROPOSALS = 6
 BEAM = 100
 EXPANDED = 30
-# The graph and the search are done once a round changes no more than this share of them.
+# The graph is done once a round changes no more than this share of its edges; the search makes up for the rest.
+GRAPH_SETTLED = 0.1
+# The search is done once a step changes no more than this share of what it has found.
 SETTLED = 0.01
 
 EDGE = "node long, other long, score float"
@@ -78,18 +80,22 @@ def _slab_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbours of one node get to know each other: the best pairs that beat what both sides have."""
+    """Neighbours of one node get to know each other: the best pairs that beat what a side has.
+
+    Pairs in which both have been neighbours of the node before have met already.
+    """
     for batch in batches:
         for members in batch["members"]:
             rows = members.values
             ids, m = rows.field("other").to_numpy(), _matrix(rows.field("packed"))
             if len(ids) < 2:
                 continue
-            scores = m @ m.T
+            new = rows.field("new").to_numpy(zero_copy_only=False)
+            scores = np.where(new[:, None] | new, m @ m.T, -np.inf)
             i, j = _top(scores, PROPOSALS)
-            new = scores[i, j] > rows.field("worst").to_numpy()[i]
-            if new.any():
-                yield _edges(ids[i[new]], ids[j[new]], scores[i[new], j[new]])
+            better = scores[i, j] > rows.field("worst").to_numpy()[i]
+            if better.any():
+                yield _edges(ids[i[better]], ids[j[better]], scores[i[better], j[better]])
 
 
 def neighbour_graph(nodes: DataFrame, folder: str) -> DataFrame:
@@ -100,8 +106,8 @@ def neighbour_graph(nodes: DataFrame, folder: str) -> DataFrame:
     The first edges come from slabs: rows in the order of a random projection,
     compared within runs of SLAB rows. Then NN-descent joins each node's
     neighbours, and as many nodes that name it as a neighbour, with their
-    vectors; neighbours of a neighbour are likely to be neighbours. Rounds go on until few
-    edges change, so larger tables get more of them. Edges are scored on
+    vectors; neighbours of a neighbour are likely to be neighbours. Only pairs with a new
+    neighbour meet. Rounds go on until few edges change, so larger tables get more of them. Edges are scored on
     half-precision copies, scaled so that values of any size fit. Each round is a table in ``folder``.
     """
     spark = nodes.sparkSession
@@ -122,27 +128,30 @@ def neighbour_graph(nodes: DataFrame, folder: str) -> DataFrame:
         edges = edges.unionByName(nodes.select("vec_id", "packed", along.alias("along"))
                                   .repartitionByRange("along").sortWithinPartitions("along")
                                   .select("vec_id", "packed").mapInArrow(_slab_neighbours, EDGE))
-    before = None
+    edges = edges.withColumn("new", F.lit(True))
     for turn in count():
-        _best(edges.distinct(), NEIGHBOURS).write.parquet(f"{folder}/edges-{turn}")
+        pairs = edges.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
+        _best(pairs, NEIGHBOURS).write.parquet(f"{folder}/edges-{turn}")
         edges = spark.read.parquet(f"{folder}/edges-{turn}")
-        changed = edges.join(before, ["node", "other"], "left_anti") if before is not None else edges
-        before = edges
-        if changed.count() <= SETTLED * edges.count():
+        size = edges.agg(F.count_if("new").alias("new"), F.count("*").alias("all")).first()
+        if size["new"] <= GRAPH_SETTLED * size["all"]:
+            edges = edges.drop("new")
             named_by = _best(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"), NEIGHBOURS)
             edges.unionByName(named_by).distinct().write.parquet(f"{folder}/graph")
             return spark.read.parquet(f"{folder}/graph")
         # Nodes that many others name meet a sample of them; the others reach them from their own side.
-        named_by = _best(edges.select(F.col("other").alias("node"), F.col("node").alias("other"),
-                                      F.xxhash64("node", "other", F.lit(turn)).alias("score")), NEIGHBOURS)
+        named_by = _best(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "new",
+                                      F.xxhash64("node", "other").alias("score")), NEIGHBOURS)
         worst = edges.groupBy("node").agg(F.min("score").alias("worst"))
         known = (nodes.select(F.col("vec_id").alias("other"), "packed")
                  .join(worst.withColumnRenamed("node", "other"), "other", "left")
                  .withColumn("worst", F.coalesce("worst", F.lit(float("-inf")).cast("float"))))
-        members = (edges.select("node", "other").unionByName(named_by.select("node", "other")).distinct()
+        members = (edges.drop("score").unionByName(named_by.drop("score"))
+                   .groupBy("node", "other").agg(F.max("new").alias("new"))
                    .join(known, "other").groupBy("node")
-                   .agg(F.collect_list(F.struct("other", "packed", "worst")).alias("members")))
-        edges = edges.unionByName(members.select("members").mapInArrow(_meetings, EDGE))
+                   .agg(F.collect_list(F.struct("other", "packed", "worst", "new")).alias("members")))
+        met = members.select("members").mapInArrow(_meetings, EDGE)
+        edges = edges.withColumn("new", F.lit(False)).unionByName(met.withColumn("new", F.lit(True)))
 
 
 def _inner(a: Column, b: Column) -> Column:
