@@ -82,6 +82,20 @@ def test_zip64_directories_are_read():
     assert out.getvalue()[start:start + length] == b"12345"
 
 
+def test_directories_behind_a_64_bit_end_record_are_read(monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)  # two members are enough for the large format
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("first", b"12345")
+        z.writestr("second", b"678")
+    data = bytearray(out.getvalue())
+    assert data[-98:-94] == b"PK\x06\x06" and data[-42:-38] == b"PK\x06\x07"
+    data[-14:-2] = b"\xff" * 12  # as in archives too large for the old fields
+    members = web_archive.zip_members(io.BytesIO(data), len(data))
+    assert {name: bytes(data[start:start + length]) for name, (start, length) in members.items()} == {
+        "first": b"12345", "second": b"678"}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 16))
