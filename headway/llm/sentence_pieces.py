@@ -21,6 +21,8 @@ CACHED_WORDS = 400_000
 CACHED_STEPS = 1_000_000
 # Texts worked on at a time, which bounds the memory of a task.
 BATCH = 200
+# A ligature, a wide letter and two spaces, which normalising models replace.
+KEPT_AS_IT_IS = "\ufb01n  \uff21"
 
 
 def default_model() -> str:
@@ -54,11 +56,25 @@ class PieceModel:
         # Pieces never hold a mark after another character, a line break, or a letter
         # beside another sign (² counts as a sign), so runs of letters and runs of signs can be encoded on their own.
         self.word = re.compile(rf"{MARK}*[^\W\d_²]+|{MARK}*(?:[^\w{MARK}\n]|[\d_²])+|{MARK}+|\n")
+        if problem := self._misfit(model):
+            raise ValueError(f"{path} cannot be used: {problem}")
         self.last_merge: dict[str, tuple[str, str] | None] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.steps: dict[str, tuple[str, list[str]]] = {}
         self.known: dict[str, bytes] = {}
 
+    def _misfit(self, model: sentencepiece.SentencePieceProcessor) -> str | None:
+        """Why the encoder would give other ids than ``model`` does; None if it gives the same."""
+        if not all(map(model.is_byte, self.byte_ids)):
+            return "it has no pieces for single bytes"
+        if any(rank % 1 for rank in self.rank.values()):
+            return "its pieces are scored by frequency, not ranked by merges"
+        if across := next((p for p in self.id_of if not self.word.fullmatch(p)), None):
+            return f"its piece {across!r} reaches across words"
+        if model.decode(model.encode(KEPT_AS_IT_IS)) != KEPT_AS_IT_IS:
+            return "it changes characters or spaces before encoding"
+        return None
+
     def _merged_from(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merge made ``piece``; None for a single character."""
         if piece not in self.last_merge:

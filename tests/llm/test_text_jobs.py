@@ -247,3 +247,15 @@ def test_white_space_of_any_length_is_counted(spark, monkeypatch):
     docs = documents(spark, [(1, "a" + " " * 1_000_000 + "b")])
     [section] = docs.select(token_counts.section_tokens(F.col("text")).alias("s")).first().s
     assert section.n_bytes == 1_000_002 and section.n_tokens > 2
+
+
+@pytest.mark.parametrize("method, answer, reason", [
+    ("is_byte", False, "single bytes"),
+    ("get_score", -7.25, "ranked by merges"),
+    ("decode", "fin A", "changes characters"),
+])
+def test_piece_models_of_other_kinds_are_refused(monkeypatch, method, answer, reason):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    monkeypatch.setattr(sentencepiece.SentencePieceProcessor, method, lambda self, *args: answer)
+    with pytest.raises(ValueError, match=reason):
+        sentence_pieces.PieceModel(sentence_pieces.default_model())
