@@ -137,7 +137,7 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: numbers of spans of the basic kinds, a digest of them, all spans and the highest score."""
     found = F.col("found")
     basic = F.filter(found, lambda s: s["kind"] < len(BASE_KINDS))
-    counts = [F.size(F.filter(found, lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter(found, lambda s: s["kind"] == n)).cast("long").alias(f"n_{kind}")
               for n, kind in enumerate(BASE_KINDS)]
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(span_list(basic), 256).alias("base_sha256"), span_list(found).alias("spans"),

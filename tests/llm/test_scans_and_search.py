@@ -1,6 +1,7 @@
 """Personal data, ranked search and the source audit on small invented rows, against plain-Python versions."""
 
 import collections
+import hashlib
 import math
 import random
 import re
@@ -61,6 +62,17 @@ def test_basic_kinds_equal_a_plain_search(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_every_span_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = {1: "a@b.com c@d.org", 2: "+48 22 555-01-99 a@b.com", 3: "4539148803436467 10.0.0.1 1.2.3.4 x@y.net", 4: None,
+             5: "10.0.0.1"}
+    documents(spark, [(i, t, "en", "s") for i, t in texts.items()]).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data.personal_data_in_documents(spark, str(tmp_path)).collect():
+        spans = plain_spans(texts[row.doc_id] or "")
+        assert {k: row[f"n_{k}"] for k in PATTERNS} == {k: sum(s.startswith(k) for s in spans) for k in PATTERNS}
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+
+
 def test_check_sums_and_context_decide(spark):
     # Made-up account and insurance numbers.
     texts = {1: "bank account GB82 WEST 1234 5698 7654 32 now", 2: "bank account GB82 WEST 1234 5698 7654 33 now",
