@@ -26,13 +26,14 @@ from headway.sources.delay_store import (STORED_SCHEMA, decode_delay_docs, merge
                                          read_history)
 from headway.sources.positions import read_position_stream
 from headway.streaming import jobs
-from headway.streaming.replay import DEFAULT_SLICE_MESSAGES, ONE_SLICE_PER_BATCH, ArrivalReplay, finish
+from headway.streaming.replay import (DEFAULT_SLICE_MESSAGES, ONE_SLICE_PER_BATCH, ArrivalReplay, finish,
+                                      slices_per_batch)
 from headway.streaming.sinks import live_table, read_live_batches, read_snapshot, snapshot_writer, store_writer
 
 MODES = ("tram", "bus")
 TOPIC_MESSAGE_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 LATENESS_S = 60
-# Messages per micro-batch of the streams whose result does not depend on where batches end.
+# Messages per slice of the streams whose result does not depend on where batches end.
 UNORDERED_SLICE_MESSAGES = 100_000
 # Messages per micro-batch of the search for late pings, small enough for pings to fall behind.
 LATE_SLICE_MESSAGES = 2_500
@@ -48,7 +49,7 @@ def _keyed_calls(spark: SparkSession, data_dir: str, mode: str | None = None) ->
 def _replay(spark: SparkSession, data_dir: str, out: str,
             slice_messages: int = UNORDERED_SLICE_MESSAGES) -> tuple[ArrivalReplay, DataFrame]:
     replay = ArrivalReplay(common.messages(spark, data_dir), f"{out}/input", slice_messages)
-    return replay, read_position_stream(spark, "parquet", f"{out}/input", ONE_SLICE_PER_BATCH)
+    return replay, read_position_stream(spark, "parquet", f"{out}/input", slices_per_batch(len(replay)))
 
 
 def _mode_replays(spark: SparkSession, data_dir: str, out: str, slice_messages: int) -> dict[str, ArrivalReplay]:

@@ -3,25 +3,34 @@
 The live jobs read the broker (Kafka source, ``maxOffsetsPerTrigger`` and an
 ``availableNow`` trigger drain the backlog in bounded micro-batches). To
 re-run them over a landed copy of the topic, the copy is cut into slices of a
-bounded number of messages in the order the broker received them, and each
-slice becomes a micro-batch of its own, whatever the size of the feed.
+bounded number of messages in the order the broker received them. A micro-batch
+takes one or more whole slices, so that their number does not grow with the feed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headway.session import date_files_in_order, make_dirs, path_exists
+from headway.session import date_files_in_order, make_dirs, sub_folders
 from headway.sources.positions import MESSAGE_SCHEMA
 
-# Option of the stream that reads a replay: each slice is one file.
+# Option of a stream that takes one slice at a time.
 ONE_SLICE_PER_BATCH = {"maxFilesPerTrigger": "1"}
 # Largest number of messages in one slice of a replay.
 DEFAULT_SLICE_MESSAGES = 10_000
+# Number of micro-batches that a long replay is read in. Each has a fixed cost, sends the small
+# tables it joins to all tasks and, in complete mode, writes the whole result again.
+BATCHES = 8
+
+
+def slices_per_batch(slices: int) -> dict[str, str]:
+    """Option of a stream that reads a replay of so many slices; each slice is one file."""
+    return {"maxFilesPerTrigger": str(max(1, math.ceil(slices / BATCHES)))}
 
 
 class ArrivalReplay:
@@ -46,7 +55,7 @@ class ArrivalReplay:
         earlier = Window.partitionBy("_span").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
         seconds = (timed.groupBy("_span", "_second").agg(F.count("*").alias("_n"))
                    .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
-        within = Window.partitionBy("_second").orderBy("broker_ts", "topic", "kafka_partition", "kafka_offset")
+        within = Window.partitionBy("_span", "_second").orderBy("broker_ts", "topic", "kafka_partition", "kafka_offset")
         chunk = F.floor((F.col("_before") + F.row_number().over(within) - 1) / slice_messages)
         self._cut = timed.join(seconds, ["_span", "_second"]).withColumn("_chunk", chunk)
         totals = seconds.groupBy("_span").agg(F.sum("_n").alias("n")).orderBy("_span").collect()
@@ -57,7 +66,8 @@ class ArrivalReplay:
 
     def land(self, slices: range) -> None:
         """Write these slices into the folder, one file each, dated in their order."""
-        wanted = [i for i in slices if not path_exists(self.spark, f"{self.folder}/replay_slice={i}")]
+        landed = set(sub_folders(self.spark, self.folder))
+        wanted = [i for i in slices if f"replay_slice={i}" not in landed]
         if not wanted:
             return
         numbers = self.spark.createDataFrame([(*self.slices[i], i) for i in wanted],
@@ -74,7 +84,7 @@ class ArrivalReplay:
             finish(start_queries())
 
     def drain(self, start_queries: Callable[[], list[StreamingQuery]], slices: range | None = None) -> None:
-        """Land all slices, then start the queries once and wait until they have processed them one by one."""
+        """Land all slices, then start the queries once and wait until they have processed them in order."""
         self.land(slices if slices is not None else range(len(self)))
         finish(start_queries())
 

@@ -13,7 +13,7 @@ from headway.plans.stream_jobs import decode_delay_topic
 from headway.sources.delay_store import read_delays
 from headway.sources.positions import read_position_stream
 from headway.streaming import jobs
-from headway.streaming.replay import ArrivalReplay
+from headway.streaming.replay import BATCHES, ArrivalReplay, slices_per_batch
 from headway.streaming.sinks import live_table, store_writer, to_delay_topic
 
 MIDNIGHT = dt.datetime(2026, 2, 27)
@@ -77,6 +77,19 @@ def test_late_pings_are_dropped_and_groups_emitted_once(spark):
     assert sorted(r.delay_s for r in rows) == [0, 100, 130]
 
 
+def test_number_of_micro_batches_does_not_grow_with_the_feed(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    replay = ArrivalReplay(spark.createDataFrame(ping_rows([range(60)]), MESSAGES), f"{out}/input", slice_messages=2)
+    assert len(replay) == 30
+    stream = read_position_stream(spark, "parquet", replay.folder, slices_per_batch(len(replay)))
+    seen = []
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, _: seen.append([r[0] for r in batch.select("kafka_offset").collect()]))
+    replay.drain(lambda: [writer.option("checkpointLocation", f"{out}/cp").trigger(availableNow=True).start()])
+    assert len(seen) == BATCHES
+    assert [o for batch in seen for o in sorted(batch)] == list(range(60))
+
+
 def test_restart_neither_loses_nor_repeats_rows(spark):
     rows = ping_rows([[0, 30], [70, 75, 90], [130, 150], [200], [260, 300], [400]])
     whole = tempfile.mkdtemp(prefix="run-", dir="/tmp")
