@@ -79,11 +79,13 @@ def run_delay_streams(spark: SparkSession, data_dir: str, out: str, part: float
     timetable = f"{out}/timetable"
     if not path_exists(spark, f"{timetable}/_SUCCESS"):
         tt.write_timetable(common.timetable(spark, data_dir), timetable)
-    for replay in _mode_replays(spark, data_dir, f"{out}/input", slice_messages).values():
+    replays = _mode_replays(spark, data_dir, f"{out}/input", slice_messages)
+    for replay in replays.values():
         replay.land(range(math.ceil(len(replay) * part)))
     finish(jobs.start_delay_streams(
         spark, timetable, service_dates, f"{out}/checkpoints", source="parquet",
-        source_path={mode: f"{out}/input/{mode}" for mode in MODES}, source_options=ONE_SLICE_PER_BATCH,
+        source_path={mode: f"{out}/input/{mode}" for mode in MODES},
+        source_options=slices_per_batch(max(map(len, replays.values()))),
         sink="files", sink_root=f"{out}/delay_topic", modes=MODES))
 
 
