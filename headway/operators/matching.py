@@ -70,15 +70,16 @@ def _at_stop(pings: DataFrame, prepared_calls: DataFrame, tolerance: float) -> D
 
 
 def match_nearest_call(pings: DataFrame, prepared_calls: DataFrame, tolerance: float = STOP_TOLERANCE_DEG,
-                       float32_ping_epoch: bool = False) -> DataFrame:
+                       float32_ping_epoch: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each ping at a stop of its vehicle, with the gap to the nearest planned call there.
 
     ``pings`` are usable pings (mode, vehicle_id, lat, lon, event_ts);
-    ``prepared_calls`` come from :func:`prepare_calls`.
+    ``prepared_calls`` come from :func:`prepare_calls`. ``keep`` names further
+    columns of the pings to return.
     """
     gaps = F.transform("planned", lambda t: deviation_seconds(F.col("event_ts"), t, float32_ping_epoch))
     return _at_stop(pings, prepared_calls, tolerance).select(
-        "mode", "vehicle_id", "stop_name", "stop_id", "line", "event_ts", F.array_min(gaps).alias("deviation_s"))
+        "mode", "vehicle_id", "stop_name", "stop_id", "line", "event_ts", F.array_min(gaps).alias("deviation_s"), *keep)
 
 
 def match_stop_proximity(pings: DataFrame, prepared_calls: DataFrame, tolerance: float = STOP_TOLERANCE_DEG,

@@ -12,15 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headway.session import date_files_in_order, make_dirs, sub_folders
 from headway.sources.positions import MESSAGE_SCHEMA
 
-# Option of a stream that takes one slice at a time.
-ONE_SLICE_PER_BATCH = {"maxFilesPerTrigger": "1"}
 # Largest number of messages in one slice of a replay.
 DEFAULT_SLICE_MESSAGES = 10_000
 # Number of micro-batches that a long replay is read in. Each has a fixed cost, sends the small
@@ -89,6 +87,11 @@ class ArrivalReplay:
         finish(start_queries())
 
 
+def slice_number() -> Column:
+    """The slice that a row of the stream was read from. Use it before any shuffle."""
+    return F.regexp_extract(F.input_file_name(), "replay_slice=([0-9]+)", 1).cast("int")
+
+
 def finish(queries: list[StreamingQuery]) -> None:
     """Wait for the queries to end; raises if one failed."""
     for q in queries:

@@ -5,15 +5,16 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from headway.operators import delays as dl
 from headway.operators import matching
-from headway.plans.stream_jobs import decode_delay_topic
+from headway.plans.stream_jobs import _late_writer, decode_delay_topic
 from headway.sources.delay_store import read_delays
-from headway.sources.positions import read_position_stream
+from headway.sources.positions import decode_positions, read_position_stream, usable_pings
 from headway.streaming import jobs
-from headway.streaming.replay import BATCHES, ArrivalReplay, slices_per_batch
+from headway.streaming.replay import BATCHES, ArrivalReplay, slice_number, slices_per_batch
 from headway.streaming.sinks import live_table, store_writer, to_delay_topic
 
 MIDNIGHT = dt.datetime(2026, 2, 27)
@@ -77,6 +78,19 @@ def test_late_pings_are_dropped_and_groups_emitted_once(spark):
     assert sorted(r.delay_s for r in rows) == [0, 100, 130]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 4])
+def test_late_pings_are_those_behind_earlier_slices(spark, files_per_batch):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    replay = new_replay(spark, ping_rows([[0, 100], [160], [10, 130, 200], [100, 140]]), f"{out}/input")
+    stream = read_position_stream(spark, "parquet", replay.folder, {"maxFilesPerTrigger": str(files_per_batch)})
+    pings = usable_pings(decode_positions(stream)).withColumn("slice", slice_number())
+    late = _late_writer(matching.match_nearest_call(pings, keyed_calls(spark), keep=("slice",)), f"{out}/side", 60)
+    replay.drain(lambda: [late.option("checkpointLocation", f"{out}/cp").trigger(availableNow=True).start()])
+    rows = spark.read.parquet(f"{out}/side/late").collect()
+    # The third slice drops what 100 has passed by a minute, the last one what 160 has.
+    assert sorted((int((r.event_ts - MIDNIGHT).total_seconds()), r.slice) for r in rows) == [(10, 2), (100, 3)]
+
+
 def test_number_of_micro_batches_does_not_grow_with_the_feed(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     replay = ArrivalReplay(spark.createDataFrame(ping_rows([range(60)]), MESSAGES), f"{out}/input", slice_messages=2)
