@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -192,6 +192,13 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def _in_parts(work: Callable[[pa.Array], pa.Array], rows: pa.Array) -> pa.Array:
+    """The result of ``work`` over all rows, done for BATCH rows at a time."""
+    # Arrow keeps the memory of earlier rows, and Python processes outlive their tasks.
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays([work(rows[a:a + BATCH]) for a in range(0, max(len(rows), 1), BATCH)])
+
+
 def encode_pieces(text: Column, model: str | None = None) -> Column:
     """Column of SentencePiece ids of whole texts.
 
@@ -206,9 +213,7 @@ def encode_pieces(text: Column, model: str | None = None) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            model = load_model(path)
-            yield pa.concat_arrays([model.encode(texts[a:a + BATCH].to_pylist())
-                                    for a in range(0, len(texts), BATCH)] or [model.encode([])])
+            yield _in_parts(lambda part: load_model(path).encode(part.to_pylist()), texts)
 
     return encode(text)
 
@@ -223,7 +228,7 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield load_model(path).decode(lists)
+            yield _in_parts(load_model(path).decode, lists)
 
     return decode(ids)
 
