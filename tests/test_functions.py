@@ -92,7 +92,7 @@ def test_unusable_answers_and_reasons(spark):
     rows = [(200, '{"result":"bad call"}'), (200, '{"result":[]}'), (500, '{"result":[]}'),
             (200, '<html>'), (200, ''), (200, '{"error":"x"}'), (200, '{"result":[{"values":[')]
     df = spark.createDataFrame(rows, "s int, b string").select(
-        "s", "b", is_usable(F.col("s"), parse_envelope(F.col("b"))).alias("ok"),
+        "s", "b", is_usable(F.col("s"), F.col("b"), parse_envelope(F.col("b"))).alias("ok"),
         unusable_reason(F.col("s"), F.col("b")).alias("why"))
     got = [(r.ok, r.why if not r.ok else None) for r in df.collect()]
     assert got == [(False, "no_result_list"), (True, None), (False, "status"), (False, "not_json"),
