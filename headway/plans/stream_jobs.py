@@ -26,7 +26,8 @@ from headway.sources.delay_store import (STORED_SCHEMA, decode_delay_docs, merge
                                          read_history)
 from headway.sources.positions import decode_positions, read_position_stream, usable_pings
 from headway.streaming import jobs
-from headway.streaming.replay import DEFAULT_SLICE_MESSAGES, ArrivalReplay, finish, slice_number, slices_per_batch
+from headway.streaming.replay import (DEFAULT_SLICE_MESSAGES, ArrivalReplay, finish, slice_number, slices_per_batch,
+                                      state_partitions)
 from headway.streaming.sinks import live_table, read_live_batches, read_snapshot, snapshot_writer, store_writer
 
 MODES = ("tram", "bus")
@@ -81,11 +82,14 @@ def run_delay_streams(spark: SparkSession, data_dir: str, out: str, part: float
     replays = _mode_replays(spark, data_dir, f"{out}/input", slice_messages)
     for replay in replays.values():
         replay.land(range(math.ceil(len(replay) * part)))
-    finish(jobs.start_delay_streams(
-        spark, timetable, service_dates, f"{out}/checkpoints", source="parquet",
-        source_path={mode: f"{out}/input/{mode}" for mode in MODES},
-        source_options=slices_per_batch(max(map(len, replays.values()))),
-        sink="files", sink_root=f"{out}/delay_topic", modes=MODES))
+    keyed = {mode: jobs.mode_calls(spark, timetable, service_dates, mode) for mode in MODES}
+    with state_partitions(spark, max(replay.messages for replay in replays.values())):
+        started = jobs.start_delay_streams(
+            spark, timetable, service_dates, f"{out}/checkpoints", source="parquet",
+            source_path={mode: f"{out}/input/{mode}" for mode in MODES},
+            source_options=slices_per_batch(max(map(len, replays.values()))),
+            sink="files", sink_root=f"{out}/delay_topic", modes=MODES, keyed_calls=keyed)
+    finish(started)
 
 
 def published_delays(spark: SparkSession, out: str) -> DataFrame:

@@ -10,9 +10,10 @@ takes one or more whole slices, so that their number does not grow with the feed
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,8 @@ DEFAULT_SLICE_MESSAGES = 10_000
 # Number of micro-batches that a long replay is read in. Each has a fixed cost, sends the small
 # tables it joins to all tasks and, in complete mode, writes the whole result again.
 BATCHES = 8
+# Messages of a feed for each partition of a stream's state.
+STATE_PARTITION_MESSAGES = 250_000
 
 
 def slices_per_batch(slices: int) -> dict[str, str]:
@@ -31,6 +34,24 @@ def slices_per_batch(slices: int) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(max(1, math.ceil(slices / BATCHES)))}
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, messages: int) -> Iterator[None]:
+    """Streams started within keep their state in partitions that suit a feed of so many messages.
+
+    Every micro-batch writes a file for each partition of the state, even if nothing in it
+    changed, so a short feed spends most of its time on these. There is at least one partition
+    for each core, and never more than ``spark.sql.shuffle.partitions``. A stream
+    started again on its checkpoint keeps the number it began with.
+    """
+    most = spark.conf.get("spark.sql.shuffle.partitions")
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(messages / STATE_PARTITION_MESSAGES))
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(most), wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", most)
+
+
 class ArrivalReplay:
     """Lands a message table into ``folder``, one arrival-ordered slice per sub-folder.
 
@@ -57,6 +78,7 @@ class ArrivalReplay:
         chunk = F.floor((F.col("_before") + F.row_number().over(within) - 1) / slice_messages)
         self._cut = timed.join(seconds, ["_span", "_second"]).withColumn("_chunk", chunk)
         totals = seconds.groupBy("_span").agg(F.sum("_n").alias("n")).orderBy("_span").collect()
+        self.messages = sum(t["n"] for t in totals)
         self.slices = [(t["_span"], chunk) for t in totals for chunk in range((t["n"] - 1) // slice_messages + 1)]
 
     def __len__(self) -> int:
@@ -79,12 +101,17 @@ class ArrivalReplay:
         """For each slice: land it, start the queries (``availableNow``) and wait for them."""
         for i in (slices if slices is not None else range(len(self))):
             self.land(range(i, i + 1))
-            finish(start_queries())
+            self._finish_started(start_queries)
 
     def drain(self, start_queries: Callable[[], list[StreamingQuery]], slices: range | None = None) -> None:
         """Land all slices, then start the queries once and wait until they have processed them in order."""
         self.land(slices if slices is not None else range(len(self)))
-        finish(start_queries())
+        self._finish_started(start_queries)
+
+    def _finish_started(self, start_queries: Callable[[], list[StreamingQuery]]) -> None:
+        with state_partitions(self.spark, self.messages):
+            started = start_queries()
+        finish(started)
 
 
 def slice_number() -> Column:

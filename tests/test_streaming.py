@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from headway.operators import delays as dl
 from headway.operators import matching
 from headway.plans.stream_jobs import _late_writer, decode_delay_topic
+from headway.session import sub_folders
 from headway.sources.delay_store import read_delays
 from headway.sources.positions import decode_positions, read_position_stream, usable_pings
 from headway.streaming import jobs
+from headway.streaming import replay as replay_module
 from headway.streaming.replay import BATCHES, ArrivalReplay, slice_number, slices_per_batch
 from headway.streaming.sinks import live_table, store_writer, to_delay_topic
 
@@ -104,6 +106,24 @@ def test_number_of_micro_batches_does_not_grow_with_the_feed(spark):
     assert [o for batch in seen for o in sorted(batch)] == list(range(60))
 
 
+@pytest.mark.parametrize("messages_per_partition, partitions", [(1000, 4), (10, 6), (1, 9)])
+def test_state_partitions_suit_the_feed(spark, monkeypatch, messages_per_partition, partitions):
+    monkeypatch.setattr(replay_module, "STATE_PARTITION_MESSAGES", messages_per_partition)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    replay = ArrivalReplay(spark.createDataFrame(ping_rows([range(60)]), MESSAGES), f"{out}/input")
+    counts = jobs.token_counts(read_position_stream(spark, "parquet", replay.folder))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        replay.drain(lambda: [live_table(spark, counts, "sized_counts", f"{out}/live", "complete")
+                              .option("checkpointLocation", f"{out}/cp").trigger(availableNow=True).start()])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # One folder for each partition, and one for what describes the state.
+    assert len([name for name in sub_folders(spark, f"{out}/cp/state/0") if name.isdigit()]) == partitions
+
+
 def test_restart_neither_loses_nor_repeats_rows(spark):
     rows = ping_rows([[0, 30], [70, 75, 90], [130, 150], [200], [260, 300], [400]])
     whole = tempfile.mkdtemp(prefix="run-", dir="/tmp")
