@@ -60,9 +60,14 @@ def positions(messages: DataFrame) -> DataFrame:
 
 
 def distances(messages: DataFrame, keyed_planned_calls: DataFrame) -> DataFrame:
-    """Distance between vehicle and stop at each planned second; stateless."""
+    """Distance between vehicle and stop at each planned second; stateless.
+
+    The calls are shuffled, not broadcast: every micro-batch would collect them on the
+    driver again, and in memory they take far more room than their compressed file suggests.
+    """
     pings = usable_pings(decode_positions(messages))
-    return dl.with_distance(matching.match_planned_time(pings, keyed_planned_calls)).select(*dl.DISTANCE_COLUMNS)
+    pairs = matching.match_planned_time(pings, keyed_planned_calls.hint("merge"))
+    return dl.with_distance(pairs).select(*dl.DISTANCE_COLUMNS)
 
 
 def vehicle_board(messages: DataFrame, keyed_calls: DataFrame) -> DataFrame:

@@ -124,6 +124,16 @@ def test_state_partitions_suit_the_feed(spark, monkeypatch, messages_per_partiti
     assert len([name for name in sub_folders(spark, f"{out}/cp/state/0") if name.isdigit()]) == partitions
 
 
+def test_planned_calls_are_not_collected_for_each_micro_batch(spark, capsys):
+    calls = matching.prepare_planned_calls(
+        spark.createDataFrame([("tram", "1/1", "S", "1/01", 1, 52.2, 21.0, MIDNIGHT)], CALLS)).limit(10)
+    pairs = jobs.distances(spark.createDataFrame(ping_rows([[0, 0, 5]]), MESSAGES), calls)
+    assert [(r.planned_ts, r.distance_m) for r in pairs.collect()] == [(MIDNIGHT, 0.0)] * 2
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_restart_neither_loses_nor_repeats_rows(spark):
     rows = ping_rows([[0, 30], [70, 75, 90], [130, 150], [200], [260, 300], [400]])
     whole = tempfile.mkdtemp(prefix="run-", dir="/tmp")
