@@ -84,8 +84,12 @@ def join_stop_lines(stops: DataFrame, stop_lines: DataFrame) -> DataFrame:
 
 
 def join_departures(stops_lines: DataFrame, departures: DataFrame) -> DataFrame:
-    """Full outer join on stop key and line; a null key part never matches."""
-    return stops_lines.join(departures, STOP_LINE_KEY, "full").select(*JOINED_COLUMNS)
+    """Full outer join on stop key and line; a null key part never matches.
+
+    The departures are shuffled, not broadcast. They are by far the larger side, although their
+    compressed answers look small, and the few tasks that hold the stops would build all calls.
+    """
+    return stops_lines.join(departures.hint("merge"), STOP_LINE_KEY, "full").select(*JOINED_COLUMNS)
 
 
 def _label_ok(df: DataFrame):

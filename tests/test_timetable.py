@@ -73,3 +73,14 @@ def test_labels_clocks_and_coordinates_decide_what_the_timetable_keeps(spark):
     calls = tt.anchor_calls(tt.build_timetable(joined), ["2026-02-28"])
     assert sorted(r.planned_ts for r in calls.collect())[-1] == dt.datetime(2026, 3, 1, 1, 59)
     assert calls.count() == 3
+
+
+def test_calls_are_built_where_the_departures_are(spark, capsys):
+    # Made-up rows, few enough for Spark to send either side to every task.
+    stops = spark.createDataFrame([("1", "01", "S", "52.1", "20.7", "A", "17")], tt.STOPS_WITH_LINES_COLUMNS)
+    departures = spark.createDataFrame([("1", "01", "17", "1", "05:00:00")], [*tt.STOP_LINE_KEY, "brigade", "clock"])
+    timetable = tt.build_timetable(tt.join_departures(stops.limit(10), departures.limit(10)))
+    timetable.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [r["vehicle_id"] for r in timetable.collect()] == ["17/1"]
