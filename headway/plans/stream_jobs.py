@@ -27,7 +27,7 @@ from headway.sources.delay_store import (STORED_SCHEMA, decode_delay_docs, merge
 from headway.sources.positions import decode_positions, read_position_stream, usable_pings
 from headway.streaming import jobs
 from headway.streaming.replay import (DEFAULT_SLICE_MESSAGES, ArrivalReplay, finish, slice_number, slices_per_batch,
-                                      state_partitions)
+                                      state_on_disk, state_partitions)
 from headway.streaming.sinks import live_table, read_live_batches, read_snapshot, snapshot_writer, store_writer
 
 MODES = ("tram", "bus")
@@ -258,15 +258,18 @@ def store_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running token counts (complete mode), readable by SQL as ``word_counts_live``."""
+    """Running token counts (complete mode), readable by SQL as ``word_counts_live``.
+
+    Nearly every message brings tokens of its own, so the state is kept on disk."""
     common.session(spark)
     out = job_dir(spark, "stream-word-counts")
     replay, stream = _replay(spark, data_dir, out)
     counts = jobs.token_counts(stream)
 
     def start():
-        return [live_table(spark, counts, "word_counts_live", f"{out}/live", "complete")
-                .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()]
+        with state_on_disk(spark):
+            return [live_table(spark, counts, "word_counts_live", f"{out}/live", "complete")
+                    .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()]
 
     replay.drain(start)
     return spark.table("word_counts_live")

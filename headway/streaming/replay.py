@@ -27,6 +27,15 @@ DEFAULT_SLICE_MESSAGES = 10_000
 BATCHES = 8
 # Messages of a feed for each partition of a stream's state.
 STATE_PARTITION_MESSAGES = 250_000
+# Settings of state on disk: one bounded cache for each executor, and only changes saved after a batch.
+ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{ROCKSDB}.changelogCheckpointing.enabled": "true",
+    f"{ROCKSDB}.boundedMemoryUsage": "true",
+    f"{ROCKSDB}.trackTotalNumberOfRows": "false",
+}
 
 
 def slices_per_batch(slices: int) -> dict[str, str]:
@@ -52,6 +61,26 @@ def state_partitions(spark: SparkSession, messages: int) -> Iterator[None]:
         spark.conf.set("spark.sql.shuffle.partitions", most)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on the executors' disks, not in their memory.
+
+    For state that grows with the feed; small state is faster in memory. A stream started
+    again on its checkpoint keeps the kind of store it began with.
+    """
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    for name, value in DISK_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 class ArrivalReplay:
     """Lands a message table into ``folder``, one arrival-ordered slice per sub-folder.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import delays as dl
 from headway.operators import matching
+from headway.plans import stream_jobs
 from headway.plans.stream_jobs import _late_writer, decode_delay_topic
 from headway.session import sub_folders
 from headway.sources.delay_store import read_delays
@@ -124,6 +125,17 @@ def test_state_partitions_suit_the_feed(spark, monkeypatch, messages_per_partiti
     assert len([name for name in sub_folders(spark, f"{out}/cp/state/0") if name.isdigit()]) == partitions
 
 
+def test_word_counts_keep_their_state_on_disk(spark, tmp_path, monkeypatch):
+    data_dir, out = f"{tmp_path}/data", f"{tmp_path}/job"
+    spark.createDataFrame(ping_rows([[1, 2], [3]]), MESSAGES).write.parquet(f"{data_dir}/ping_messages.parquet")
+    monkeypatch.setattr(stream_jobs, "job_dir", lambda session, job: out)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    counts = {r["token"]: r["occurrences"] for r in stream_jobs.stream_word_counts(spark, data_dir).collect()}
+    assert counts['21.0,'] == 3
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_planned_calls_are_not_collected_for_each_micro_batch(spark, capsys):
     calls = matching.prepare_planned_calls(
         spark.createDataFrame([("tram", "1/1", "S", "1/01", 1, 52.2, 21.0, MIDNIGHT)], CALLS)).limit(10)
