@@ -35,8 +35,13 @@ def anchor_clock(service_date: Column, clock: Column) -> Column:
 
     Null for hours so large that no timestamp can hold the sum.
     """
+    return anchor_seconds(service_date, clock_seconds(clock))
+
+
+def anchor_seconds(service_date: Column, seconds: Column) -> Column:
+    """:func:`anchor_clock` for a clock already read as seconds after midnight."""
     midnight = F.unix_date(service_date).cast("bigint") * 86400
-    moment = F.try_add(midnight, clock_seconds(clock))
+    moment = F.try_add(midnight, seconds)
     return F.timestamp_seconds(F.when(moment < LAST_SECOND, moment))
 
 

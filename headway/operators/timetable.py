@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.functions.clocks import anchor_clock, clock_seconds, is_well_formed_clock
+from headway.functions.clocks import anchor_seconds, clock_seconds, is_well_formed_clock
 from headway.functions.ids import BUS_LINE_FROM, composite_id, mode_of_line
 from headway.sources.api_answers import (
     DEPARTURE_REQUEST, LINE_REQUEST, STOP_REQUEST, flatten, rejected_answers,
@@ -185,13 +185,15 @@ def anchor_calls(timetable: DataFrame, service_dates: Iterable[str]) -> DataFram
     """Every timetable row once per service date, with its planned instant.
 
     Rows with a malformed clock are left out. Dates are expanded per row,
-    without a join.
+    without a join. From a one-row generator the seconds cannot be copied into every
+    later use, so each clock is read once, not again for every date.
     """
     dates = F.array(*[F.to_date(F.lit(d)) for d in service_dates])
     return (timetable
             .where(is_well_formed_clock(F.col("clock")))
+            .withColumn("_seconds", F.explode(F.array(clock_seconds(F.col("clock")))))
             .withColumn("service_date", F.explode(dates))
-            .withColumn("planned_ts", anchor_clock(F.col("service_date"), F.col("clock")))
+            .withColumn("planned_ts", anchor_seconds(F.col("service_date"), F.col("_seconds")))
             .where(F.col("planned_ts").isNotNull())
             .select("line", "stop_name", "stop_lat", "stop_lon", "vehicle_id", "stop_id", "mode",
                     "service_date", "planned_ts"))

@@ -53,9 +53,9 @@ def flatten(answers: DataFrame, request: Sequence[str], fields: Sequence[tuple[s
     """One row per record, one column per ``(column, key)`` pair; a repeated key keeps
     its last value and a missing key gives null."""
     recs = records(answers, request)
-    cols = [F.col(c) for c in request] if keep_request else []
-    cols += [record_value(F.col("values"), key).alias(name) for name, key in fields]
-    return recs.select(*cols)
+    # From a one-row generator the values cannot be copied into every later use, so each is looked up once.
+    found = F.inline(F.array(F.struct(*(record_value(F.col("values"), key).alias(name) for name, key in fields))))
+    return recs.select(*(request if keep_request else ()), found)
 
 
 def rejected_answers(answers: DataFrame, source: str, request: Sequence[str]) -> DataFrame:

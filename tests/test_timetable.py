@@ -84,3 +84,12 @@ def test_calls_are_built_where_the_departures_are(spark, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert [r["vehicle_id"] for r in timetable.collect()] == ["17/1"]
+
+
+def test_each_value_of_an_answer_is_looked_up_once(spark):
+    deps = tt.departures_per_line(spark.createDataFrame([], DEPS))
+    calls = tt.anchor_calls(deps.selectExpr(
+        "1L AS line", "'S' AS stop_name", "1D AS stop_lat", "1D AS stop_lon", "clock", "brigade AS vehicle_id",
+        "'1/01' AS stop_id", "'tram' AS mode").where("vehicle_id IS NOT NULL"), ["2026-02-27", "2026-02-28"])
+    plan = calls._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("= czas") == plan.count("= brygada") == 1
