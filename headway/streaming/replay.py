@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from headway.session import date_files_in_order, make_dirs, sub_folders
+from headway.session import date_files_in_order, job_dir, make_dirs, sub_folders
 from headway.sources.positions import MESSAGE_SCHEMA
 
 # Largest number of messages in one slice of a replay.
@@ -26,7 +26,7 @@ DEFAULT_SLICE_MESSAGES = 10_000
 # tables it joins to all tasks and, in complete mode, writes the whole result again.
 BATCHES = 8
 # Messages of a feed for each partition of a stream's state.
-STATE_PARTITION_MESSAGES = 250_000
+STATE_PARTITION_MESSAGES = 1_000_000
 # Settings of state on disk: one bounded cache for each executor, and only changes saved after a batch.
 ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 DISK_STATE = {
@@ -95,17 +95,29 @@ class ArrivalReplay:
         self.folder = folder
         make_dirs(self.spark, folder)
         messages = messages.select(*MESSAGE_SCHEMA.fieldNames())
-        first = messages.agg(F.min(F.unix_seconds("broker_ts"))).first()[0] or 0
-        span = F.floor((F.unix_seconds("broker_ts") - first) / slice_seconds) if slice_seconds else F.lit(0)
+        span = F.lit(0)
+        if slice_seconds:
+            first = messages.agg(F.min(F.unix_seconds("broker_ts"))).first()[0] or 0
+            span = F.floor((F.unix_seconds("broker_ts") - first) / slice_seconds)
         timed = messages.withColumns({"_span": span.cast("long"), "_second": F.unix_seconds("broker_ts")})
 
-        # Messages are numbered within their second of arrival; only the counts per second are added up in one place.
+        # Only the counts per second are added up in one place. Saved, they are counted once and known to be small.
+        counts = f"{job_dir(self.spark, 'arrival-seconds')}/counts"
         earlier = Window.partitionBy("_span").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
-        seconds = (timed.groupBy("_span", "_second").agg(F.count("*").alias("_n"))
-                   .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+        (timed.groupBy("_span", "_second").agg(F.count("*").alias("_n"))
+         .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).write.parquet(counts))
+        seconds = self.spark.read.parquet(counts)
+
+        # A second within one slice places its messages; those of the few others are numbered in order of arrival.
+        first_chunk = F.floor(F.col("_before") / slice_messages)
+        last_chunk = F.floor((F.col("_before") + F.col("_n") - 1) / slice_messages)
         within = Window.partitionBy("_span", "_second").orderBy("broker_ts", "topic", "kafka_partition", "kafka_offset")
-        chunk = F.floor((F.col("_before") + F.row_number().over(within) - 1) / slice_messages)
-        self._cut = timed.join(seconds, ["_span", "_second"]).withColumn("_chunk", chunk)
+        number = F.col("_before") + F.row_number().over(within) - 1
+        key = ["_span", "_second"]
+        whole = timed.join(seconds.where(first_chunk == last_chunk).select(*key, first_chunk.alias("_chunk")), key)
+        divided = (timed.join(seconds.where(first_chunk < last_chunk).select(*key, "_before"), key)
+                   .withColumn("_chunk", F.floor(number / slice_messages)).drop("_before"))
+        self._cut = whole.unionByName(divided)
         totals = seconds.groupBy("_span").agg(F.sum("_n").alias("n")).orderBy("_span").collect()
         self.messages = sum(t["n"] for t in totals)
         self.slices = [(t["_span"], chunk) for t in totals for chunk in range((t["n"] - 1) // slice_messages + 1)]

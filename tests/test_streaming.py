@@ -107,6 +107,19 @@ def test_number_of_micro_batches_does_not_grow_with_the_feed(spark):
     assert [o for batch in seen for o in sorted(batch)] == list(range(60))
 
 
+def test_only_messages_of_divided_seconds_are_numbered(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(*row[:3], ARRIVAL + dt.timedelta(seconds=row[2] // 7), *row[4:]) for row in ping_rows([range(60)])]
+    spark.createDataFrame(rows, MESSAGES).write.parquet(f"{out}/messages")
+    replay = ArrivalReplay(spark.read.parquet(f"{out}/messages"), f"{out}/input", slice_messages=10)
+    # The feed itself is not shuffled, only the part that is numbered.
+    assert replay._cut._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    replay.land(range(len(replay)))
+    landed = (spark.read.parquet(f"{out}/input").groupBy("replay_slice")
+              .agg(F.sort_array(F.collect_list("kafka_offset"))))
+    assert {r[0]: r[1] for r in landed.collect()} == {i: list(range(10 * i, 10 * i + 10)) for i in range(6)}
+
+
 @pytest.mark.parametrize("messages_per_partition, partitions", [(1000, 4), (10, 6), (1, 9)])
 def test_state_partitions_suit_the_feed(spark, monkeypatch, messages_per_partition, partitions):
     monkeypatch.setattr(replay_module, "STATE_PARTITION_MESSAGES", messages_per_partition)
