@@ -9,6 +9,7 @@ same queries read ``read_position_stream(spark, "kafka", ...)`` instead.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from headway.operators import matching
 from headway.operators import timetable as tt
 from headway.plans import common
 from headway.plans.delay_jobs import compute_vehicle_delays, publish_delays
-from headway.session import job_dir, path_exists
+from headway.session import job_dir, path_exists, together
 from headway.sources.delay_store import (STORED_SCHEMA, decode_delay_docs, merge_into_history, read_delays,
                                          read_history)
 from headway.sources.positions import decode_positions, read_position_stream, usable_pings
@@ -49,14 +50,14 @@ def _keyed_calls(spark: SparkSession, data_dir: str, mode: str | None = None) ->
 def _replay(spark: SparkSession, data_dir: str, out: str,
             slice_messages: int = UNORDERED_SLICE_MESSAGES) -> tuple[ArrivalReplay, DataFrame]:
     replay = ArrivalReplay(common.messages(spark, data_dir), f"{out}/input", slice_messages)
+    replay.land(range(len(replay)))
     return replay, read_position_stream(spark, "parquet", f"{out}/input", slices_per_batch(len(replay)))
 
 
-def _mode_replays(spark: SparkSession, data_dir: str, out: str, slice_messages: int) -> dict[str, ArrivalReplay]:
-    """A replay of each mode's own topic, under ``out/<mode>``."""
-    messages = common.messages(spark, data_dir)
-    return {mode: ArrivalReplay(messages.where(F.col("topic") == mode), f"{out}/{mode}", slice_messages)
-            for mode in MODES}
+def _mode_replay(spark: SparkSession, data_dir: str, out: str, mode: str, slice_messages: int) -> ArrivalReplay:
+    """A replay of one mode's own topic, under ``out/<mode>``."""
+    own = common.messages(spark, data_dir).where(F.col("topic") == mode)
+    return ArrivalReplay(own, f"{out}/{mode}", slice_messages)
 
 
 def decode_delay_topic(spark: SparkSession, topic_dir: str, mode: str) -> DataFrame:
@@ -72,21 +73,35 @@ def decode_delay_topic(spark: SparkSession, topic_dir: str, mode: str) -> DataFr
                     v["delay"].cast("bigint").alias("delay_s")))
 
 
-def run_delay_streams(spark: SparkSession, data_dir: str, out: str, part: float = 1.0,
-                      slice_messages: int = DEFAULT_SLICE_MESSAGES, service_dates=common.FEED_SERVICE_DATES) -> None:
-    """Run the delay job of each mode over the first ``part`` of its topic: the timetable is saved
-    once under ``out``, each mode reads its own part of it and its own topic, and each has its own checkpoint."""
+def _land_delay_inputs(spark: SparkSession, data_dir: str, out: str, part: float = 1.0,
+                       slice_messages: int = DEFAULT_SLICE_MESSAGES, service_dates=common.FEED_SERVICE_DATES
+                       ) -> tuple[dict[str, ArrivalReplay], dict[str, DataFrame]]:
+    """What the delay job of each mode reads: the first ``part`` of its topic, landed, and its calls
+    from the timetable, which is saved once under ``out``."""
     timetable = f"{out}/timetable"
-    if not path_exists(spark, f"{timetable}/_SUCCESS"):
-        tt.write_timetable(common.timetable(spark, data_dir), timetable)
-    replays = _mode_replays(spark, data_dir, f"{out}/input", slice_messages)
-    for replay in replays.values():
+
+    def calls() -> dict[str, DataFrame]:
+        if not path_exists(spark, f"{timetable}/_SUCCESS"):
+            tt.write_timetable(common.timetable(spark, data_dir), timetable)
+        return {mode: jobs.mode_calls(spark, timetable, service_dates, mode) for mode in MODES}
+
+    def topic(mode: str) -> ArrivalReplay:
+        replay = _mode_replay(spark, data_dir, f"{out}/input", mode, slice_messages)
         replay.land(range(math.ceil(len(replay) * part)))
-    keyed = {mode: jobs.mode_calls(spark, timetable, service_dates, mode) for mode in MODES}
+        return replay
+
+    keyed, *replays = together(spark, calls, *(partial(topic, mode) for mode in MODES))
+    return dict(zip(MODES, replays)), keyed
+
+
+def run_delay_streams(spark: SparkSession, out: str, replays: dict[str, ArrivalReplay], keyed: dict[str, DataFrame],
+                      service_dates=common.FEED_SERVICE_DATES) -> None:
+    """Run the delay job of each mode over what ``_land_delay_inputs`` has landed under ``out``: each mode
+    reads its own part of the timetable and its own topic, and each has its own checkpoint."""
     with state_partitions(spark, max(replay.messages for replay in replays.values())):
         started = jobs.start_delay_streams(
-            spark, timetable, service_dates, f"{out}/checkpoints", source="parquet",
-            source_path={mode: f"{out}/input/{mode}" for mode in MODES},
+            spark, f"{out}/timetable", service_dates, f"{out}/checkpoints", source="parquet",
+            source_path={mode: replay.folder for mode, replay in replays.items()},
             source_options=slices_per_batch(max(map(len, replays.values()))),
             sink="files", sink_root=f"{out}/delay_topic", modes=MODES, keyed_calls=keyed)
     finish(started)
@@ -101,7 +116,7 @@ def stream_vehicle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay job as a stream: each mode's final delays published once on its delay topic."""
     common.session(spark)
     out = job_dir(spark, "stream-vehicle-delays")
-    run_delay_streams(spark, data_dir, out)
+    run_delay_streams(spark, out, *_land_delay_inputs(spark, data_dir, out))
     return published_delays(spark, out)
 
 
@@ -109,9 +124,9 @@ def resume_vehicle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay stream stopped half-way and started again on the same checkpoints."""
     common.session(spark)
     out = job_dir(spark, "resume-vehicle-delays")
-    run_delay_streams(spark, data_dir, out, part=0.5)
+    run_delay_streams(spark, out, *_land_delay_inputs(spark, data_dir, out, part=0.5))
     # A new run, as after a restart of the application: fresh plans, same checkpoints.
-    run_delay_streams(spark, data_dir, out)
+    run_delay_streams(spark, out, *_land_delay_inputs(spark, data_dir, out))
     return published_delays(spark, out)
 
 
@@ -142,7 +157,8 @@ def late_matched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     common.session(spark)
     out = job_dir(spark, "late-matched-pings")
     started = []
-    for mode, replay in _mode_replays(spark, data_dir, f"{out}/input", LATE_SLICE_MESSAGES).items():
+    for mode in MODES:
+        replay = _mode_replay(spark, data_dir, f"{out}/input", mode, LATE_SLICE_MESSAGES)
         replay.land(range(len(replay)))
         stream = read_position_stream(spark, "parquet", replay.folder, slices_per_batch(len(replay)))
         pings = usable_pings(decode_positions(stream)).withColumn("slice", slice_number()).where(F.col("mode") == mode)
@@ -165,8 +181,8 @@ def stream_best_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     ``best_delays_live`` while it runs. Returns the smallest emitted value per group."""
     common.session(spark)
     out = job_dir(spark, "stream-best-delays")
-    replay, stream = _replay(spark, data_dir, out)
-    keyed = _keyed_calls(spark, data_dir)
+    (replay, stream), keyed = together(
+        spark, lambda: _replay(spark, data_dir, out), lambda: _keyed_calls(spark, data_dir))
     best = jobs.running_best_delays(jobs.matched_pings(stream, keyed))
 
     def start():
@@ -182,8 +198,8 @@ def delay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table replaced on every trigger with a new version of the whole current delay aggregate."""
     common.session(spark)
     out = job_dir(spark, "delay-snapshot")
-    replay, stream = _replay(spark, data_dir, out)
-    keyed = _keyed_calls(spark, data_dir)
+    (replay, stream), keyed = together(
+        spark, lambda: _replay(spark, data_dir, out), lambda: _keyed_calls(spark, data_dir))
     aggregate = jobs.delay_aggregate(jobs.matched_pings(stream, keyed))
 
     def start():
@@ -280,8 +296,9 @@ def live_vehicle_board(spark: SparkSession, data_dir: str) -> DataFrame:
     ``vehicle_board_live`` while positions arrive."""
     common.session(spark)
     out = job_dir(spark, "vehicle-board")
-    replay, stream = _replay(spark, data_dir, out)
-    board = jobs.vehicle_board(stream, _keyed_calls(spark, data_dir))
+    (replay, stream), keyed = together(
+        spark, lambda: _replay(spark, data_dir, out), lambda: _keyed_calls(spark, data_dir))
+    board = jobs.vehicle_board(stream, keyed)
 
     def start():
         return [live_table(spark, board, "vehicle_board_live", f"{out}/live", "update", ["topic", "vehicle_id"])
@@ -304,8 +321,11 @@ def run_delay_service(spark: SparkSession, data_dir: str, home: str | None = Non
     common.session(spark)
     home = home or job_dir(spark, "delay-service")
     history = f"{home}/history"
-    merge_into_history(spark, history, decode_delay_docs(common.delay_docs(spark, data_dir)))
-    run_delay_streams(spark, data_dir, home, service_dates=service_dates)
+    _, inputs = together(
+        spark,
+        lambda: merge_into_history(spark, history, decode_delay_docs(common.delay_docs(spark, data_dir))),
+        lambda: _land_delay_inputs(spark, data_dir, home, service_dates=service_dates))
+    run_delay_streams(spark, home, *inputs, service_dates)
     finish([jobs.start_history_stream(spark, history, f"{home}/checkpoints", sink="files",
                                       sink_root=f"{home}/delay_topic", modes=MODES)])
     return read_history(spark, history).drop("docs")

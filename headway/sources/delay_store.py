@@ -133,7 +133,8 @@ def merge_into_history(spark: SparkSession, path: str, records: DataFrame) -> Da
      .write.mode("errorifexists").parquet(f"{staging}/batch"))
     fresh = spark.read.parquet(f"{staging}/batch")
     days = [r["day"] for r in fresh.select("day").distinct().collect()]
-    if path_exists(spark, path):
+    begun = path_exists(spark, path)
+    if begun:
         current = _on_days(spark.read.schema(TABLE_SCHEMA).parquet(path), days)
     else:
         current = spark.createDataFrame([], TABLE_SCHEMA)
@@ -144,10 +145,11 @@ def merge_into_history(spark: SparkSession, path: str, records: DataFrame) -> Da
     key_rows = keys.withColumn("doc_id", F.lit(None).cast("string")).withColumn("kind", F.lit("key")) \
         .withColumn("day", day)
     doc_rows = _doc_rows(current.where(F.col("kind") == "doc")).unionByName(_doc_rows(new_docs))
-    key_rows.select(*TABLE_SCHEMA.fieldNames()).unionByName(doc_rows) \
-        .write.mode("errorifexists").partitionBy("day").parquet(f"{staging}/merged")
-    (spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    merged = key_rows.select(*TABLE_SCHEMA.fieldNames()).unionByName(doc_rows)
+    if begun:  # the days are read and replaced, so the new ones are complete before the first is
+        merged.write.mode("errorifexists").partitionBy("day").parquet(f"{staging}/merged")
+        merged = spark.read.schema(TABLE_SCHEMA).parquet(f"{staging}/merged")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     return read_history(spark, path)
 
 

@@ -43,3 +43,12 @@ def test_jobs_take_their_service_days(spark, data_root):
     one = timetable_jobs.anchored_calls(spark, f"{data_root}/sf0.001", service_dates=["2026-02-27"])
     assert both.count() == 2 * one.count()
     assert {str(r.service_date) for r in one.select("service_date").distinct().collect()} == {"2026-02-27"}
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    import threading
+
+    from headway.session import together
+
+    met = threading.Barrier(2, timeout=60)  # passed only by two steps at once
+    assert together(spark, lambda: met.wait() >= 0 and spark.range(3).count(), lambda: met.wait() >= 0) == [3, True]
