@@ -108,6 +108,15 @@ def _telling_words(sample: DataFrame, categories: tuple[str, ...], most: int) ->
     return sorted(found)
 
 
+def _marked(docs: DataFrame, categories: tuple[str, ...]) -> DataFrame:
+    return docs.where(reduce(Column.__and__, (F.col(c).isNotNull() for c in categories)))
+
+
+def _is_drawn(key: str, marked: int, most: int) -> Column:
+    """Whether a document is among the about ``most`` of ``marked`` ones that train."""
+    return F.pmod(F.xxhash64(F.lit("draw"), F.col(key)), F.lit(1_000_000)) < most / max(marked, 1) * 1_000_000
+
+
 def fit_chain(labelled: DataFrame, categories: tuple[str, ...], text: str = "text", key: str = "doc_id",
               folds: int = FOLDS, most: int = TRAINING_DOCUMENTS) -> ToxicityChain:
     """Fit one classifier per category (columns of 0 and 1) in the order given.
@@ -119,10 +128,13 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...], text: str = "tex
     the chosen words they contain. Rows with a null label are left out. Without
     labelled rows every probability is one half.
     """
-    usable = labelled.where(reduce(Column.__and__, (F.col(c).isNotNull() for c in categories)))
-    share = most / max(usable.count(), 1)
-    draw = F.pmod(F.xxhash64(F.lit("draw"), F.col(key)), F.lit(1_000_000))
-    sample = usable.where(draw < share * 1_000_000).select(
+    usable = _marked(labelled, categories)
+    return _fit_drawn(usable.where(_is_drawn(key, usable.count(), most)), categories, text, key, folds)
+
+
+def _fit_drawn(drawn: DataFrame, categories: tuple[str, ...], text: str = "text", key: str = "doc_id",
+               folds: int = FOLDS) -> ToxicityChain:
+    sample = drawn.select(
         *(F.col(c).cast("double").alias(c) for c in categories),
         F.pmod(F.xxhash64(F.lit("fold"), F.col(key)), F.lit(folds)).alias("fold"), _words(F.col(text)).alias("words"))
     vocabulary = _telling_words(sample, categories, WORDS_PER_CATEGORY)
@@ -148,9 +160,17 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...], text: str = "tex
 
 
 def chain_for(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
-    """The chain of low quality and toxicity, fitted to the labelled ones of ``docs``."""
-    marks = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic").alias("toxic"))
-    return fit_chain(docs.select("doc_id", "text").join(marks, "doc_id"), CATEGORIES)
+    """The chain of low quality and toxicity, fitted to the labelled ones of ``docs``.
+
+    The training documents are drawn by their ids. Only then are their texts looked up,
+    by the few marks drawn, so no text is shuffled.
+    """
+    marks = _marked(labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"),
+                                  F.col("toxic").alias("toxic")), CATEGORIES)
+    ids = docs.select("doc_id")
+    drawn = marks.where(_is_drawn("doc_id", ids.join(marks, "doc_id").count(), TRAINING_DOCUMENTS))
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn.join(ids, "doc_id", "left_semi")), "doc_id")
+    return _fit_drawn(texts, CATEGORIES)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

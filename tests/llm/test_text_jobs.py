@@ -228,6 +228,24 @@ def test_toxicity_on_held_out_rows(spark):
     assert empty.predict(table.limit(1)).first().p_toxic == 0.5
 
 
+def test_training_texts_are_not_shuffled(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 0.5 if i % 5 else None, 0) for i in range(100, 300)],
+                                   "doc_id long, quality double, toxic int")
+    monkeypatch.setattr(toxicity, "_fit_drawn", lambda drawn, categories: drawn)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drawn = toxicity.chain_for(docs, labels)
+        plan = drawn._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+        assert sorted(r.doc_id for r in drawn.collect()) == [i for i in range(100, 200) if i % 5]
+        monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 20)
+        assert 5 <= toxicity.chain_for(docs, labels).count() <= 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_components_of_chains_and_stars(spark):
     from headway.llm.components import connected_components
 
